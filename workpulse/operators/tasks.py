@@ -309,7 +309,7 @@ def as_text(df: DataFrame, column: str) -> Column:
 def search_rows(tasks: DataFrame, pattern: str) -> DataFrame:
     """Rows where any column but seq, as text, matches ``pattern`` ignoring
     case (Unicode).  NULL cells never match."""
-    regex = F.lit("(?iu)" + pattern)
+    regex = "(?iu)" + pattern
     hit = reduce(lambda a, b: a | b,
                  [F.coalesce(as_text(tasks, c).rlike(regex), F.lit(False)) for c in tasks.columns if c != "seq"])
     return tasks.where(hit).select("seq", "report_date", "name", "project", "title", "status", "support_request")
