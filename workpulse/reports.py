@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .operators import attendance as att_ops
 from .operators import tasks as task_ops
 from .sources import Tables
 
@@ -121,3 +122,93 @@ def filter_by_columns(spark: SparkSession, folder: str, selections=None) -> Data
 
 def employee_tasks(spark: SparkSession, folder: str, name: str = DEFAULT_EMPLOYEE) -> DataFrame:
     return task_ops.employee_tasks(_t(spark, folder).tasks(), name)
+
+
+# ------------------------------------------------------------------ attendance
+
+# Time the check-in history looks back from when none is given.
+DEFAULT_NOW = "2024-03-15 18:00:00"
+
+
+def _range(as_of, days: int = 14):
+    import datetime as dt
+    end = dt.date.fromisoformat(str(as_of))
+    return end - dt.timedelta(days=days), end
+
+
+def enrich_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return att_ops.enrich_attendance(t.checkins(), t.roster())
+
+
+def current_status(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return att_ops.current_status(t.roster(), t.checkins())
+
+
+def absentees(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, folder)
+    return att_ops.absentees(t.roster(), t.checkins(), as_of)
+
+
+def already_checked_in(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, folder)
+    return att_ops.already_checked_in(t.roster(), t.raw("checkins"), as_of)
+
+
+def attach_work_mode(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return att_ops.attach_work_mode(t.tasks(), t.checkins())
+
+
+def dedupe_checkins(spark: SparkSession, folder: str, keep: str = "first") -> DataFrame:
+    return att_ops.dedupe_checkins(_t(spark, folder).checkins(), keep)
+
+
+def filter_attendance(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, **kw) -> DataFrame:
+    t = _t(spark, folder)
+    return att_ops.filter_attendance(t.checkins(), t.roster(), as_of, **kw)
+
+
+def attendance_history(spark: SparkSession, folder: str, now=DEFAULT_NOW, days: int = 30,
+                       emp_id=None) -> DataFrame:
+    return att_ops.attendance_history(_t(spark, folder).checkins(), now, days, emp_id)
+
+
+def late_arrivals(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, threshold="10:30") -> DataFrame:
+    t = _t(spark, folder)
+    return att_ops.late_arrivals(t.checkins(), t.roster(), as_of, threshold)
+
+
+def checkin_display(spark: SparkSession, folder: str) -> DataFrame:
+    return att_ops.checkin_display(_t(spark, folder).checkins())
+
+
+def daily_attendance_stats(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, folder)
+    return att_ops.daily_attendance_stats(t.checkins(), t.roster(), as_of)
+
+
+def attendance_board(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, folder)
+    return att_ops.attendance_board(t.checkins(), t.roster(), as_of)
+
+
+def attendance_digest(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, folder)
+    return att_ops.attendance_digest(t.checkins(), t.roster(), as_of)
+
+
+def attendance_trend(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    start, end = _range(as_of)
+    return att_ops.attendance_trend(_t(spark, folder).checkins(), start, end)
+
+
+def attendance_by_employee(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, folder)
+    start, end = _range(as_of)
+    return att_ops.attendance_by_employee(t.checkins(), t.roster(), start, end)
+
+
+def rolling_attendance(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return att_ops.rolling_attendance(_t(spark, folder).checkins(), as_of)
