@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import attendance as att_ops
+from .operators import compliance as comp_ops
 from .operators import tasks as task_ops
 from .sources import Tables
 
@@ -212,3 +213,49 @@ def attendance_by_employee(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
 
 def rolling_attendance(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     return att_ops.rolling_attendance(_t(spark, folder).checkins(), as_of)
+
+
+# ------------------------------------------------------------------ reporting compliance
+
+def load_staff_roster(spark: SparkSession, folder: str) -> DataFrame:
+    return _t(spark, folder).roster()
+
+
+def reporting_roster(spark: SparkSession, folder: str) -> DataFrame:
+    return comp_ops.reporting_roster(_t(spark, folder).roster())
+
+
+def missing_reporters(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, folder)
+    return comp_ops.missing_reporters(t.roster(), t.tasks(), as_of)
+
+
+def contact_directory(spark: SparkSession, folder: str) -> DataFrame:
+    return comp_ops.contact_directory(_t(spark, folder).raw("contact_lists"))
+
+
+def missing_by_email(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, folder)
+    return comp_ops.missing_by_email(comp_ops.contact_directory(t.raw("contact_lists")), t.tasks(), as_of)
+
+
+def submission_rate(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, folder)
+    directory = comp_ops.contact_directory(t.raw("contact_lists"))
+    return comp_ops.submission_rate(directory, comp_ops.missing_by_email(directory, t.tasks(), as_of))
+
+
+def reminder_outbox(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, channels=("email",),
+                    admin_address: str = "admin@corp.example") -> DataFrame:
+    t = _t(spark, folder)
+    directory = comp_ops.contact_directory(t.raw("contact_lists"))
+    missing = comp_ops.missing_by_email(directory, t.tasks(), as_of)
+    return comp_ops.reminder_outbox(missing, directory, as_of, channels, admin_address)
+
+
+def daily_reminder_run(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, **kw) -> DataFrame:
+    from .plans.reminders import daily_reminder_run as run
+    from .session import job_dir
+    t = _t(spark, folder)
+    out = job_dir(spark, "outbox", f"report_date={as_of}")
+    return run(t.tasks(), t.raw("contact_lists"), as_of, out_path=out, **kw)
