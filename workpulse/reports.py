@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators import attendance as att_ops
 from .operators import compliance as comp_ops
+from .operators import issues as issue_ops
 from .operators import tasks as task_ops
 from .sources import Tables
 
@@ -259,3 +260,50 @@ def daily_reminder_run(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, **
     t = _t(spark, folder)
     out = job_dir(spark, "outbox", f"report_date={as_of}")
     return run(t.tasks(), t.raw("contact_lists"), as_of, out_path=out, **kw)
+
+
+# ------------------------------------------------------------------ tracker exchange
+
+# Browse address of the tracker the issue links point at.
+DEFAULT_TRACKER_URL = "https://tracker.example.com"
+
+
+def _folder_id(folder: str) -> str:
+    import hashlib
+    return hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
+
+
+def load_tracker_issues(spark: SparkSession, folder: str, base_url: str = DEFAULT_TRACKER_URL) -> DataFrame:
+    from .plans.tracker import upsert_issues
+    from .session import job_dir
+    return upsert_issues(_t(spark, folder).raw("tracker_issues"), job_dir(spark, "issues", _folder_id(folder)),
+                         base_url)
+
+
+def search_issues(spark: SparkSession, folder: str, base_url: str = DEFAULT_TRACKER_URL, **filters) -> DataFrame:
+    issues = issue_ops.load_tracker_issues(_t(spark, folder).raw("tracker_issues"), base_url)
+    return issue_ops.search_issues(issues, **filters)
+
+
+def plan_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return issue_ops.plan_transitions(t.raw("transition_requests"), t.raw("issue_transitions"))
+
+
+def sync_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return issue_ops.sync_outcomes(_t(spark, folder).raw("sync_results"))
+
+
+def issue_field_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    return issue_ops.issue_field_mapping(_t(spark, folder).tasks())
+
+
+def export_issue_payloads(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, project_key: str = "OPS",
+                          issue_type: str = "Task", app_label: str = "daily-report",
+                          template: str = "single") -> DataFrame:
+    from .plans.tracker import export_issue_payloads as export
+    from .session import job_dir
+    start, end = _range(as_of, 7)
+    out = job_dir(spark, "payloads", _folder_id(folder), f"{start}_{end}_{template}")
+    return export(_t(spark, folder).tasks(), out, start=start, end=end, project_key=project_key,
+                  issue_type=issue_type, app_label=app_label, template=template)
