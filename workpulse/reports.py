@@ -15,6 +15,7 @@ from .operators import attendance as att_ops
 from .operators import compliance as comp_ops
 from .operators import issues as issue_ops
 from .operators import tasks as task_ops
+from .operators import uploads as upload_ops
 from .sources import Tables
 
 # Reporting day used when none is given (the reference clock of the reports).
@@ -307,3 +308,66 @@ def export_issue_payloads(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
     out = job_dir(spark, "payloads", _folder_id(folder), f"{start}_{end}_{template}")
     return export(_t(spark, folder).tasks(), out, start=start, end=end, project_key=project_key,
                   issue_type=issue_type, app_label=app_label, template=template)
+
+
+# ------------------------------------------------------------------ uploaded reports
+
+def _uploads(spark: SparkSession, folder: str):
+    t = _t(spark, folder)
+    return t.raw("upload_files"), t.raw("upload_rows")
+
+
+def _imports(spark: SparkSession, folder: str) -> DataFrame:
+    return upload_ops.import_rows(*_uploads(spark, folder))
+
+
+def normalize_upload_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return upload_ops.normalize_upload_columns(_t(spark, folder).raw("upload_files"))
+
+
+def validate_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    return upload_ops.validate_uploads(*_uploads(spark, folder))
+
+
+def standardize_names(spark: SparkSession, folder: str) -> DataFrame:
+    return upload_ops.standardize_names(*_uploads(spark, folder))
+
+
+def backfill_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return upload_ops.backfill_performance(*_uploads(spark, folder))
+
+
+def import_uploaded_reports(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.imports import import_uploaded_reports as run
+    from .session import job_dir
+    return run(*_uploads(spark, folder), job_dir(spark, "imports", _folder_id(folder)))
+
+
+def overall_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return upload_ops.overall_metrics(_imports(spark, folder))
+
+
+def employee_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return upload_ops.employee_metrics(_imports(spark, folder))
+
+
+def performance_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return upload_ops.performance_distribution(_imports(spark, folder))
+
+
+def productivity_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return upload_ops.productivity_rates(_imports(spark, folder))
+
+
+def workload_balance(spark: SparkSession, folder: str) -> DataFrame:
+    return upload_ops.workload_balance(_imports(spark, folder))
+
+
+def utilization_score(spark: SparkSession, folder: str) -> DataFrame:
+    return upload_ops.utilization_score(_imports(spark, folder))
+
+
+def missing_reporters_fallback(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, folder)
+    expected = comp_ops.reporting_roster(t.roster())
+    return upload_ops.missing_reporters_fallback(expected, t.raw("upload_files"), t.raw("upload_rows"), as_of)
