@@ -36,3 +36,15 @@ def percent(part: Column, whole: Column, digits: int, empty: float | None = 0.0)
 def positive_zero(col: Column) -> Column:
     """Turn -0.0 into 0.0 so equal results compare and hash equal."""
     return col + F.lit(0.0)
+
+
+def exact_mean(col: Column | str, scale: int = 4) -> Column:
+    """Mean as an exact decimal sum divided once in double precision.
+
+    A double ``avg`` depends on summation order, which differs between
+    partitionings and engines; near rounding ties that flips the rounded
+    result.  Summing at a fixed decimal scale is exact and order-free, so the
+    mean is the same on every run.  Aggregate expression; NULLs are ignored.
+    """
+    col = F.col(col) if isinstance(col, str) else col
+    return F.try_divide(F.sum(col.cast(f"decimal(38,{scale})")).cast("double"), F.count(col).cast("double"))

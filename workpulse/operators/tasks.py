@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import (availability_label, class_multiplier, derived_scores, name_key,
+from ..functions import (exact_mean, availability_label, class_multiplier, derived_scores, name_key,
                          percent, priority_base, r1, r2, report_weight, status_class,
                          strip_ws, task_score, trimmed_name)
 from ..functions.scoring import REPORT_CAP, WEIGHTED_FLOOR, WEIGHTED_MULTIPLIER
@@ -94,7 +94,7 @@ def task_kpis(tasks: DataFrame, as_of) -> DataFrame:
         F.count_if(F.col("report_date") == _date(as_of)).alias("rows_today"),
         F.count_distinct("name").alias("distinct_names"),
         F.count_if(_exact_completed()).alias("completed"),
-        r2(F.avg("performance")).alias("mean_performance"),
+        r2(exact_mean("performance")).alias("mean_performance"),
         F.count_if(F.col("availability") == "Fully Busy").alias("fully_busy"),
         F.count_if(F.col("availability") == "Partially Busy").alias("partially_busy"),
         F.count_if(F.col("availability") == "Underutilized").alias("underutilized"))
@@ -109,7 +109,7 @@ def summary_with_first_seq(tasks: DataFrame) -> DataFrame:
     agg = _named(tasks).groupBy("name").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(_exact_completed()).alias("completed"),
-        F.avg("performance").alias("mean"),
+        exact_mean("performance").alias("mean"),
         F.max("report_date").alias("last_date"),
         F.min("seq").alias("first_seq"))
     return agg.select(
@@ -146,7 +146,7 @@ def weekly_summary(tasks: DataFrame, as_of) -> DataFrame:
     per_name = named.groupBy("name").agg(
         F.count_if("in_week").alias("tasks"),
         F.count_if(F.col("in_week") & _exact_completed()).alias("completed"),
-        F.avg(F.when(F.col("in_week"), F.col("performance"))).alias("mean"),
+        exact_mean(F.when(F.col("in_week"), F.col("performance"))).alias("mean"),
         F.sum(F.when(F.col("in_week"), F.col("effort_hours"))).alias("effort"))
     modal = (named.where(F.col("in_week") & F.col("availability").isNotNull())
              .groupBy("name", "availability").agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("s"))
@@ -163,7 +163,7 @@ def weekly_totals(tasks: DataFrame, as_of) -> DataFrame:
     """Company totals over as_of-6 .. as_of, named or not."""
     week = tasks.where(_in_week(as_of))
     agg = week.agg(F.count(F.lit(1)).alias("total"), F.count_if(_exact_completed()).alias("completed"),
-                   F.avg("performance").alias("mean"), F.sum("effort_hours").alias("effort"))
+                   exact_mean("performance").alias("mean"), F.sum("effort_hours").alias("effort"))
     return agg.select("total", "completed",
                       percent(F.col("completed"), F.col("total"), 2).alias("completion_rate"),
                       r2(F.col("mean")).alias("mean_performance"),
@@ -202,7 +202,7 @@ def performance_overview(tasks: DataFrame) -> DataFrame:
     """Per exact name: unrounded mean and latest known availability by date."""
     avail_key = F.when(F.col("availability").isNotNull(), latest_key())
     return (tasks.where(F.col("name").isNotNull()).groupBy("name").agg(
-        F.avg("performance").alias("mean_performance"),
+        exact_mean("performance").alias("mean_performance"),
         F.coalesce(F.max_by("availability", avail_key), F.lit("Unknown")).alias("latest_availability")))
 
 
@@ -238,7 +238,7 @@ def employee_scorecard(tasks: DataFrame) -> DataFrame:
     agg = keyed.groupBy("name_key").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.lower(F.col("status")).contains("complet")).alias("completed"),
-        F.avg("performance").alias("mean"),
+        exact_mean("performance").alias("mean"),
         F.max_by("performance", latest_key()).alias("latest"),
         F.max("report_date").alias("last_date"),
         F.max_by("availability", F.when(has_avail, F.col("seq"))).alias("availability"))

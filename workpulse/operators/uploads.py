@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import (is_blank, loose_date, percent, performance_tier, positive_zero, r2, strip_ws,
+from ..functions import (exact_mean, is_blank, loose_date, percent, performance_tier, positive_zero, r2, strip_ws,
                          task_score, title_words)
 from .textmatch import containment_pairs
 
@@ -160,7 +160,7 @@ def overall_metrics(imports: DataFrame) -> DataFrame:
     zero = F.lit(0.0)
     agg = imports.groupBy("file_id").agg(
         F.count_distinct("name").alias("employees"), F.count(F.lit(1)).alias("rows"),
-        F.avg("performance").alias("mean"), F.min("performance").alias("min"),
+        exact_mean("performance").alias("mean"), F.min("performance").alias("min"),
         F.max("performance").alias("max"), F.median("performance").alias("median"),
         F.count_if(_completed()).alias("completed"),
         F.min("report_date").alias("first_date"), F.max("report_date").alias("last_date"))
@@ -174,9 +174,9 @@ def overall_metrics(imports: DataFrame) -> DataFrame:
 def employee_metrics(imports: DataFrame) -> DataFrame:
     """Per file and name: score statistics, completions, tier and difference
     from the file's unrounded mean."""
-    file_mean = imports.groupBy("file_id").agg(F.avg("performance").alias("file_mean"))
+    file_mean = imports.groupBy("file_id").agg(exact_mean("performance").alias("file_mean"))
     agg = imports.where(F.col("name").isNotNull()).groupBy("file_id", "name").agg(
-        F.avg("performance").alias("mean"), F.max("performance").alias("max"),
+        exact_mean("performance").alias("mean"), F.max("performance").alias("max"),
         F.min("performance").alias("min"), F.count(F.lit(1)).alias("tasks"),
         F.count_if(_completed()).alias("completed"))
     mean = r2(F.col("mean"))

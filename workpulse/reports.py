@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .operators import attendance as att_ops
 from .operators import compliance as comp_ops
 from .operators import issues as issue_ops
+from .operators import profiles as profile_ops
 from .operators import tasks as task_ops
 from .operators import uploads as upload_ops
 from .sources import Tables
@@ -371,3 +372,20 @@ def missing_reporters_fallback(spark: SparkSession, folder: str, as_of=DEFAULT_A
     t = _t(spark, folder)
     expected = comp_ops.reporting_roster(t.roster())
     return upload_ops.missing_reporters_fallback(expected, t.raw("upload_files"), t.raw("upload_rows"), as_of)
+
+
+# ------------------------------------------------------------------ profiles
+
+def resolve_employee_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return profile_ops.resolve_employee_tasks(t.roster(), t.tasks())
+
+
+def performance_profile(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, folder)
+    return profile_ops.performance_profile(t.roster(), t.tasks(), as_of)
+
+
+def performance_rating(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, folder)
+    return profile_ops.performance_rating(t.roster(), t.tasks(), as_of)
