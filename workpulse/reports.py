@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from .operators import attendance as att_ops
 from .operators import compliance as comp_ops
 from .operators import issues as issue_ops
+from .operators import assistant as assistant_ops
 from .operators import profiles as profile_ops
+from .operators import retrieval as retrieval_ops
 from .operators import tasks as task_ops
 from .operators import uploads as upload_ops
 from .sources import Tables
@@ -389,3 +391,40 @@ def performance_profile(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -
 def performance_rating(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _t(spark, folder)
     return profile_ops.performance_rating(t.roster(), t.tasks(), as_of)
+
+
+# ------------------------------------------------------------------ profiles as text and chat
+
+def link_employees(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return retrieval_ops.link_employees(retrieval_ops.user_questions(t.raw("chat_log")), t.roster())
+
+
+def classify_questions(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return retrieval_ops.classify_questions(retrieval_ops.user_questions(t.raw("chat_log")), t.roster())
+
+
+def employee_documents(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, folder)
+    return assistant_ops.employee_documents(t.roster(), t.tasks(), t.checkins(), as_of)
+
+
+def aggregate_documents(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, folder)
+    return assistant_ops.aggregate_documents(t.roster(), t.checkins(), as_of)
+
+
+def employee_dossier(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, folder)
+    return assistant_ops.employee_dossier(t.roster(), t.tasks(), t.checkins(), as_of)
+
+
+def work_context(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, folder)
+    return assistant_ops.work_context(t.tasks(), t.checkins(), t.roster(), as_of)
+
+
+def answer_chat_questions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, folder)
+    return assistant_ops.answer_questions(t.raw("chat_log"), t.roster(), t.tasks(), t.checkins(), as_of)
