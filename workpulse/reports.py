@@ -428,3 +428,42 @@ def work_context(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataF
 def answer_chat_questions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _t(spark, folder)
     return assistant_ops.answer_questions(t.raw("chat_log"), t.roster(), t.tasks(), t.checkins(), as_of)
+
+
+# ------------------------------------------------------------------ stores, submissions and exports
+
+def ingest_task_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.ingest import ingest_task_workbooks as run
+    from .session import job_dir
+    return run(_t(spark, folder).raw("tasks"), job_dir(spark, "task_store", _folder_id(folder)))
+
+
+def ingest_checkin_log(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.ingest import ingest_checkin_log as run
+    from .session import job_dir
+    return run(_t(spark, folder).raw("checkins"), job_dir(spark, "attendance_store", _folder_id(folder)))
+
+
+def submit_daily_reports(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from .plans.submissions import submit_daily_reports as run
+    from .session import job_dir
+    t = _t(spark, folder)
+    base = job_dir(spark, "submissions", _folder_id(folder))
+    return run(t.tasks(), t.checkins(), base + "/task_store", base + "/rejects", base + "/dashboards", as_of)
+
+
+def publish_dashboards(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    from .plans.dashboards import publish_dashboards as run
+    from .session import job_dir
+    return run(_t(spark, folder).tasks(), as_of, job_dir(spark, "dashboards", _folder_id(folder)))
+
+
+def export_employee_files(spark: SparkSession, folder: str) -> DataFrame:
+    from .plans.exports import export_employee_files as run
+    from .session import fresh_dir
+    return run(_t(spark, folder).tasks(), fresh_dir(spark, "employee_files", _folder_id(folder)))
+
+
+def unique_export_labels(spark: SparkSession, folder: str) -> DataFrame:
+    from .operators.labels import unique_export_labels as labels
+    return labels(_t(spark, folder).tasks())
