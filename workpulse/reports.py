@@ -467,3 +467,33 @@ def export_employee_files(spark: SparkSession, folder: str) -> DataFrame:
 def unique_export_labels(spark: SparkSession, folder: str) -> DataFrame:
     from .operators.labels import unique_export_labels as labels
     return labels(_t(spark, folder).tasks())
+
+
+# ------------------------------------------------------------------ streams
+
+def stream_checkin_admission(spark: SparkSession, folder: str, delay_days: int = 2) -> DataFrame:
+    from .session import job_dir
+    from .streaming import checkins as stream_ops
+    from .streaming.common import read_stream
+    base = job_dir(spark, "streams", "admission", _folder_id(folder), f"delay={delay_days}")
+    stored = stream_ops.stream_checkin_admission(read_stream(spark, folder, "checkins", 1), base + "/store",
+                                                 base + "/checkpoint", delay_days)
+    return stored.select("emp_id", "day", "line_no", "status", "ts")
+
+
+def stream_attendance_counts(spark: SparkSession, folder: str, delay_days: int = 2) -> DataFrame:
+    from .session import job_dir
+    from .streaming import checkins as stream_ops
+    from .streaming.common import read_stream
+    base = job_dir(spark, "streams", "attendance_counts", _folder_id(folder), f"delay={delay_days}")
+    return stream_ops.stream_attendance_counts(read_stream(spark, folder, "checkins", 1), base + "/log",
+                                               base + "/checkpoint", delay_days)
+
+
+def stream_employee_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from .session import job_dir
+    from .streaming import tasks as stream_ops
+    from .streaming.common import read_stream
+    base = job_dir(spark, "streams", "employee_summary", _folder_id(folder))
+    return stream_ops.stream_employee_summary(read_stream(spark, folder, "tasks", 1), base + "/log",
+                                              base + "/checkpoint")
