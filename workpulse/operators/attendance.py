@@ -35,8 +35,18 @@ def _ts(value) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
+def _days(start, end) -> Column:
+    """Days start..end, stated on ``day`` and again as a ``ts`` range: the
+    range reaches the Parquet scan as pushed filters (row-group skipping),
+    which a predicate on the derived day cannot."""
+    start_c, end_c = _date(start), _date(end)
+    ts_range = ((F.col("ts") >= start_c.cast("timestamp_ntz"))
+                & (F.col("ts") < F.date_add(end_c, 1).cast("timestamp_ntz")))
+    return ts_range & F.col("day").between(start_c, end_c)
+
+
 def _on(as_of) -> Column:
-    return F.col("day") == _date(as_of)
+    return _days(as_of, as_of)
 
 
 def roster_lookup(roster: DataFrame) -> DataFrame:
@@ -119,17 +129,21 @@ def dedupe_checkins(checkins: DataFrame, keep: str = "first") -> DataFrame:
             .select("emp_id", "day", "r.line_no", "r.status", "r.ts", "r.check_in_time"))
 
 
+def _as_date(value) -> dt.date:
+    return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
+
+
 def filter_attendance(checkins: DataFrame, roster: DataFrame, as_of=None, start=None, end=None,
                       name: str | None = None, status: str | None = None) -> DataFrame:
     """Enriched check-ins in an inclusive day range (default as_of-14 .. as_of)."""
-    start = _date(start) if start is not None else F.date_sub(_date(as_of), 14)
-    end = _date(end) if end is not None else _date(as_of)
-    cond = F.col("day").between(start, end)
+    start_d = _as_date(start) if start is not None else _as_date(as_of) - dt.timedelta(days=14)
+    end_d = _as_date(end) if end is not None else _as_date(as_of)
+    cond = F.lit(True)
     if name is not None:
         cond = cond & (F.col("name") == F.lit(name))
     if status is not None:
         cond = cond & (F.col("status") == F.lit(status))
-    return enrich_attendance(checkins.where(F.col("day").between(start, end)), roster).where(cond).select(
+    return enrich_attendance(checkins.where(_days(start_d, end_d)), roster).where(cond).select(
         "line_no", "emp_id", "name", "status", "ts", "day")
 
 
@@ -255,7 +269,7 @@ def attendance_digest(checkins: DataFrame, roster: DataFrame, as_of, threshold:
 
 def attendance_trend(checkins: DataFrame, start, end) -> DataFrame:
     """Events per day and work mode in start..end; days without events are absent."""
-    return (checkins.where(F.col("day").between(_date(start), _date(end))).groupBy("day").agg(
+    return (checkins.where(_days(start, end)).groupBy("day").agg(
         F.count_if(F.col("status") == WFO).alias("wfo"),
         F.count_if(F.col("status") == WFH).alias("wfh"),
         F.count_if(F.col("status") == LEAVE).alias("on_leave"),
@@ -268,7 +282,7 @@ def attendance_by_employee(checkins: DataFrame, roster: DataFrame, start, end,
 
     ``legacy`` divides by total + present, as the original table did.
     """
-    rows = enrich_attendance(checkins.where(F.col("day").between(_date(start), _date(end))), roster)
+    rows = enrich_attendance(checkins.where(_days(start, end)), roster)
     agg = rows.groupBy("emp_id", "name").agg(
         F.count_if(F.col("status") == WFO).alias("wfo"),
         F.count_if(F.col("status") == WFH).alias("wfh"),
@@ -286,7 +300,8 @@ def rolling_attendance(checkins: DataFrame, as_of) -> DataFrame:
     Aggregates to (employee, day) first, then sums days per window.
     """
     as_of_c = _date(as_of)
-    per_day = (checkins.where(F.col("day") <= as_of_c).groupBy("emp_id", "day").agg(
+    before = F.col("ts") < F.date_add(as_of_c, 1).cast("timestamp_ntz")
+    per_day = (checkins.where(before & (F.col("day") <= as_of_c)).groupBy("emp_id", "day").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("status") == WFO).alias("wfo"),
         F.count_if(F.col("status") == WFH).alias("wfh"),
