@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
@@ -10,11 +9,6 @@ import pytest
 from workpulse.session import build_session
 
 
-def data_dir(scale: str) -> str:
-    """Folder of the tables at ``scale`` (e.g. 'sf0.001'), from TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "workpulse-tests", shuffle_partitions=8,

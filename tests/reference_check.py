@@ -12,6 +12,11 @@ TABLES = ["tasks", "checkins", "staff", "contact_lists", "upload_files", "upload
           "tracker_issues", "issue_transitions", "transition_requests", "chat_log", "sync_results"]
 
 
+def data_dir(scale: str) -> str:
+    """Folder of the tables at ``scale`` ('sf0.001', 'sf0.01', 'sf0.1' or 'odd')."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duck_result(folder: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

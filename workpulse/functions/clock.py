@@ -33,7 +33,7 @@ def loose_date(col: Column | str) -> Column:
 
 
 def _num(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).cast("int")
+    return F.regexp_extract(text, pattern, group).try_cast("int")
 
 
 def seconds_of_day(col: Column | str) -> Column:

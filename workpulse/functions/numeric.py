@@ -47,4 +47,4 @@ def exact_mean(col: Column | str, scale: int = 4) -> Column:
     mean is the same on every run.  Aggregate expression; NULLs are ignored.
     """
     col = F.col(col) if isinstance(col, str) else col
-    return F.try_divide(F.sum(col.cast(f"decimal(38,{scale})")).cast("double"), F.count(col).cast("double"))
+    return F.try_divide(F.sum(col.try_cast(f"decimal(38,{scale})")).cast("double"), F.count(col).cast("double"))

@@ -111,7 +111,7 @@ def _with_scores(rows: DataFrame, layout: DataFrame) -> DataFrame:
     scored = joined.join(all_missing, "file_id")
     backfill = F.col("performance_pos").isNull() | F.col("all_missing")
     text = strip_ws(perf_cell)
-    given = F.when(text.rlike(PLAIN_NUMBER), text.cast("double"))
+    given = F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
     computed = task_score(F.lit(None).cast("string"), status_cell)
     return scored.withColumn("performance", F.when(backfill, computed).otherwise(given)) \
         .withColumn("backfilled", backfill)
