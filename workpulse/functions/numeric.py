@@ -39,12 +39,15 @@ def positive_zero(col: Column) -> Column:
 
 
 def exact_mean(col: Column | str, scale: int = 4) -> Column:
-    """Mean as an exact decimal sum divided once in double precision.
+    """Mean from an exact sum at ``scale`` decimals, divided once in double.
 
     A double ``avg`` depends on summation order, which differs between
     partitionings and engines; near rounding ties that flips the rounded
-    result.  Summing at a fixed decimal scale is exact and order-free, so the
-    mean is the same on every run.  Aggregate expression; NULLs are ignored.
+    result.  Values are scaled to whole numbers of 10^-scale and summed as
+    longs: exact, order-free and as fast as any long sum (a wide decimal sum
+    would fall back to BigDecimal).  Aggregate expression; NULLs ignored.
     """
     col = F.col(col) if isinstance(col, str) else col
-    return F.try_divide(F.sum(col.try_cast(f"decimal(38,{scale})")).cast("double"), F.count(col).cast("double"))
+    factor = float(10 ** scale)
+    scaled = F.round(col * F.lit(factor)).try_cast("long")
+    return F.try_divide(F.sum(scaled).cast("double") / F.lit(factor), F.count(scaled).cast("double"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OUTER_SPACE = r"^\s+|\s+$"
+# The characters Java's \s matches: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def _c(col: Column | str) -> Column:
@@ -15,9 +16,10 @@ def _c(col: Column | str) -> Column:
 def strip_ws(col: Column | str) -> Column:
     """Remove white space (spaces, tabs, line breaks) at both ends.
 
-    ``trim`` only removes the space character, so a regex is used.
+    ``trim`` only removes the space character; ``btrim`` with the white-space
+    set strips them all without a regex.
     """
-    return F.regexp_replace(_c(col), _OUTER_SPACE, "")
+    return F.btrim(_c(col), F.lit(WHITE_SPACE))
 
 
 def is_blank(col: Column | str) -> Column:

@@ -14,6 +14,11 @@ The partition id and a per-partition counter are frozen by a reliable
 ``checkpoint()`` in the shared checkpoint folder, so recomputation after an
 executor loss cannot reshuffle rows and shift their numbers.  The only
 aggregate that reaches a window holds one row per (partition, group).
+
+That path costs a sampling job, a checkpoint write and a join, so it is
+taken only when the largest group is bigger than ``max_group_rows``
+(setting ``workpulse.positions.maxGroupRows``, default 2,000,000): a size
+check first, like a broadcast threshold, and the plain window below it.
 """
 
 from __future__ import annotations
@@ -30,14 +35,29 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
+MAX_GROUP_ROWS = 2_000_000
+
+
+def largest_group(df: DataFrame, by: list[str]) -> int:
+    """Rows in the largest ``by`` group (one small aggregation job)."""
+    if not by:
+        return df.count()
+    row = df.groupBy(*by).count().agg(F.max("count")).first()
+    return int(row[0] or 0)
+
+
 def positions(df: DataFrame, by: list[str], order: list[Column], name: str = "position",
-              partitions: int | None = None) -> DataFrame:
+              partitions: int | None = None, max_group_rows: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based place of each row in ``order`` within ``by``.
 
     ``order`` should be total (end it with a unique column) for a
     deterministic result; ties otherwise get distinct, arbitrary places.
     """
     spark = df.sparkSession
+    if max_group_rows is None:
+        max_group_rows = int(spark.conf.get("workpulse.positions.maxGroupRows", str(MAX_GROUP_ROWS)))
+    if largest_group(df, by) <= max_group_rows:
+        return bounded_positions(df, by, order, name).withColumn(name, F.col(name).cast("int"))
     shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     by_cols = [F.col(c) for c in by]

@@ -17,9 +17,27 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer partitions than the cluster has cores.
+
+    A table stored as one large row group is read by one task, which would
+    then clean and pre-aggregate every row alone.  Only the partition count
+    is checked (file metadata, no job); large tables already have enough
+    splits and are left untouched.
+    """
+    spark = df.sparkSession
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+    except Exception:
+        pass
+    return df
+
+
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``folder`` with its declared schema."""
-    return spark.read.schema(schemas.RAW[name]).parquet(table_path(folder, name))
+    return spread(spark.read.schema(schemas.RAW[name]).parquet(table_path(folder, name)))
 
 
 class Tables:
