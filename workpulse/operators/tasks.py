@@ -183,6 +183,15 @@ def value_distribution(tasks: DataFrame, columns=("status", "priority", "work_mo
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
 
 
+def value_distribution_by_employee(tasks: DataFrame, columns=("status", "priority", "work_mode")) -> DataFrame:
+    """Row counts of each exact status, priority and work-mode value per
+    trimmed employee name (the per-employee charts)."""
+    named = _named(tasks)
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]
+    return (named.select("name", F.inline(F.array(*pairs))).where(F.col("value").isNotNull())
+            .groupBy("name", "column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
+
+
 def daily_submissions(tasks: DataFrame) -> DataFrame:
     """Task rows per report date; NULL dates left out, no gap filling."""
     return (tasks.where(F.col("report_date").isNotNull())

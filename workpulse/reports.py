@@ -10,6 +10,7 @@ operator.  Jobs that write stores use the shared folder named by
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators import attendance as att_ops
 from .operators import compliance as comp_ops
@@ -497,3 +498,15 @@ def stream_employee_summary(spark: SparkSession, folder: str) -> DataFrame:
     base = job_dir(spark, "streams", "employee_summary", _folder_id(folder))
     return stream_ops.stream_employee_summary(read_stream(spark, folder, "tasks", 1), base + "/log",
                                               base + "/checkpoint")
+
+
+# ------------------------------------------------------------------ added reports
+
+def value_distribution_by_employee(spark: SparkSession, folder: str) -> DataFrame:
+    return task_ops.value_distribution_by_employee(_t(spark, folder).tasks())
+
+
+def attendance_digest_entries(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _t(spark, folder)
+    return att_ops.digest_entries(t.checkins(), t.roster(), as_of).select(
+        F.col("list").alias("list_name"), F.col("ord").alias("list_order"), "entry")
