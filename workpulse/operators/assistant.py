@@ -39,9 +39,10 @@ def employee_facts(roster: DataFrame, tasks: DataFrame, checkins: DataFrame, as_
             .join(rolling, F.upper(people["emp_id"]) == rolling["cid"], "left").drop("cid"))
 
 
-def employee_documents(roster: DataFrame, tasks: DataFrame, checkins: DataFrame, as_of) -> DataFrame:
+def employee_documents(roster: DataFrame, tasks: DataFrame, checkins: DataFrame, as_of,
+                       facts: DataFrame | None = None) -> DataFrame:
     """One templated profile sentence per employee, with metadata."""
-    f = employee_facts(roster, tasks, checkins, as_of)
+    f = facts if facts is not None else employee_facts(roster, tasks, checkins, as_of)
     mean = F.coalesce(F.col("mean_performance"), F.lit(0.0))
     text = F.format_string(
         "Employee %s (ID %s) works in %s as %s. Tasks: %d total, %d completed, %d in progress. "
@@ -93,10 +94,11 @@ def aggregate_documents(roster: DataFrame, checkins: DataFrame, as_of) -> DataFr
                        "text")
 
 
-def employee_dossier(roster: DataFrame, tasks: DataFrame, checkins: DataFrame, as_of) -> DataFrame:
+def employee_dossier(roster: DataFrame, tasks: DataFrame, checkins: DataFrame, as_of,
+                     facts: DataFrame | None = None) -> DataFrame:
     """Per employee: details, today, 7- and 30-day attendance and performance,
     as columns and as one answer text with 'no records' branches."""
-    f = employee_facts(roster, tasks, checkins, as_of)
+    f = facts if facts is not None else employee_facts(roster, tasks, checkins, as_of)
     attendance7 = F.when(F.coalesce(F.col("w7_days"), F.lit(0)) == 0, F.lit("No attendance records in the last 7 days.")) \
         .otherwise(F.format_string("Last 7 days: %d check-ins on %d days, present %d days (%s%%), on leave %d days.",
                                    F.col("w7_records"), F.col("w7_days"), F.col("w7_present_days"),
@@ -180,10 +182,13 @@ def answer_questions(chat_log: DataFrame, roster: DataFrame, tasks: DataFrame, c
     removed from answers.
     """
     questions = retrieval.user_questions(chat_log)
+    # Roster-sized facts feed both the dossiers and the searchable documents.
+    facts = employee_facts(roster, tasks, checkins, as_of).persist()
     intents = retrieval.classify_questions(questions, roster)
-    dossier = employee_dossier(roster, tasks, checkins, as_of).select("emp_id", F.col("answer").alias("dossier"))
+    dossier = employee_dossier(roster, tasks, checkins, as_of, facts).select(
+        "emp_id", F.col("answer").alias("dossier"))
     links = retrieval.link_employees(questions, roster).select("question", F.col("emp_id").alias("linked"))
-    docs = employee_documents(roster, tasks, checkins, as_of).select("doc_id", "text", "ord")
+    docs = employee_documents(roster, tasks, checkins, as_of, facts).select("doc_id", "text", "ord")
     searched = intents.where(F.col("intent") == "search").select("question")
     hits = (retrieval.search_documents(searched, docs, search_depth).where(F.col("rank") == 1)
             .select("question", F.col("doc_id").alias("found")))

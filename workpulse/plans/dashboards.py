@@ -19,6 +19,9 @@ def publish_dashboards(tasks: DataFrame, as_of, out_dir: str) -> DataFrame:
     Returns (table, path, rows) for the run."""
     spark = tasks.sparkSession
     run = os.path.join(out_dir, f"run-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
+    # The five tables read the same few columns; keep them once for the run.
+    tasks = tasks.select("seq", "report_date", "name", "status", "performance", "effort_hours",
+                         "availability").persist()
     tables = {
         "summary": task_ops.employee_summary(tasks),
         "ranking": task_ops.leaderboard(tasks),
@@ -33,4 +36,5 @@ def publish_dashboards(tasks: DataFrame, as_of, out_dir: str) -> DataFrame:
         counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), F.lit(path).alias("path"), "rows")
         listing = counted if listing is None else listing.unionByName(counted)
+    tasks.unpersist()
     return listing

@@ -35,8 +35,8 @@ def _reasons() -> Column:
     return F.filter(F.array(*[F.when(c, F.lit(msg)) for c, msg in checks]), lambda x: x.isNotNull())
 
 
-def validate_submissions(tasks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted task rows, rejected task rows with reasons and positions).
+def check_reports(tasks: DataFrame) -> DataFrame:
+    """Task rows with their reasons and ``bad``: whether their report fails.
 
     A report is every task with the same emp_id and report_date (NULL being
     a value).  The report-level verdict is an aggregate joined back, so a
@@ -49,14 +49,23 @@ def validate_submissions(tasks: DataFrame) -> tuple[DataFrame, DataFrame]:
     for c in REPORT_KEY:
         part = checked[c].eqNullSafe(v[f"_{c}"])
         cond = part if cond is None else cond & part
-    joined = checked.join(v, cond).drop(*[f"_{c}" for c in REPORT_KEY])
-    accepted = joined.where(~F.col("bad")).drop("bad", "reasons")
-    rejected_rows = joined.where(F.col("bad")).drop("bad")
+    return checked.join(v, cond).drop(*[f"_{c}" for c in REPORT_KEY])
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows, rejected rows with reasons and 1-based positions in seq order)."""
+    accepted = checked.where(~F.col("bad")).drop("bad", "reasons")
+    rejected_rows = checked.where(F.col("bad")).drop("bad")
     rejected = positions(rejected_rows, REPORT_KEY, [F.col("seq").asc()]).select(
         "emp_id", "report_date", "position", "seq", "reasons")
     return accepted, rejected
 
 
+def validate_submissions(tasks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted task rows, rejected task rows with reasons and positions)."""
+    return split_checked(check_reports(tasks))
+
+
 def score_accepted(accepted: DataFrame, checkins: DataFrame) -> DataFrame:
     """Canonical rows of accepted reports with work mode filled and the
     report's score as performance."""
@@ -71,13 +80,19 @@ def submit_daily_reports(tasks: DataFrame, checkins: DataFrame, store: str, reje
                          dashboards_dir: str | None = None, as_of=None) -> DataFrame:
     """Validate, write rejects, append accepted rows to the task store and,
     when ``dashboards_dir`` is given, republish the dashboards from the
-    store.  Returns the accepted rows (contract columns)."""
+    store.  Returns the batch's accepted rows as stored.
+
+    The checked batch is read by the rejects, the scores and the store
+    append, so it is persisted for the run and released at the end.
+    """
     from .dashboards import publish_dashboards
-    accepted, rejected = validate_submissions(tasks)
+    checked = check_reports(tasks).persist()
+    accepted, rejected = split_checked(checked)
     rejected.write.mode("overwrite").parquet(rejects_path)
-    scored = score_accepted(accepted, checkins)
-    stored = append_new(scored, store, schemas.TASKS, "seq", "report_date")
+    stored = append_new(score_accepted(accepted, checkins), store, schemas.TASKS, "seq", "report_date")
+    checked.unpersist()
     if dashboards_dir is not None and as_of is not None:
         publish_dashboards(stored, as_of, dashboards_dir).collect()
-    return scored.select("seq", "emp_id", "report_date", "work_mode", "priority", "status", "effort_hours",
-                         "performance")
+    batch = tasks.select("seq")
+    return stored.join(batch, "seq", "left_semi").select(
+        "seq", "emp_id", "report_date", "work_mode", "priority", "status", "effort_hours", "performance")

@@ -35,20 +35,26 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``folder`` with its declared schema."""
-    return spread(spark.read.schema(schemas.RAW[name]).parquet(table_path(folder, name)))
+def read_raw(spark: SparkSession, folder: str, name: str, spread_scan: bool = True) -> DataFrame:
+    """Read raw table ``name`` from ``folder`` with its declared schema.
+
+    Jobs that write whole rows pass ``spread_scan=False``: spreading would
+    shuffle every column, where their own write already distributes rows.
+    """
+    df = spark.read.schema(schemas.RAW[name]).parquet(table_path(folder, name))
+    return spread(df) if spread_scan else df
 
 
 class Tables:
     """Lazy access to the raw and cleaned tables of one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, spread_scan: bool = True):
         self.spark = spark
         self.folder = folder
+        self.spread_scan = spread_scan
 
     def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.folder, name)
+        return read_raw(self.spark, self.folder, name, self.spread_scan)
 
     def tasks(self) -> DataFrame:
         from .clean import clean_tasks
