@@ -84,3 +84,17 @@ def test_summary_properties(spark):
     assert s.where(F.col("completed") + F.col("pending") != F.col("total")).count() == 0
     again = task_ops.employee_summary(tasks.repartition(13, "seq"))
     assert sorted(map(tuple, s.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_oversized_employee_is_split_over_tasks(spark, scratch):
+    tasks = clean_tasks(read_raw(spark, data_dir("sf0.001"), "tasks"))
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        labels = {r.file_label: r.rows for r in exports.export_employee_files(tasks, scratch, rows_per_file=50).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+    big = max(labels, key=labels.get)
+    files = glob.glob(os.path.join(scratch, f"file_label={big}", "*.csv"))
+    assert len(files) > 1
+    assert sum(len(pd.read_csv(f)) for f in files) == labels[big]

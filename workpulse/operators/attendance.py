@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import percent, seconds_of_day, shown_time, threshold_seconds, work_mode_badge
 from ..sources.clean import roster_key
-from .ranking import bounded_positions
+from .ranking import positions
 
 WFO, WFH, LEAVE = "WFO", "WFH", "On Leave"
 KNOWN_STATUSES = (WFO, WFH, LEAVE)
@@ -154,7 +154,7 @@ def attendance_history(checkins: DataFrame, now, days: int = 30, emp_id: str | N
     if emp_id is not None:
         cond = cond & (F.col("emp_id") == F.lit(emp_id))
     recent = checkins.where(cond).select("line_no", "emp_id", "ts", "status")
-    ranked = bounded_positions(recent, ["emp_id"], [F.col("ts").desc(), F.col("line_no").desc()])
+    ranked = positions(recent, ["emp_id"], [F.col("ts").desc(), F.col("line_no").desc()])
     return ranked.select("line_no", "emp_id", "position", "ts", "status",
                          work_mode_badge("status").alias("badge"))
 
