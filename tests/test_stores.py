@@ -73,7 +73,8 @@ def test_upload_import_writes_rejects(spark, scratch):
     folder = data_dir("sf0.01")
     files, rows = read_raw(spark, folder, "upload_files"), read_raw(spark, folder, "upload_rows")
     accepted = import_uploaded_reports(files, rows, scratch)
-    rejects = spark.read.parquet(os.path.join(scratch, "rejects"))
+    (run,) = glob.glob(os.path.join(scratch, "run-*"))
+    rejects = spark.read.parquet(os.path.join(run, "rejects"))
     assert accepted.select("file_id").distinct().count() + rejects.count() == files.count()
     assert rejects.where(F.col("reason").isNull()).count() == 0
 

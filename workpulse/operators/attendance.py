@@ -180,7 +180,7 @@ def late_arrivals(checkins: DataFrame, roster: DataFrame, as_of, threshold: str
     """Employees whose first check-in of as_of is strictly after ``threshold``.
 
     Reads 'hh:mm AM', 'HH:MM:SS' and ISO date-times; ``legacy`` reads only
-    'hh:mm AM', as the original digest did.
+    'hh:mm AM', the earlier digest rule.
     """
     first = first_checkins(checkins, as_of).where(_is_late(F.col("check_in_time"), threshold, legacy))
     look = roster_lookup(roster)
@@ -280,7 +280,7 @@ def attendance_by_employee(checkins: DataFrame, roster: DataFrame, start, end,
                            legacy: bool = False) -> DataFrame:
     """Per (emp_id, name) in start..end: events per mode, present, total, rate.
 
-    ``legacy`` divides by total + present, as the original table did.
+    ``legacy`` divides by total + present, the earlier table's rule.
     """
     rows = enrich_attendance(checkins.where(_days(start, end)), roster)
     agg = rows.groupBy("emp_id", "name").agg(

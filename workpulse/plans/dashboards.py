@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import os
-import time
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import tasks as task_ops
+from ..session import run_dir
 
 
 def publish_dashboards(tasks: DataFrame, as_of, out_dir: str) -> DataFrame:
@@ -18,7 +17,7 @@ def publish_dashboards(tasks: DataFrame, as_of, out_dir: str) -> DataFrame:
     complete run, so a half-written run never replaces the previous one.
     Returns (table, path, rows) for the run."""
     spark = tasks.sparkSession
-    run = os.path.join(out_dir, f"run-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
+    run = run_dir(out_dir)
     # The five tables read the same few columns; keep them once for the run.
     tasks = tasks.select("seq", "report_date", "name", "status", "performance", "effort_hours",
                          "availability").persist()
@@ -32,7 +31,7 @@ def publish_dashboards(tasks: DataFrame, as_of, out_dir: str) -> DataFrame:
     listing = None
     for name, df in tables.items():
         path = os.path.join(run, name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), F.lit(path).alias("path"), "rows")
         listing = counted if listing is None else listing.unionByName(counted)

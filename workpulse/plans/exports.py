@@ -10,10 +10,11 @@ from ..operators.labels import employee_file_labels
 
 
 def export_csv(df: DataFrame, path: str, label_availability: bool = False) -> None:
-    """Write ``df`` as CSV with a header, optionally with availability labels."""
+    """Write ``df`` as CSV with a header to the new folder ``path``,
+    optionally with availability labels."""
     if label_availability and "availability" in df.columns:
         df = df.withColumn("availability", availability_label("availability"))
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.option("header", True).csv(path)
 
 
 # Rows per output file; an employee with more rows gets several part files.
@@ -21,7 +22,7 @@ ROWS_PER_FILE = 5_000_000
 
 
 def export_employee_files(tasks: DataFrame, out_dir: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """CSV with header per employee name under ``out_dir``/file_label=<label>/.
+    """CSV with header per employee name under the new folder ``out_dir``/file_label=<label>/.
 
     Rows are hash-partitioned by (label, part), so an employee's rows are
     written by one task into one file, and distinct names never share a
@@ -37,5 +38,5 @@ def export_employee_files(tasks: DataFrame, out_dir: str, rows_per_file: int = R
             .withColumn("_part", F.pmod(F.xxhash64("seq"), F.col("parts"))))
     (rows.repartition("file_label", "_part").sortWithinPartitions("file_label", "_part", "seq")
      .drop("parts", "_part")
-     .write.mode("overwrite").option("header", True).partitionBy("file_label").csv(out_dir))
+     .write.option("header", True).partitionBy("file_label").csv(out_dir))
     return labels.select("name", "file_label", "rows")

@@ -11,10 +11,12 @@ from ..operators import uploads
 
 
 def import_uploaded_reports(files: DataFrame, rows: DataFrame, out_dir: str) -> DataFrame:
-    """Write ``rejects`` (file_id, reason) and ``rows`` under ``out_dir`` and
-    return the accepted rows as written."""
+    """Write ``rejects`` (file_id, reason) and ``rows`` into a new run folder
+    below ``out_dir``; return the accepted rows as written."""
+    from ..session import run_dir
     spark = files.sparkSession
-    uploads.upload_rejects(files, rows).write.mode("overwrite").parquet(os.path.join(out_dir, "rejects"))
+    run = run_dir(out_dir)
+    uploads.upload_rejects(files, rows).write.parquet(os.path.join(run, "rejects"))
     accepted = uploads.import_rows(files, rows)
-    accepted.write.mode("overwrite").parquet(os.path.join(out_dir, "rows"))
-    return spark.read.parquet(os.path.join(out_dir, "rows")).select(*accepted.columns)
+    accepted.write.parquet(os.path.join(run, "rows"))
+    return spark.read.parquet(os.path.join(run, "rows")).select(*accepted.columns)

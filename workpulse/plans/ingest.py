@@ -22,10 +22,12 @@ def ingest_checkin_log(raw_checkins: DataFrame, store: str) -> DataFrame:
     return append_new(clean_checkins(raw_checkins), store, schemas.CHECKINS, "line_no", "day")
 
 
-def load_staff_roster(raw_staff: DataFrame, path: str) -> DataFrame:
-    """Write the roster dimension (no password hashes, no demo accounts)."""
-    roster = load_roster(raw_staff)
-    roster.write.mode("overwrite").parquet(path)
+def load_staff_roster(raw_staff: DataFrame, out_dir: str) -> DataFrame:
+    """Write the roster dimension (no password hashes, no demo accounts) into
+    a new run folder below ``out_dir`` and return it as written."""
+    from ..session import run_dir
+    path = run_dir(out_dir)
+    load_roster(raw_staff).write.parquet(path)
     return raw_staff.sparkSession.read.schema(schemas.ROSTER).parquet(path)
 
 

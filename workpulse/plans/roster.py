@@ -35,9 +35,13 @@ def merge_roster(roster: DataFrame, candidates: DataFrame) -> tuple[DataFrame, D
     return merged, rejected
 
 
-def onboard_staff(roster: DataFrame, candidates: DataFrame, roster_path: str, rejects_path: str) -> DataFrame:
-    """Write the merged roster and the rejected candidates; return the roster."""
+def onboard_staff(roster: DataFrame, candidates: DataFrame, out_dir: str) -> DataFrame:
+    """Write the merged roster and the rejected candidates into a new run
+    folder below ``out_dir``; return the merged roster as written."""
+    import os
+    from ..session import run_dir
+    run = run_dir(out_dir)
     merged, rejected = merge_roster(roster, candidates)
-    merged.write.mode("overwrite").parquet(roster_path)
-    rejected.write.mode("overwrite").parquet(rejects_path)
-    return roster.sparkSession.read.parquet(roster_path).select(*ROSTER_COLUMNS)
+    merged.write.parquet(os.path.join(run, "roster"))
+    rejected.write.parquet(os.path.join(run, "rejects"))
+    return roster.sparkSession.read.parquet(os.path.join(run, "roster")).select(*ROSTER_COLUMNS)

@@ -13,6 +13,7 @@ from ..operators import attendance as att
 from ..operators import tasks as task_ops
 from ..operators.ranking import positions
 from ..sources import schemas
+from ..session import run_dir
 from ..sources.stores import append_new
 
 REPORT_KEY = ["emp_id", "report_date"]
@@ -76,9 +77,10 @@ def score_accepted(accepted: DataFrame, checkins: DataFrame) -> DataFrame:
     return out.select(*[f.name for f in schemas.TASKS.fields])
 
 
-def submit_daily_reports(tasks: DataFrame, checkins: DataFrame, store: str, rejects_path: str,
+def submit_daily_reports(tasks: DataFrame, checkins: DataFrame, store: str, rejects_dir: str,
                          dashboards_dir: str | None = None, as_of=None) -> DataFrame:
-    """Validate, write rejects, append accepted rows to the task store and,
+    """Validate, write rejects (new run folder below ``rejects_dir``), append
+    accepted rows to the task store and,
     when ``dashboards_dir`` is given, republish the dashboards from the
     store.  Returns the batch's accepted rows as stored.
 
@@ -88,7 +90,7 @@ def submit_daily_reports(tasks: DataFrame, checkins: DataFrame, store: str, reje
     from .dashboards import publish_dashboards
     checked = check_reports(tasks).persist()
     accepted, rejected = split_checked(checked)
-    rejected.write.mode("overwrite").parquet(rejects_path)
+    rejected.write.parquet(run_dir(rejects_dir))
     stored = append_new(score_accepted(accepted, checkins), store, schemas.TASKS, "seq", "report_date")
     checked.unpersist()
     if dashboards_dir is not None and as_of is not None:

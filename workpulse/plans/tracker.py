@@ -41,8 +41,11 @@ def upsert_issues(raw: DataFrame, store: str, base_url: str) -> DataFrame:
     return spark.read.parquet(target).select(*issue_ops.ISSUE_COLUMNS)
 
 
-def export_issue_payloads(tasks: DataFrame, out_path: str, **params) -> DataFrame:
-    """Write the payload table for delivery and return it."""
+def export_issue_payloads(tasks: DataFrame, out_dir: str, **params) -> DataFrame:
+    """Write the payload table for delivery into a new run folder below
+    ``out_dir`` and return it as written."""
+    from ..session import run_dir
+    path = run_dir(out_dir)
     payloads = issue_ops.issue_payloads(tasks, **params)
-    payloads.write.mode("overwrite").parquet(out_path)
-    return tasks.sparkSession.read.parquet(out_path).select(*payloads.columns)
+    payloads.write.parquet(path)
+    return tasks.sparkSession.read.parquet(path).select(*payloads.columns)

@@ -224,7 +224,9 @@ def rolling_attendance(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
 # ------------------------------------------------------------------ reporting compliance
 
 def load_staff_roster(spark: SparkSession, folder: str) -> DataFrame:
-    return _t(spark, folder).roster()
+    from .plans.ingest import load_staff_roster as run
+    from .session import job_dir
+    return run(_t(spark, folder).raw("staff"), job_dir(spark, "roster", _folder_id(folder)))
 
 
 def reporting_roster(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,8 +265,8 @@ def daily_reminder_run(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, **
     from .plans.reminders import daily_reminder_run as run
     from .session import job_dir
     t = _t(spark, folder)
-    out = job_dir(spark, "outbox", f"report_date={as_of}")
-    return run(t.tasks(), t.raw("contact_lists"), as_of, out_path=out, **kw)
+    out = job_dir(spark, "outbox", _folder_id(folder), f"report_date={as_of}")
+    return run(t.tasks(), t.raw("contact_lists"), as_of, out_dir=out, **kw)
 
 
 # ------------------------------------------------------------------ tracker exchange
@@ -487,8 +489,8 @@ def stream_attendance_counts(spark: SparkSession, folder: str, delay_days: int =
     from .streaming import checkins as stream_ops
     from .streaming.common import read_stream
     base = job_dir(spark, "streams", "attendance_counts", _folder_id(folder), f"delay={delay_days}")
-    return stream_ops.stream_attendance_counts(read_stream(spark, folder, "checkins", 1), base + "/log",
-                                               base + "/checkpoint", delay_days)
+    return stream_ops.stream_attendance_counts(read_stream(spark, folder, "checkins", 1), base + "/updates",
+                                               base + "/progress", delay_days)
 
 
 def stream_employee_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -496,8 +498,8 @@ def stream_employee_summary(spark: SparkSession, folder: str) -> DataFrame:
     from .streaming import tasks as stream_ops
     from .streaming.common import read_stream
     base = job_dir(spark, "streams", "employee_summary", _folder_id(folder))
-    return stream_ops.stream_employee_summary(read_stream(spark, folder, "tasks", 1), base + "/log",
-                                              base + "/checkpoint")
+    return stream_ops.stream_employee_summary(read_stream(spark, folder, "tasks", 1), base + "/updates",
+                                              base + "/progress")
 
 
 # ------------------------------------------------------------------ added reports

@@ -61,6 +61,16 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "workpulse", *parts)
 
 
+def run_dir(base: str) -> str:
+    """A new folder name below ``base`` for one run's outputs (sortable by time).
+
+    Jobs write into a new run folder instead of overwriting, so no earlier
+    output is ever deleted and readers take the newest complete run.
+    """
+    import time
+    return os.path.join(base, f"run-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder below :func:`job_dir` (one per run)."""
     return job_dir(spark, *parts, uuid.uuid4().hex)

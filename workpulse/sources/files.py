@@ -1,5 +1,5 @@
-"""Readers for the original file formats: the check-in CSV log, the roster
-JSON object and exported tracker issues as JSON."""
+"""Readers for file formats the application exchanges: the check-in CSV log,
+the roster JSON object and exported tracker issues as JSON."""
 
 from __future__ import annotations
 

@@ -20,21 +20,22 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
 
 
 def write_updates(batch: DataFrame, batch_id: int, log_path: str) -> None:
-    """Write one micro-batch of updated rows under ``batch_id=<id>``.
+    """Write one micro-batch of updated rows into its own new folder.
 
-    A replayed batch overwrites its own folder (dynamic partition
-    overwrite), so replays after a failure never double count.
+    The rows carry ``batch_id``.  A batch replayed after a failure writes
+    the same values again under another folder; readers keep one value per
+    key and batch, so replays never double count and nothing is deleted.
     """
+    import uuid
     (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(log_path))
+     .write.parquet(f"{log_path}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"))
 
 
 def latest_values(spark: SparkSession, log_path: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """The newest logged row per key (the highest batch_id wins)."""
     value_cols = [f.name for f in schema.fields if f.name not in keys]
     try:
-        log = spark.read.parquet(log_path)
+        log = spark.read.option("recursiveFileLookup", "true").parquet(log_path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("v"))
