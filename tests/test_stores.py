@@ -92,10 +92,11 @@ def test_oversized_employee_is_split_over_tasks(spark, scratch):
     old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        labels = {r.file_label: r.rows for r in exports.export_employee_files(tasks, scratch, rows_per_file=50).collect()}
+        out = os.path.join(scratch, "split")
+        labels = {r.file_label: r.rows for r in exports.export_employee_files(tasks, out, rows_per_file=50).collect()}
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
     big = max(labels, key=labels.get)
-    files = glob.glob(os.path.join(scratch, f"file_label={big}", "*.csv"))
+    files = glob.glob(os.path.join(out, f"file_label={big}", "*.csv"))
     assert len(files) > 1
     assert sum(len(pd.read_csv(f)) for f in files) == labels[big]
