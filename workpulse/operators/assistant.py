@@ -184,10 +184,11 @@ def answer_questions(chat_log: DataFrame, roster: DataFrame, tasks: DataFrame, c
     questions = retrieval.user_questions(chat_log)
     # Roster-sized facts feed both the dossiers and the searchable documents.
     facts = employee_facts(roster, tasks, checkins, as_of).persist()
-    intents = retrieval.classify_questions(questions, roster)
+    found = retrieval.link_employees(questions, roster)
+    intents = retrieval.classify_questions(questions, roster, found)
     dossier = employee_dossier(roster, tasks, checkins, as_of, facts).select(
         "emp_id", F.col("answer").alias("dossier"))
-    links = retrieval.link_employees(questions, roster).select("question", F.col("emp_id").alias("linked"))
+    links = found.select("question", F.col("emp_id").alias("linked"))
     docs = employee_documents(roster, tasks, checkins, as_of, facts).select("doc_id", "text", "ord")
     searched = intents.where(F.col("intent") == "search").select("question")
     hits = (retrieval.search_documents(searched, docs, search_depth).where(F.col("rank") == 1)

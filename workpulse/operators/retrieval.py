@@ -134,10 +134,14 @@ def _contains_any(text: Column, words) -> Column:
     return cond
 
 
-def classify_questions(questions: DataFrame, roster: DataFrame) -> DataFrame:
+def classify_questions(questions: DataFrame, roster: DataFrame, links: DataFrame | None = None) -> DataFrame:
     """Intent per question: clarify (no gate keyword), employee (names
-    someone), then the first matching keyword rule, else search."""
-    links = link_employees(questions, roster).select("question", F.lit(True).alias("named"))
+    someone), then the first matching keyword rule, else search.
+
+    ``links`` may pass in an already computed :func:`link_employees`.
+    """
+    links = (links if links is not None else link_employees(questions, roster)).select(
+        "question", F.lit(True).alias("named"))
     q = F.lower(strip_ws("question"))
     intent = F.when(~_contains_any(q, GATE_KEYWORDS), F.lit("clarify")).when(
         F.coalesce(F.col("named"), F.lit(False)), F.lit("employee"))
