@@ -20,6 +20,26 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_settings(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings for a cluster reading ``input_bytes`` with ``cores`` task slots.
+
+    Scans split at ``partition_bytes``; the initial shuffle partition count
+    is sized so a partition holds about that much (never fewer than three
+    waves of tasks) and adaptive execution coalesces what turns out smaller
+    and splits skewed partitions.  Joins broadcast a side only below the
+    measured threshold.
+    """
+    shuffle = max(3 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "workpulse",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
