@@ -23,13 +23,16 @@ RECOMMENDED_CONF = {
 def cluster_settings(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Settings for a cluster reading ``input_bytes`` with ``cores`` task slots.
 
-    Scans split at ``partition_bytes``; the initial shuffle partition count
-    is sized so a partition holds about that much (never fewer than three
-    waves of tasks) and adaptive execution coalesces what turns out smaller
-    and splits skewed partitions.  Joins broadcast a side only below the
-    measured threshold.
+    Scans split at ``partition_bytes``.  Shuffles carry far less than the
+    input (columns are pruned and aggregates combine map-side), so the
+    initial shuffle partition count assumes a quarter of the input per
+    shuffle, clamped to three to ten waves of tasks: enough to keep
+    partitions near ``partition_bytes``, few enough to keep shuffle
+    metadata (mappers x reducers) small.  Adaptive execution coalesces what
+    turns out smaller and splits skewed partitions; joins broadcast a side
+    only below the measured threshold.
     """
-    shuffle = max(3 * cores, -(-input_bytes // partition_bytes))
+    shuffle = min(max(3 * cores, -(-input_bytes // (4 * partition_bytes))), 10 * cores)
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(shuffle),
