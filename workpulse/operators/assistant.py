@@ -179,7 +179,9 @@ def answer_questions(chat_log: DataFrame, roster: DataFrame, tasks: DataFrame, c
     employee: the linked employee's dossier.  Daily intents: the digest line.
     search: the dossier of the best-scoring employee document among the top
     ``search_depth``.  clarify: a request to rephrase.  Blank lines are
-    removed from answers.
+    removed from answers.  The roster-sized employee facts are cached for
+    the answer's plan, which reads them twice; the cache is released with
+    the session or by ``spark.catalog.clearCache()``.
     """
     questions = retrieval.user_questions(chat_log)
     # Roster-sized facts feed both the dossiers and the searchable documents.
