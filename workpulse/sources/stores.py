@@ -2,8 +2,9 @@
 
 An append first anti-joins the incoming rows with the keys already stored,
 so rerunning an ingestion (or replaying a failed one) never stores a row
-twice.  The join also matches the partition column, which lets Spark prune
-the stored side to the partitions the batch touches.
+twice.  Only the partitions the batch touches are read for that: the
+batch's distinct dates (a handful per batch) become a partition filter, so
+a daily append does not scan the keys of the whole history.
 """
 
 from __future__ import annotations
@@ -22,6 +23,16 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
         return None
 
 
+def touched_partitions(rows: DataFrame, partition: str, existing: DataFrame) -> DataFrame:
+    """``existing`` restricted to the partition values present in ``rows``."""
+    values = [r[0] for r in rows.select(partition).distinct().collect()]
+    present = [v for v in values if v is not None]
+    cond = F.col(partition).isin(present) if present else F.lit(False)
+    if len(present) < len(values):
+        cond = cond | F.col(partition).isNull()
+    return existing.where(cond)
+
+
 def append_new(rows: DataFrame, path: str, schema: T.StructType, key: str, partition: str,
                fanout: int = 4) -> DataFrame:
     """Append rows whose ``key`` is not stored yet; return the whole store.
@@ -34,7 +45,8 @@ def append_new(rows: DataFrame, path: str, schema: T.StructType, key: str, parti
     existing = read_store(spark, path, schema)
     new = rows
     if existing is not None:
-        stored = existing.select(F.col(key).alias("_k"), F.col(partition).alias("_p"))
+        stored = touched_partitions(rows, partition, existing).select(F.col(key).alias("_k"),
+                                                                     F.col(partition).alias("_p"))
         new = rows.join(stored, (rows[key] == stored["_k"]) & rows[partition].eqNullSafe(stored["_p"]), "left_anti")
     (new.repartition(F.col(partition), F.pmod(F.xxhash64(key), F.lit(fanout)))
      .write.mode("append").partitionBy(partition).parquet(path))

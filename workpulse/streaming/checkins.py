@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources import clean_checkins
-from ..sources.stores import read_store
+from ..sources.stores import read_store, touched_partitions
 from .common import latest_values, run_available, write_updates
 
 ADMITTED = T.StructType([
@@ -47,8 +47,7 @@ def _admit(batch: DataFrame, store: str) -> None:
     existing = read_store(spark, store, ADMITTED)
     new = batch
     if existing is not None:
-        days = batch.select("day").distinct()
-        stored = existing.join(days, "day", "left_semi").select("emp_id", "day")
+        stored = touched_partitions(batch, "day", existing).select("emp_id", "day")
         new = batch.join(stored, ["emp_id", "day"], "left_anti")
     new.select(*[f.name for f in ADMITTED.fields]).write.mode("append").partitionBy("day").parquet(store)
 
