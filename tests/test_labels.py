@@ -29,3 +29,13 @@ def test_sheet_labels_for_names_equal_in_first_21_characters(spark):
 def test_file_labels_number_collisions_by_first_appearance(spark):
     got = {r.name: (r.file_label, r.rows) for r in employee_file_labels(_tasks(spark, ["Ann!", "Ann?", "Ann!", "Bo"])).collect()}
     assert got == {"Ann!": ("Ann", 2), "Ann?": ("Ann 2", 1), "Bo": ("Bo", 1)}
+
+
+def test_labels_stay_unique_when_a_name_looks_numbered(spark):
+    # Made-up names: the second "Ann" variant is numbered "Ann 2", which is also a name.
+    got = {r.name: r.file_label for r in employee_file_labels(_tasks(spark, ["Ann", "Ann!", "Ann 2", "Bo"])).collect()}
+    assert got["Ann"] == "Ann" and got["Ann!"] == "Ann 2"
+    assert len(set(got.values())) == len(got)
+    long = ["Alexandria Montgomery-Smith", "Alexandria Montgomerz", "Alexandria Montgome 2"]
+    labels = [r.label for r in unique_export_labels(_tasks(spark, long)).collect()]
+    assert len(set(labels)) == len(labels) and all(len(x) <= 31 for x in labels)

@@ -6,11 +6,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import strip_ws
+from ..session import shared_dir
 from .ranking import positions
 from .tasks import summary_with_first_seq
 
 SHEET_LIMIT = 31
 SHEET_SUFFIX = " Dashboard"
+MAX_ROUNDS = 50
+
+
+def settle_labels(names: DataFrame, label_of, order: str = "first_seq", key: str = "name",
+                  max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """Make labels unique: while two names share a label, the one earliest in
+    ``order`` keeps it and every other moves to its next candidate (k + 1).
+
+    ``names`` carries the candidate number ``k``; ``label_of`` maps the
+    columns to a label.  Each round is one small job over the names; usually
+    there is nothing to settle and the only cost is the check.
+    """
+    current = names
+    for _ in range(max_rounds):
+        labeled = current.withColumn("label", label_of())
+        keepers = labeled.groupBy("label").agg(F.min(order).alias("_keeper"))
+        losers = (labeled.join(keepers, "label").where(F.col(order) > F.col("_keeper"))
+                  .select(key, F.lit(1).alias("_bump")))
+        if losers.limit(1).count() == 0:
+            return labeled
+        shared_dir(names.sparkSession)
+        current = (current.join(losers, key, "left")
+                   .withColumn("k", F.col("k") + F.coalesce(F.col("_bump"), F.lit(0))).drop("_bump")
+                   .checkpoint())
+    raise RuntimeError("labels did not settle")
 
 
 def file_label(name: Column) -> Column:
@@ -21,13 +47,19 @@ def file_label(name: Column) -> Column:
 
 def employee_file_labels(tasks: DataFrame) -> DataFrame:
     """(name, file_label, rows) per exact non-NULL name; colliding labels get
-    ' 2', ' 3', ... in order of each name's first seq."""
+    ' 2', ' 3', ... in order of each name's first seq, and a numbered label
+    equal to another name's label moves on to the next number."""
     per_name = (tasks.where(F.col("name").isNotNull()).groupBy("name")
                 .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("rows"))
                 .withColumn("base", file_label(F.col("name"))))
-    ranked = positions(per_name, ["base"], [F.col("first_seq").asc()], name="n")
-    label = F.when(F.col("n") == 1, F.col("base")).otherwise(F.concat(F.col("base"), F.lit(" "), F.col("n").cast("string")))
-    return ranked.select("name", label.alias("file_label"), "rows")
+    ranked = positions(per_name, ["base"], [F.col("first_seq").asc()], name="k")
+
+    def label_of() -> Column:
+        return F.when(F.col("k") == 1, F.col("base")).otherwise(
+            F.concat(F.col("base"), F.lit(" "), F.col("k").cast("string")))
+
+    settled = settle_labels(ranked, label_of)
+    return settled.select("name", F.col("label").alias("file_label"), "rows")
 
 
 def sheet_base(name: Column) -> Column:
@@ -44,14 +76,18 @@ def unique_export_labels(tasks: DataFrame) -> DataFrame:
     Names are taken in order of their first seq.  Names whose first 21
     base characters agree form a group; the group's first name gets
     base[:21] + ' Dashboard' and its k-th name base[:31 - 10 - len(' k')]
-    + ' k' + ' Dashboard'.
+    + ' k' + ' Dashboard'.  A label that still collides with another
+    group's goes to the earlier name; the later one takes its next k.
     """
     names = summary_with_first_seq(tasks).select("name", "first_seq").withColumn("base", sheet_base(F.col("name")))
     room = SHEET_LIMIT - len(SHEET_SUFFIX)
     grouped = names.withColumn("stem", F.substring("base", 1, room))
     ranked = positions(grouped, ["stem"], [F.col("first_seq").asc()], name="k")
-    suffix = F.concat(F.lit(" "), F.col("k").cast("string"))
-    numbered = F.concat(F.expr(f"substring(base, 1, {room} - length(' ' || cast(k as string)))"), suffix,
-                        F.lit(SHEET_SUFFIX))
-    label = F.when(F.col("k") == 1, F.concat(F.col("stem"), F.lit(SHEET_SUFFIX))).otherwise(numbered)
-    return ranked.select("name", label.alias("label"))
+
+    def label_of() -> Column:
+        suffix = F.concat(F.lit(" "), F.col("k").cast("string"))
+        numbered = F.concat(F.expr(f"substring(base, 1, {room} - length(' ' || cast(k as string)))"), suffix,
+                            F.lit(SHEET_SUFFIX))
+        return F.when(F.col("k") == 1, F.concat(F.col("stem"), F.lit(SHEET_SUFFIX))).otherwise(numbered)
+
+    return settle_labels(ranked, label_of).select("name", "label")
