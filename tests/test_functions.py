@@ -46,7 +46,8 @@ def test_status_class_keywords(spark):
 
 
 def test_round_half_even_on_scaled_double(spark):
-    assert one(spark, r2, 2.675, "double") == 2.67 or one(spark, r2, 2.675, "double") == 2.68
+    # 2.675 is stored as 2.67499999...; scaled by 100 it is 267.49999999999997.
+    assert one(spark, r2, 2.675, "double") == 2.67
     assert one(spark, r2, 0.125, "double") == 0.12
     assert one(spark, r2, 0.375, "double") == 0.38
 

@@ -17,7 +17,7 @@ def test_sheet_labels_for_names_equal_in_first_21_characters(spark):
     names = ["Alexandria Montgomery-Smith", "Alexandria Montgomery-Jones", "Alexandria Montgomery-Brown",
              "a/b*c?d:e[f]", "   ", "Short"]
     got = {r.name: r.label for r in unique_export_labels(_tasks(spark, names)).collect()}
-    assert got["Alexandria Montgomery-Smith"] == "Alexandria Montgomer Dashboard"[:0] + "Alexandria Montgomery Dashboard"
+    assert got["Alexandria Montgomery-Smith"] == "Alexandria Montgomery Dashboard"
     assert got["Alexandria Montgomery-Jones"] == "Alexandria Montgome 2 Dashboard"
     assert got["Alexandria Montgomery-Brown"] == "Alexandria Montgome 3 Dashboard"
     assert got["a/b*c?d:e[f]"] == "a_b_c_d_e_f_ Dashboard"
