@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
-from . import decontamination, near_duplicates, packing, token_shards
+from . import decontamination, language, near_duplicates, packing, token_shards, toxicity
 from .tokens import default_tokenizer
 
 
@@ -40,3 +40,24 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
                         (F.col("found.n_hit") > 0).alias("contaminated"))
+
+
+def _part(parts: int) -> Column:
+    """The part that a document falls into by its doc_id, from 0 on."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % parts
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document; a third of them is held out from learning."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, _table(spark, folder, "labels").where(_part(3) != 1))
+    return toxicity.score_toxicity(docs, model, "score").select(
+        "doc_id", (_part(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a quarter of them is held out from learning."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = language.fit_languages(docs.where(_part(4) != 2))
+    return language.identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", (_part(4) == 2).alias("held_out"), F.col("language.name").alias("lang_pred"), "language.score")
