@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
-from . import decontamination, language, near_duplicates, packing, token_shards, toxicity
+from . import decontamination, language, near_duplicates, packing, quality, token_shards, toxicity
 from .tokens import default_tokenizer
 
 
@@ -61,3 +61,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit_languages(docs.where(_part(4) != 2))
     return language.identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", (_part(4) == 2).alias("held_out"), F.col("language.name").alias("lang_pred"), "language.score")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document, and whether the quality rules keep it."""
+    return quality.judge_quality(_table(spark, folder, "documents"))

@@ -52,7 +52,7 @@ def features(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tupl
 
 
 def fit_positive_unlabelled(row: np.ndarray, place: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray,
-                            prior: float, max_features: int = 4096, steps: int = 400, ridge: float = 1e-4) -> Model:
+                            prior: float, max_features: int = 4096, steps: int = 800, ridge: float = 1e-5) -> Model:
     """Fit weights to distinct (text, place) pairs.
 
     ``positive`` and ``unlabelled`` say of each text whether it counts as a
