@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .columns import let
 from .storage import stored
 
 SPACE = " \t\n\x0b\x0c\r"
@@ -20,21 +21,16 @@ WINDOW = 8
 SHAPE = ("letters_per_word", "symbol_share", "line_share", "repeat_share")
 
 
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with the value computed once, though the body names it often."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def _covered(words: Column) -> Column:
     """How many words lie in windows that the text has twice or more."""
     hashes = F.transform(words, lambda w: F.xxhash64(w))
-    windows = _let(hashes, lambda h: F.transform(
+    windows = let(hashes, lambda h: F.transform(
         F.sequence(F.lit(1), F.size(h) - (WINDOW - 1)), lambda i: F.xxhash64(F.slice(h, i, WINDOW))))
 
     def starts(w: Column) -> Column:
         """Where repeated windows begin, in order: after sorting, equal windows are neighbours."""
         placed = F.array_sort(F.transform(w, lambda x, i: F.struct(x.alias("x"), i.alias("i"))))
-        return _let(placed, lambda p: F.array_sort(F.transform(F.filter(F.transform(p, lambda s, k: F.struct(
+        return let(placed, lambda p: F.array_sort(F.transform(F.filter(F.transform(p, lambda s, k: F.struct(
             s["i"].alias("i"), ((F.get(p, k - 1)["x"] == s["x"]).eqNullSafe(True)
                                 | (F.get(p, k + 1)["x"] == s["x"]).eqNullSafe(True)).alias("twice"))),
             lambda s: s["twice"]), lambda s: s["i"])))
@@ -44,7 +40,7 @@ def _covered(words: Column) -> Column:
         return F.aggregate(begins, start, lambda a, i: F.struct(
             i.alias("last"), (a["n"] + F.least(F.lit(WINDOW), i - a["last"])).alias("n")), lambda a: a["n"])
 
-    return F.when(F.size(words) <= WINDOW, F.lit(0)).otherwise(_let(windows, lambda w: F.when(
+    return F.when(F.size(words) <= WINDOW, F.lit(0)).otherwise(let(windows, lambda w: F.when(
         F.size(F.array_distinct(w)) == F.size(w), F.lit(0)).otherwise(length(starts(w)))))
 
 
@@ -60,9 +56,9 @@ def text_statistics(text: Column) -> Column:
         return F.struct(F.size(x).cast("long").alias("n_lines"),
                         (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))
 
-    return _let(F.coalesce(text, F.lit("")), lambda t: F.struct(
-        _let(F.filter(F.split(t, "[ \\t\\n\\x0B\\f\\r]+"), lambda w: w != ""), counts).alias("words"),
-        _let(F.filter(F.split(t, "\n"), lambda x: F.translate(x, SPACE, "") != ""), repeats).alias("lines"),
+    return let(F.coalesce(text, F.lit("")), lambda t: F.struct(
+        let(F.filter(F.split(t, "[ \\t\\n\\x0B\\f\\r]+"), lambda w: w != ""), counts).alias("words"),
+        let(F.filter(F.split(t, "\n"), lambda x: F.translate(x, SPACE, "") != ""), repeats).alias("lines"),
         (F.length(t) - F.length(F.translate(t, SYMBOLS, ""))).cast("long").alias("n_symbols")))
 
 

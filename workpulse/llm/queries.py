@@ -6,9 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
-from . import decontamination, language, near_duplicates, packing, quality, token_shards, toxicity
+from . import decontamination, hosts, identifiers, language, near_duplicates, packing, quality, repeats, token_shards, toxicity
 from .tokens import default_tokenizer
 
+#: Which pages of which hosts to take, with those of their subdomains.
+URL_RULES = [
+    hosts.Rule("allow", "org", "/"),
+    hosts.Rule("block", "example.org", "/es/"),
+    hosts.Rule("block", "example.org", "/en/1"),
+    hosts.Rule("allow", "com", "/fr/"),
+    hosts.Rule("block", "com", "/de/"),
+]
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -66,3 +75,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document, and whether the quality rules keep it."""
     return quality.judge_quality(_table(spark, folder, "documents"))
+
+
+def personal_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal identifiers in every document: numbers by kind and places."""
+    found = identifiers.find_identifiers(_table(spark, folder, "documents"))
+    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+              for k, kind in enumerate(identifiers.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(identifiers.describe(F.col("base")), 256).alias("base_sha256"),
+                        identifiers.describe(F.col("spans")).alias("spans"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The passages that documents share, and which copies to remove."""
+    return repeats.repeated_passages(_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed."""
+    return hosts.judge_urls(_table(spark, folder, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
