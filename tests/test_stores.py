@@ -87,16 +87,31 @@ def test_summary_properties(spark):
     assert sorted(map(tuple, s.collect())) == sorted(map(tuple, again.collect()))
 
 
-def test_oversized_employee_is_split_over_tasks(spark, scratch):
+def test_large_employee_has_one_file(spark, scratch):
     tasks = clean_tasks(read_raw(spark, data_dir("sf0.001"), "tasks"))
-    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        out = os.path.join(scratch, "split")
-        labels = {r.file_label: r.rows for r in exports.export_employee_files(tasks, out, rows_per_file=50).collect()}
-    finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+    out = os.path.join(scratch, "files")
+    labels = {r.file_label: r.rows for r in exports.export_employee_files(tasks, out).collect()}
     big = max(labels, key=labels.get)
-    files = glob.glob(os.path.join(out, f"file_label={big}", "*.csv"))
-    assert len(files) > 1
-    assert sum(len(pd.read_csv(f)) for f in files) == labels[big]
+    (file,) = glob.glob(os.path.join(out, f"file_label={big}", "*.csv"))
+    assert len(pd.read_csv(file)) == labels[big]
+
+
+def test_a_stored_key_with_another_date_is_not_stored_again(spark, scratch):
+    raw = read_raw(spark, data_dir("sf0.001"), "tasks").where("seq < 20")
+    store = os.path.join(scratch, "tasks")
+    ingest.ingest_task_workbooks(raw, store)
+    moved = raw.withColumn("report_date", F.lit("2023-12-31"))
+    assert ingest.ingest_task_workbooks(moved, store).count() == raw.count()
+    checkins = read_raw(spark, data_dir("sf0.001"), "checkins").where("line_no < 20")
+    log = os.path.join(scratch, "checkins")
+    ingest.ingest_checkin_log(checkins, log)
+    moved = checkins.withColumn("ts", F.col("ts") + F.expr("interval 3 days"))
+    assert ingest.ingest_checkin_log(moved, log).count() == checkins.count()
+
+
+def test_issue_urls_follow_a_new_address(spark, scratch):
+    raw = read_raw(spark, data_dir("sf0.001"), "tracker_issues")
+    store = os.path.join(scratch, "issues")
+    tracker.upsert_issues(raw, store, "https://old.example.com")
+    moved = tracker.upsert_issues(raw, store, "https://new.example.com/")
+    assert moved.where("url <> concat('https://new.example.com/browse/', key)").count() == 0

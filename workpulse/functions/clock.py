@@ -55,7 +55,7 @@ def seconds_of_day(col: Column | str) -> Column:
     frac = F.coalesce(F.regexp_extract(text, TWENTY_FOUR_HOUR, 4).try_cast("double"), F.lit(0.0))
     v24 = F.when(full & (h24 <= 23) & (m24 <= 59) & (s24 <= 59), h24 * 3600 + m24 * 60 + s24 + frac)
 
-    iso = text.rlike(ISO_DATE_TIME)
+    iso = _iso_date_time(text)
     hi, mi = _num(text, ISO_DATE_TIME, 1), _num(text, ISO_DATE_TIME, 2)
     si = F.coalesce(F.regexp_extract(text, ISO_DATE_TIME, 4).try_cast("int"), F.lit(0))
     fi = F.coalesce(F.regexp_extract(text, ISO_DATE_TIME, 5).try_cast("double"), F.lit(0.0))
@@ -63,6 +63,11 @@ def seconds_of_day(col: Column | str) -> Column:
     return F.coalesce(v12.cast("double"), v24.cast("double"), vi.cast("double"))
 
 
+def _iso_date_time(text: Column) -> Column:
+    """Whether text is an ISO date-time of a day that exists."""
+    return text.rlike(ISO_DATE_TIME) & F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd").isNotNull()
+
+
 def threshold_seconds(hhmm: str) -> int:
     """'10:30' -> seconds after midnight."""
     hours, minutes = hhmm.split(":")[:2]
@@ -74,7 +79,7 @@ def shown_time(col: Column | str) -> Column:
     two-digit 12-hour 'hh:mm AM', anything else unchanged."""
     raw = _c(col)
     text = strip_ws(raw)
-    iso = text.rlike(ISO_DATE_TIME)
+    iso = _iso_date_time(text)
     hour = _num(text, ISO_DATE_TIME, 1)
     minute = _num(text, ISO_DATE_TIME, 2)
     valid = iso & (hour <= 23) & (minute <= 59)

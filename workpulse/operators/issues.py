@@ -27,6 +27,11 @@ def tracker_instant(col: Column) -> Column:
     return F.try_to_timestamp(col, F.lit(TRACKER_TIME))
 
 
+def issue_url(base_url: str) -> Column:
+    """The page of the issue in column key."""
+    return F.concat(F.lit(base_url.rstrip("/") + "/browse/"), F.col("key"))
+
+
 def flatten_issues(raw: DataFrame, base_url: str) -> DataFrame:
     """Every exported issue version as flat columns (plus exported_at)."""
     f = F.col("fields")
@@ -39,7 +44,7 @@ def flatten_issues(raw: DataFrame, base_url: str) -> DataFrame:
         F.coalesce(f["reporter"]["displayName"], F.lit("Unknown")).alias("reporter"),
         tracker_instant(f["created"]).alias("created"), tracker_instant(f["updated"]).alias("updated"),
         f["issuetype"]["name"].alias("issue_type"), f["labels"].alias("labels"),
-        F.concat(F.lit(base_url.rstrip("/") + "/browse/"), F.col("key")).alias("url"),
+        issue_url(base_url).alias("url"),
         "exported_at")
 
 

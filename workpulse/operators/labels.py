@@ -12,11 +12,9 @@ from .tasks import summary_with_first_seq
 
 SHEET_LIMIT = 31
 SHEET_SUFFIX = " Dashboard"
-MAX_ROUNDS = 50
 
 
-def settle_labels(names: DataFrame, label_of, order: str = "first_seq", key: str = "name",
-                  max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def settle_labels(names: DataFrame, label_of, order: str = "first_seq", key: str = "name") -> DataFrame:
     """Make labels unique: while two names share a label, the one earliest in
     ``order`` keeps it and every other moves to its next candidate (k + 1).
 
@@ -25,7 +23,7 @@ def settle_labels(names: DataFrame, label_of, order: str = "first_seq", key: str
     there is nothing to settle and the only cost is the check.
     """
     current = names
-    for _ in range(max_rounds):
+    while True:
         labeled = current.withColumn("label", label_of())
         keepers = labeled.groupBy("label").agg(F.min(order).alias("_keeper"))
         losers = (labeled.join(keepers, "label").where(F.col(order) > F.col("_keeper"))
@@ -36,7 +34,6 @@ def settle_labels(names: DataFrame, label_of, order: str = "first_seq", key: str
         current = (current.join(losers, key, "left")
                    .withColumn("k", F.col("k") + F.coalesce(F.col("_bump"), F.lit(0))).drop("_bump")
                    .checkpoint())
-    raise RuntimeError("labels did not settle")
 
 
 def file_label(name: Column) -> Column:

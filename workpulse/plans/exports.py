@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import availability_label
 from ..operators.labels import employee_file_labels
+from ..session import shared_dir
 
 
 def export_csv(df: DataFrame, path: str, label_availability: bool = False) -> None:
@@ -17,26 +18,17 @@ def export_csv(df: DataFrame, path: str, label_availability: bool = False) -> No
     df.write.option("header", True).csv(path)
 
 
-# Rows per output file; an employee with more rows gets several part files.
-ROWS_PER_FILE = 5_000_000
+def export_employee_files(tasks: DataFrame, out_dir: str) -> DataFrame:
+    """One CSV with header per employee name, under the new folder ``out_dir``/file_label=<label>/.
 
-
-def export_employee_files(tasks: DataFrame, out_dir: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """CSV with header per employee name under the new folder ``out_dir``/file_label=<label>/.
-
-    Rows are hash-partitioned by (label, part), so an employee's rows are
-    written by one task into one file, and distinct names never share a
-    label.  Only an employee with more than ``rows_per_file`` rows is split
-    into several part files (in the same folder), so one employee holding a
-    third of all rows never lands in a single task.
+    Distinct names never share a label.  The labels are settled once and kept
+    in the shared folder, so writing reads the tasks once more and no oftener.
     """
-    labels = employee_file_labels(tasks).withColumn(
-        "parts", F.greatest(F.lit(1), F.ceil(F.col("rows") / F.lit(float(rows_per_file)))).cast("int"))
+    shared_dir(tasks.sparkSession)
+    labels = employee_file_labels(tasks).checkpoint()
     rows = (tasks.where(F.col("name").isNotNull())
-            .join(labels.select("name", "file_label", "parts"), "name")
-            .withColumn("availability", availability_label("availability"))
-            .withColumn("_part", F.pmod(F.xxhash64("seq"), F.col("parts"))))
-    (rows.repartition("file_label", "_part").sortWithinPartitions("file_label", "_part", "seq")
-     .drop("parts", "_part")
+            .join(labels.select("name", "file_label"), "name")
+            .withColumn("availability", availability_label("availability")))
+    (rows.repartition("file_label").sortWithinPartitions("file_label", "seq")
      .write.option("header", True).partitionBy("file_label").csv(out_dir))
     return labels.select("name", "file_label", "rows")

@@ -28,17 +28,19 @@ def _latest_snapshot(spark, store: str) -> str | None:
 def upsert_issues(raw: DataFrame, store: str, base_url: str) -> DataFrame:
     """Merge an export into the issue table at ``store``; newer ``updated``
     wins per key.  Each run writes a new snapshot, so readers never see a
-    half-written table and a failed run leaves the previous one intact."""
+    half-written table and a failed run leaves the previous one intact.  URLs
+    are not stored but built from ``base_url``, so all follow a new address."""
     import time
     spark = raw.sparkSession
-    incoming = issue_ops.flatten_issues(raw, base_url)
+    incoming = issue_ops.flatten_issues(raw, base_url).drop("url")
     previous = _latest_snapshot(spark, store)
     if previous is not None:
-        incoming = incoming.unionByName(spark.read.parquet(previous))
+        incoming = incoming.unionByName(spark.read.parquet(previous).drop("url"))
     merged = issue_ops.newest_versions(incoming)
     target = os.path.join(store, f"{SNAPSHOT_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
     merged.write.parquet(target)
-    return spark.read.parquet(target).select(*issue_ops.ISSUE_COLUMNS)
+    return (spark.read.parquet(target).withColumn("url", issue_ops.issue_url(base_url))
+            .select(*issue_ops.ISSUE_COLUMNS))
 
 
 def export_issue_payloads(tasks: DataFrame, out_dir: str, **params) -> DataFrame:

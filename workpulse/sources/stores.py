@@ -2,9 +2,8 @@
 
 An append first anti-joins the incoming rows with the keys already stored,
 so rerunning an ingestion (or replaying a failed one) never stores a row
-twice.  Only the partitions the batch touches are read for that: the
-batch's distinct dates (a handful per batch) become a partition filter, so
-a daily append does not scan the keys of the whole history.
+twice, not even when it comes back with another date.  Of the store only the
+key column is read for that.
 """
 
 from __future__ import annotations
@@ -19,7 +18,9 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     """The store at ``path`` with its declared schema, or None if it does not exist yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -33,21 +34,16 @@ def touched_partitions(rows: DataFrame, partition: str, existing: DataFrame) ->
     return existing.where(cond)
 
 
-def append_new(rows: DataFrame, path: str, schema: T.StructType, key: str, partition: str,
-               fanout: int = 4) -> DataFrame:
+def append_new(rows: DataFrame, path: str, schema: T.StructType, key: str, partition: str) -> DataFrame:
     """Append rows whose ``key`` is not stored yet; return the whole store.
 
-    Rows are spread over at most ``fanout`` writers per partition value so a
-    large day is not written by one task, while a day is not scattered over
-    every task's file either.
+    Spark sizes the writers by the rows of each partition value: a large day
+    is split over several, small days share one.
     """
     spark = rows.sparkSession
     existing = read_store(spark, path, schema)
     new = rows
     if existing is not None:
-        stored = touched_partitions(rows, partition, existing).select(F.col(key).alias("_k"),
-                                                                     F.col(partition).alias("_p"))
-        new = rows.join(stored, (rows[key] == stored["_k"]) & rows[partition].eqNullSafe(stored["_p"]), "left_anti")
-    (new.repartition(F.col(partition), F.pmod(F.xxhash64(key), F.lit(fanout)))
-     .write.mode("append").partitionBy(partition).parquet(path))
+        new = rows.join(existing.select(key), key, "left_anti").select(*rows.columns)
+    new.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(path)
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])

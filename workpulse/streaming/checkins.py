@@ -2,9 +2,10 @@
 counts per day and status.
 
 Watermarks need a TimestampType column, so event time is the check-in's day
-(midnight) as a timestamp: the watermark trails the newest day seen by the
-lateness allowance (whole days), state for older days is dropped, and rows
-for days behind the watermark are late.
+(midnight) as a timestamp.  The watermark trails the newest day seen by the
+lateness allowance and one day more, because a check-in may be most of a day
+later than its midnight.  State for older days is dropped, and rows for days
+behind the watermark are late.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ COUNTS = T.StructType([
 def _with_event_day(raw_stream: DataFrame, delay_days: int) -> DataFrame:
     clean = clean_checkins(raw_stream)
     return (clean.withColumn("day_start", F.col("day").cast("timestamp"))
-            .withWatermark("day_start", f"{int(delay_days)} days"))
+            .withWatermark("day_start", f"{int(delay_days) + 1} days"))
 
 
 def admission_updates(raw_stream: DataFrame, delay_days: int = 2) -> DataFrame:
