@@ -91,7 +91,7 @@ def fit_positive_unlabelled(row: np.ndarray, place: np.ndarray, positive: np.nda
     return Model(places, weights, float(bias))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 6000, max_texts: int = 9000) -> Model:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 4000, max_texts: int = 6000) -> Model:
     """Fit a model to ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic: 0, 1 or null).
 
     At most ``max_toxic`` texts with label 1 are the confirmed ones, and at
@@ -110,7 +110,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 6000, max_
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc_id", "text"], na_position="first")
-        pairs = list(features(pa.array(group["text"], pa.string())))
+        found = features(pa.array(group["text"], pa.string()))
+        pairs = [(row.astype(np.int32), place.astype(np.int32)) for row, place in found]
         model = fit_positive_unlabelled(np.concatenate([p[0] for p in pairs]), np.concatenate([p[1] for p in pairs]),
                                         group["confirmed"].to_numpy(bool), ~group["not_drawn"].to_numpy(bool), prior)
         return pd.DataFrame({"places": [model.places], "weights": [model.weights], "bias": [model.bias]})
