@@ -62,3 +62,9 @@ def test_labels(spark):
     assert one(spark, issue_priority, None) == "Medium"
     assert one(spark, file_label, "Zoë O'Brien / QA") == "Zo OBrien  QA"
     assert one(spark, file_label, "李雷") == "employee"
+
+
+def test_impossible_dates_are_no_times(spark):
+    df = spark.createDataFrame([("2024-02-30T09:00:00",), ("2024-02-29T09:00:00",)], "t string")
+    rows = df.select(seconds_of_day("t").alias("s"), shown_time("t").alias("shown")).collect()
+    assert [tuple(r) for r in rows] == [(None, "2024-02-30T09:00:00"), (32400.0, "09:00 AM")]

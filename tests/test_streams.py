@@ -122,3 +122,13 @@ def test_summary_stream_equals_batch_after_restart(spark):
     got = sorted(tuple(r) for r in run().collect())
     want = sorted(tuple(r) for r in task_ops.employee_summary(clean_tasks(raw)).collect())
     assert got == want
+
+
+def test_rows_within_the_allowance_are_admitted_and_others_dropped(spark):
+    folder, base = tempfile.mkdtemp(), tempfile.mkdtemp()
+    # After a check-in on day 10 at 06:00: one 36 hours behind it, one five days.
+    files = [[(1, "E1", "WFO", d(10, 6), None, "")], [(2, "E1", "WFH", d(10, 7), None, "")],
+             [(3, "E2", "WFO", d(8, 18), None, ""), (4, "E3", "WFO", d(5, 6), None, "")]]
+    for i, rows in enumerate(files):
+        write_file(folder, i, rows)
+    assert {r.emp_id for r in run_admission(spark, folder, base, 2).collect()} == {"E1", "E2"}
