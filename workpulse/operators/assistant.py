@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import performance_rating
+from ..session import shared_dir
 from . import attendance as att
 from . import profiles
 from . import retrieval
@@ -179,13 +180,13 @@ def answer_questions(chat_log: DataFrame, roster: DataFrame, tasks: DataFrame, c
     employee: the linked employee's dossier.  Daily intents: the digest line.
     search: the dossier of the best-scoring employee document among the top
     ``search_depth``.  clarify: a request to rephrase.  Blank lines are
-    removed from answers.  The roster-sized employee facts are cached for
-    the answer's plan, which reads them twice; the cache is released with
-    the session or by ``spark.catalog.clearCache()``.
+    removed from answers.  The answer's plan reads the roster-sized employee
+    facts twice, so they are written to the checkpoint folder first.
     """
     questions = retrieval.user_questions(chat_log)
     # Roster-sized facts feed both the dossiers and the searchable documents.
-    facts = employee_facts(roster, tasks, checkins, as_of).persist()
+    shared_dir(roster.sparkSession)
+    facts = employee_facts(roster, tasks, checkins, as_of).checkpoint()
     found = retrieval.link_employees(questions, roster)
     intents = retrieval.classify_questions(questions, roster, found)
     dossier = employee_dossier(roster, tasks, checkins, as_of, facts).select(
@@ -209,8 +210,51 @@ def answer_questions(chat_log: DataFrame, roster: DataFrame, tasks: DataFrame, c
     return answered.select("question", "intent", "emp_id", cleaned.alias("answer"))
 
 
-def chat_turns(answers: DataFrame, logged_at) -> DataFrame:
-    """The question and answer as two log turns per question."""
-    return answers.select(F.inline(F.array(
-        F.struct(F.lit("user").alias("role"), F.col("question").alias("content")),
-        F.struct(F.lit("assistant").alias("role"), F.col("answer").alias("content")))), F.lit(str(logged_at)).cast("timestamp_ntz").alias("logged_at"))
+#: Phrases that choose a company-wide answer; the first rule with one in the question counts.
+COMPANY_RULES = {
+    "ratio": ["attendance today", "attendance of today", "today attendance", "attendance for today", "ratio", "accuracy"],
+    "checkins": ["check-in", "checked-in", "checkins", "checked in", "check ins"],
+    "performance": ["performance"],
+    "modes": ["status", "work mode", "wfh", "wfo", "leave"],
+}
+
+
+def answer_company_questions(chat_log: DataFrame, roster: DataFrame, tasks: DataFrame, checkins: DataFrame,
+                             as_of) -> DataFrame:
+    """Each logged user question with an answer from the company-wide figures of ``as_of``."""
+    figures = task_ops.task_kpis(tasks, as_of).crossJoin(att.daily_attendance_stats(checkins, roster, as_of))
+    some = F.col("total_rows") > 0
+    answers = figures.select(F.struct(
+        F.format_string("Attendance ratio today: %s%%", F.col("ratio").cast("string")).alias("ratio"),
+        F.format_string("Today's check-ins: %d, WFO=%d, WFH=%d, Leave=%d", "present", "wfo", "wfh", "on_leave").alias("checkins"),
+        F.when(some, F.format_string("Average performance (%%): %s", F.col("mean_performance").cast("string")))
+        .otherwise("No performance data available.").alias("performance"),
+        F.when(some, F.format_string("Work mode counts (Fully Busy/WFO=%d, Partially Busy/WFH=%d, Underutilized=%d)",
+                                     "fully_busy", "partially_busy", "underutilized"))
+        .otherwise("No work mode details available.").alias("modes")).alias("answers"))
+    asked = F.lower("content")
+    chosen = F.coalesce(*[F.when(asked.rlike("|".join(phrases)), F.col("answers")[rule])
+                          for rule, phrases in COMPANY_RULES.items()],
+                        F.lit("Please specify: overall stats or a specific employee (name/ID)."))
+    questions = chat_log.where(F.col("role") == "user").dropDuplicates(["session_id", "turn"])
+    return questions.crossJoin(F.broadcast(answers)).select("session_id", "turn", F.col("content").alias("question"),
+                                                            chosen.alias("answer"))
+
+
+def chat_turns(answers: DataFrame) -> DataFrame:
+    """Each question as a user turn followed by its answer as an assistant turn.
+
+    Other columns of ``answers`` stay; ``part`` orders the two turns.
+    """
+    keys = [c for c in answers.columns if c not in ("question", "answer")]
+    return answers.select(*keys, F.inline(F.array(
+        F.struct(F.lit(1).alias("part"), F.lit("user").alias("role"), F.col("question").alias("content")),
+        F.struct(F.lit(2).alias("part"), F.lit("assistant").alias("role"), F.col("answer").alias("content")))))
+
+
+def log_answers(answers: DataFrame, path: str) -> DataFrame:
+    """Write the turns of ``answers`` to the new folder ``path``; return the answers, computed once."""
+    shared_dir(answers.sparkSession)
+    answers = answers.checkpoint()
+    chat_turns(answers).write.parquet(path)
+    return answers

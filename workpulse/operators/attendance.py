@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import percent, seconds_of_day, shown_time, threshold_seconds, work_mode_badge
+from ..functions import percent, seconds_of_day, shown_time, strip_ws, threshold_seconds, work_mode_badge
 from ..sources.clean import roster_key
 from .ranking import positions
 
@@ -106,7 +106,6 @@ def attach_work_mode(tasks: DataFrame, checkins: DataFrame) -> DataFrame:
 
     Only the blank rows are joined; the rest pass through without a shuffle.
     """
-    from ..functions import strip_ws
     filled = F.coalesce(strip_ws("work_mode") != F.lit(""), F.lit(False))
     keep = tasks.where(filled).select("seq", "work_mode")
     blank = tasks.where(~filled).select("seq", "emp_id", "report_date")
@@ -147,6 +146,34 @@ def filter_attendance(checkins: DataFrame, roster: DataFrame, as_of=None, start=
         "line_no", "emp_id", "name", "status", "ts", "day")
 
 
+def attendance_sheet(checkins: DataFrame, roster: DataFrame, start, end, name: str | None = None) -> DataFrame:
+    """Enriched check-ins of the days ``start`` to ``end`` with badges and board times, optionally of one name."""
+    rows = _attach_roster(checkins.where(_days(start, end)), roster)
+    if name is not None:
+        rows = rows.where(F.col("name") == F.lit(name))
+    return rows.select("line_no", "day", "emp_id", "name", "department", "role", "status",
+                       work_mode_badge("status").alias("badge"), shown_time("check_in_time").alias("shown_time"),
+                       "ts", "notes")
+
+
+def reconcile_reports(checkins: DataFrame, tasks: DataFrame, start, end) -> DataFrame:
+    """Check-ins set against filed tasks, per employee and day from ``start`` to ``end``.
+
+    ``status`` is that of the day's last logged check-in; ``mode_conflicts``
+    counts the tasks that state another work mode.  Tasks are counted per
+    stated mode before the join, so a busy employee is a few rows there.
+    """
+    seen = (checkins.where(_days(start, end) & (F.col("emp_id") != "")).groupBy("emp_id", "day")
+            .agg(F.count(F.lit(1)).alias("checkins"), F.max_by("status", "line_no").alias("status")))
+    filed = (tasks.where(F.col("report_date").between(_date(start), _date(end)) & (F.col("emp_id") != ""))
+             .groupBy("emp_id", F.col("report_date").alias("day"), strip_ws("work_mode").alias("mode"))
+             .agg(F.count(F.lit(1)).alias("tasks")))
+    conflict = (F.col("mode") != "") & (F.col("status") != "") & (F.col("mode") != F.col("status"))
+    return seen.join(filed, ["emp_id", "day"], "full").groupBy("emp_id", "day").agg(
+        F.coalesce(F.max("checkins"), F.lit(0)).alias("checkins"), F.coalesce(F.sum("tasks"), F.lit(0)).alias("tasks"),
+        F.max("status").alias("status"), F.coalesce(F.sum(F.when(conflict, F.col("tasks"))), F.lit(0)).alias("mode_conflicts"))
+
+
 def attendance_history(checkins: DataFrame, now, days: int = 30, emp_id: str | None = None) -> DataFrame:
     """Check-ins in the ``days`` x 24 hours up to ``now``, newest first per employee."""
     now_c = _ts(now)
@@ -170,7 +197,6 @@ def _is_late(check_in_time: Column, threshold: str, legacy: bool) -> Column:
     secs = seconds_of_day(check_in_time)
     if legacy:
         from ..functions.clock import TWELVE_HOUR
-        from ..functions import strip_ws
         secs = F.when(strip_ws(check_in_time).rlike(TWELVE_HOUR), secs)
     return F.coalesce(secs > F.lit(float(threshold_seconds(threshold))), F.lit(False))
 

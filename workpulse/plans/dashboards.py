@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import tasks as task_ops
 from ..session import run_dir
 
+LISTING = "table string, path string, rows bigint"
+
 
 def publish_dashboards(tasks: DataFrame, as_of, out_dir: str) -> DataFrame:
     """Write summary, ranking, weekly, weekly-total and per-employee history
-    tables into a new run folder below ``out_dir``; readers take the newest
-    complete run, so a half-written run never replaces the previous one.
-    Returns (table, path, rows) for the run."""
+    tables into a new run folder below ``out_dir``, and their listing last.
+    :func:`read_dashboard` takes the newest run that has its listing, so a
+    half-written run never replaces the one before.
+    Returns that listing: (table, path, rows)."""
     spark = tasks.sparkSession
     run = run_dir(out_dir)
     # The five tables read the same few columns; keep them once for the run.
@@ -36,4 +39,14 @@ def publish_dashboards(tasks: DataFrame, as_of, out_dir: str) -> DataFrame:
             F.lit(name).alias("table"), F.lit(path).alias("path"), "rows")
         listing = counted if listing is None else listing.unionByName(counted)
     tasks.unpersist()
-    return listing
+    listing.write.parquet(os.path.join(run, "listing"))
+    return spark.read.schema(LISTING).parquet(os.path.join(run, "listing"))
+
+
+def read_dashboard(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """``table`` as the newest complete run below ``out_dir`` wrote it."""
+    listings = spark.read.schema(LISTING).parquet(os.path.join(out_dir, "run-*", "listing"))
+    newest = listings.where(F.col("table") == table).agg(F.max("path")).first()[0]
+    if newest is None:
+        raise ValueError(f"no complete run has a table {table}")
+    return spark.read.parquet(newest)

@@ -18,6 +18,18 @@ def export_csv(df: DataFrame, path: str, label_availability: bool = False) -> No
     df.write.option("header", True).csv(path)
 
 
+def export_attendance(sheet: DataFrame, path: str) -> DataFrame:
+    """Write an attendance sheet as CSV with a header to the new folder ``path``; return its rows.
+
+    Every cell is quoted, quotes are doubled and times keep their microseconds,
+    so any CSV reader gets the same texts back.
+    """
+    (sheet.write.option("header", True).option("quoteAll", True).option("escape", '"').option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
+    return sheet
+
+
 def export_employee_files(tasks: DataFrame, out_dir: str) -> DataFrame:
     """One CSV with header per employee name, under the new folder ``out_dir``/file_label=<label>/.
 

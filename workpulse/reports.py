@@ -429,8 +429,19 @@ def work_context(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataF
 
 
 def answer_chat_questions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Answers to the logged questions; each question and answer also goes to the chat history."""
+    from .session import fresh_dir
+    t = _t(spark, folder)
+    answers = assistant_ops.answer_questions(t.raw("chat_log"), t.roster(), t.tasks(), t.checkins(), as_of)
+    return assistant_ops.log_answers(answers, fresh_dir(spark, "chat_history", _folder_id(folder)))
+
+
+def answer_company_questions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Company-wide answers to the logged questions; each question and answer also goes to the chat history."""
+    from .session import fresh_dir
     t = _t(spark, folder)
-    return assistant_ops.answer_questions(t.raw("chat_log"), t.roster(), t.tasks(), t.checkins(), as_of)
+    answers = assistant_ops.answer_company_questions(t.raw("chat_log"), t.roster(), t.tasks(), t.checkins(), as_of)
+    return assistant_ops.log_answers(answers, fresh_dir(spark, "company_chat_history", _folder_id(folder)))
 
 
 # ------------------------------------------------------------------ stores, submissions and exports
@@ -467,6 +478,41 @@ def export_employee_files(spark: SparkSession, folder: str) -> DataFrame:
     return run(_t(spark, folder).tasks(), fresh_dir(spark, "employee_files", _folder_id(folder)))
 
 
+def attendance_export(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, name: str | None = None) -> DataFrame:
+    """The enriched check-ins of the last 14 days, also written as CSV."""
+    from .plans.exports import export_attendance
+    from .session import fresh_dir
+    t = _t(spark, folder)
+    sheet = att_ops.attendance_sheet(t.checkins(), t.roster(), *_range(as_of), name)
+    return export_attendance(sheet, fresh_dir(spark, "attendance_export", _folder_id(folder)))
+
+
+def reconcile_reports_with_attendance(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Check-ins against filed tasks, per employee and day of the last 14 days."""
+    t = _t(spark, folder)
+    return att_ops.reconcile_reports(t.checkins(), t.tasks(), *_range(as_of))
+
+
+def remove_double_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """The tasks without repeats, and how many copies each had."""
+    from .plans.repairs import remove_double_submissions as run
+    from .session import fresh_dir
+    return run(_t(spark, folder).tasks(), fresh_dir(spark, "repaired_tasks", _folder_id(folder)))
+
+
+def read_checkin_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean check-ins from the branch offices' CSV logs."""
+    from .sources.csv_text import parse_checkin_logs
+    return parse_checkin_logs(_t(spark, folder).raw("checkin_logs"))
+
+
+def land_csv_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Header-and-cell rows of the usable uploaded CSV files."""
+    from .session import fresh_dir
+    from .sources.csv_text import land_csv_uploads as run
+    return run(_t(spark, folder).raw("csv_uploads"), fresh_dir(spark, "csv_uploads", _folder_id(folder)))
+
+
 def unique_export_labels(spark: SparkSession, folder: str) -> DataFrame:
     from .operators.labels import unique_export_labels as labels
     return labels(_t(spark, folder).tasks())

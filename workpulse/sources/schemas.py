@@ -69,6 +69,10 @@ RAW_SYNC_RESULTS = _struct(
     ("result_id", L), ("success", B), ("issue_key", S), ("summary", S), ("message", S),
     ("synced_at", TS_NTZ))
 
+RAW_CHECKIN_LOGS = _struct(("log_id", L), ("office", S), ("content", S))
+
+RAW_CSV_UPLOADS = _struct(("upload_id", L), ("file_name", S), ("content", T.BinaryType()))
+
 RAW = {
     "tasks": RAW_TASKS,
     "checkins": RAW_CHECKINS,
@@ -81,4 +85,6 @@ RAW = {
     "transition_requests": RAW_TRANSITION_REQUESTS,
     "chat_log": RAW_CHAT_LOG,
     "sync_results": RAW_SYNC_RESULTS,
+    "checkin_logs": RAW_CHECKIN_LOGS,
+    "csv_uploads": RAW_CSV_UPLOADS,
 }
