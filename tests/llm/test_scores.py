@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 from made_up import prose
 from pyspark.sql import functions as F
 
@@ -28,6 +29,14 @@ def test_toxicity_on_held_out_texts(spark, odd_docs):
     assert toxicity.score_toxicity(docs, nothing).where("toxicity > 0.5").count() == 0
 
 
+def test_stretches_of_long_texts_change_nothing():
+    draw = np.random.default_rng(1)
+    first = np.cumsum([0, 3, language.STRETCH, language.STRETCH + 1, 0, 1000, 1])
+    scores, changes = 3 * draw.normal(size=(first[-1], 6)), 2 * draw.normal(size=(6, 6))
+    whole = language.forward_backward(scores, changes, first, pairs=np.zeros((6, 6)))
+    assert np.allclose(language.forward_backward(scores, changes, first), whole, atol=1e-12)
+
+
 def test_language_of_words_and_texts(spark, odd_docs):
     ends = {"aa": "ung", "bb": "cion"}
     rows = [(k, " ".join(w + ends[x] for w in prose(k, 40).split()), x) for k in range(200) for x in ends]

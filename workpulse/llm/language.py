@@ -21,6 +21,7 @@ from .words import Block, Spans, Words, find_words, text_blocks
 
 TABLE_BITS = 18
 AFFIXES = (2, 3, 4)
+STRETCH = 256  # words of a long text that are walked one by one
 
 
 class Model(NamedTuple):
@@ -53,22 +54,59 @@ def emissions(weights: np.ndarray, word: np.ndarray, place: np.ndarray, n: int)
     return np.stack([np.bincount(word, weights[place, k], minlength=n) for k in range(weights.shape[1])], axis=1)
 
 
+def stretch_ends(chance: np.ndarray, moves: np.ndarray, first: np.ndarray,
+                 text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the words before and after each stretch of a text say about its first and last word.
+
+    Stretch k goes from ``first[k]`` up to ``first[k + 1]`` and belongs to
+    ``text[k]``.  The walk through a stretch is one matrix, whatever came
+    before, so all stretches are walked together and then chained.
+    """
+    before, after = np.ones((2, len(text), chance.shape[1]))
+    joined = text[1:] == text[:-1]
+    chained = np.flatnonzero(np.append(joined, False) | np.insert(joined, 0, False))
+    start, size = first[:-1][chained], np.diff(first)[chained]
+    walk = np.tile(np.eye(chance.shape[1]), (len(chained), 1, 1))
+    for step in range(size.max(initial=0)):
+        on = np.flatnonzero(size > step)
+        walk[on] = (walk[on] @ moves if step else walk[on]) * chance[start[on] + step][:, None, :]
+        walk[on] /= walk[on].sum(axis=(1, 2), keepdims=True)
+    for k, stretch in enumerate(chained[:-1]):
+        if joined[stretch]:
+            state = before[stretch] @ walk[k] @ moves
+            before[stretch + 1] = state / state.sum()
+    for k in range(len(chained) - 1, 0, -1):
+        stretch = chained[k]
+        if joined[stretch - 1]:
+            state = moves @ (walk[k] @ after[stretch])
+            after[stretch - 1] = state / state.sum()
+    return before, after
+
+
 def forward_backward(scores: np.ndarray, changes: np.ndarray, first: np.ndarray,
                      pairs: np.ndarray | None = None) -> np.ndarray:
     """The probability of each language for each word.
 
     ``scores``: by word and language; texts lie one after the other, and text k
     from ``first[k]`` up to ``first[k + 1]``.  All texts take their n-th step
-    together.  ``pairs`` gathers the expected number of each change.
+    together; long ones do so in stretches.  ``pairs`` gathers the expected
+    number of each change, and then texts are walked whole.
     """
-    lengths = np.diff(first)
-    order = np.argsort(-lengths, kind="stable")
-    starts, lengths = first[:-1][order], lengths[order]
-    active = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))  # texts longer than n words
     chance = np.exp(scores - scores.max(axis=1, keepdims=True, initial=-np.inf))
     moves = np.exp(changes - changes.max())
+    before, after = np.ones((2, len(first) - 1, scores.shape[1]))
+    if pairs is None:
+        count = np.maximum(1, -(-np.diff(first) // STRETCH))
+        text = np.repeat(np.arange(len(count)), count)
+        place = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
+        first = np.append(first[:-1][text] + place * STRETCH, first[-1])
+        before, after = stretch_ends(chance, moves, first, text)
+    lengths = np.diff(first)
+    order = np.argsort(-lengths, kind="stable")
+    starts, lengths, before, after = first[:-1][order], lengths[order], before[order], after[order]
+    active = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))  # those longer than n words
     ahead, result = np.empty_like(chance), np.empty_like(chance)
-    state = np.ones((len(starts), scores.shape[1]))
+    state = before
     for step, n in enumerate(active):
         at = starts[:n] + step
         state = (state[:n] @ moves if step else state[:n]) * chance[at]
@@ -78,7 +116,7 @@ def forward_backward(scores: np.ndarray, changes: np.ndarray, first: np.ndarray,
     for step in range(len(active) - 1, -1, -1):
         n = active[step]
         at = starts[:n] + step
-        full = np.ones((n, scores.shape[1]))
+        full = after[:n].copy()
         if len(behind):
             later = behind * chance[at[:len(behind)] + 1]
             full[:len(behind)] = later @ moves.T
