@@ -54,32 +54,61 @@ def emissions(weights: np.ndarray, word: np.ndarray, place: np.ndarray, n: int)
     return np.stack([np.bincount(word, weights[place, k], minlength=n) for k in range(weights.shape[1])], axis=1)
 
 
-def stretch_ends(chance: np.ndarray, moves: np.ndarray, first: np.ndarray,
+def step_order(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How texts take their steps together, the longest first.
+
+    Gives the order of the texts, how many of them take each step, and all
+    words in the order of these steps: the first word of each text, then the second.
+    """
+    lengths = np.diff(first)
+    order = np.argsort(-lengths, kind="stable")
+    active = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
+    begin = np.cumsum(active) - active
+    text = np.arange(active.sum()) - np.repeat(begin, active)
+    return order, active, first[:-1][order][text] + np.repeat(np.arange(len(active)), active)
+
+
+def walk(chance: np.ndarray, moves: np.ndarray, active: np.ndarray, state: np.ndarray) -> np.ndarray:
+    """Take each text's ``state`` through its words; gives the state after each of them.
+
+    The last axis of ``state`` is the text and the one before it the language.
+    A state of three axes goes through several starts at once, and only its end counts.
+    """
+    passed = np.empty_like(chance if state.ndim == 2 else chance[:, :0])
+    done = 0
+    for step, n in enumerate(active):
+        now = (moves.T @ state[..., :n] if step else state[..., :n]) * chance[:, done:done + n]
+        now /= now.sum(axis=tuple(range(now.ndim - 1)))
+        state[..., :n] = now
+        if state.ndim == 2:
+            passed[:, done:done + n] = now
+        done += n
+    return passed
+
+
+def stretch_ends(chance: np.ndarray, moves: np.ndarray, steps: tuple[np.ndarray, np.ndarray, np.ndarray],
                  text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """What the words before and after each stretch of a text say about its first and last word.
 
-    Stretch k goes from ``first[k]`` up to ``first[k + 1]`` and belongs to
-    ``text[k]``.  The walk through a stretch is one matrix, whatever came
-    before, so all stretches are walked together and then chained.
+    Stretch k belongs to ``text[k]``.  The walk through a stretch is one
+    matrix, whatever came before, so all stretches are walked together and
+    then chained.
     """
-    before, after = np.ones((2, len(text), chance.shape[1]))
-    joined = text[1:] == text[:-1]
-    chained = np.flatnonzero(np.append(joined, False) | np.insert(joined, 0, False))
-    start, size = first[:-1][chained], np.diff(first)[chained]
-    walk = np.tile(np.eye(chance.shape[1]), (len(chained), 1, 1))
-    for step in range(size.max(initial=0)):
-        on = np.flatnonzero(size > step)
-        walk[on] = (walk[on] @ moves if step else walk[on]) * chance[start[on] + step][:, None, :]
-        walk[on] /= walk[on].sum(axis=(1, 2), keepdims=True)
-    for k, stretch in enumerate(chained[:-1]):
-        if joined[stretch]:
-            state = before[stretch] @ walk[k] @ moves
-            before[stretch + 1] = state / state.sum()
-    for k in range(len(chained) - 1, 0, -1):
-        stretch = chained[k]
-        if joined[stretch - 1]:
-            state = moves @ (walk[k] @ after[stretch])
-            after[stretch - 1] = state / state.sum()
+    order, active, _ = steps
+    languages = len(moves)
+    before, after = np.ones((2, len(text), languages))
+    joined = np.flatnonzero(text[1:] == text[:-1])
+    if len(joined):
+        state = np.repeat(np.eye(languages)[:, :, None], len(text), axis=2)
+        walk(chance, moves, active, state)
+        through = np.empty((len(text), languages, languages))
+        through[order] = state.transpose(2, 0, 1)
+        for k in joined:
+            ahead = before[k] @ through[k] @ moves
+            before[k + 1] = ahead / ahead.sum()
+        for k in joined[::-1]:
+            behind = moves @ (through[k + 1] @ after[k + 1])
+            after[k] = behind / behind.sum()
     return before, after
 
 
@@ -92,42 +121,37 @@ def forward_backward(scores: np.ndarray, changes: np.ndarray, first: np.ndarray,
     together; long ones do so in stretches.  ``pairs`` gathers the expected
     number of each change, and then texts are walked whole.
     """
-    chance = np.exp(scores - scores.max(axis=1, keepdims=True, initial=-np.inf))
-    moves = np.exp(changes - changes.max())
-    before, after = np.ones((2, len(first) - 1, scores.shape[1]))
+    text = np.arange(len(first) - 1)
     if pairs is None:
         count = np.maximum(1, -(-np.diff(first) // STRETCH))
-        text = np.repeat(np.arange(len(count)), count)
+        text = np.repeat(text, count)
         place = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
         first = np.append(first[:-1][text] + place * STRETCH, first[-1])
-        before, after = stretch_ends(chance, moves, first, text)
-    lengths = np.diff(first)
-    order = np.argsort(-lengths, kind="stable")
-    starts, lengths, before, after = first[:-1][order], lengths[order], before[order], after[order]
-    active = np.searchsorted(-lengths, -np.arange(lengths.max(initial=0)))  # those longer than n words
-    ahead, result = np.empty_like(chance), np.empty_like(chance)
-    state = before
-    for step, n in enumerate(active):
-        at = starts[:n] + step
-        state = (state[:n] @ moves if step else state[:n]) * chance[at]
-        state /= state.sum(axis=1, keepdims=True)
-        ahead[at] = state
-    behind = np.ones((0, scores.shape[1]))
-    for step in range(len(active) - 1, -1, -1):
-        n = active[step]
-        at = starts[:n] + step
-        full = after[:n].copy()
-        if len(behind):
-            later = behind * chance[at[:len(behind)] + 1]
-            full[:len(behind)] = later @ moves.T
-            if pairs is not None:
-                both = ahead[at[:len(behind)]][:, :, None] * moves * later[:, None, :]
-                pairs += (both / both.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
-            full /= full.sum(axis=1, keepdims=True)
-        behind = full
-        both_ways = ahead[at] * behind
-        result[at] = both_ways / both_ways.sum(axis=1, keepdims=True)
-    return result
+    order, active, words = steps = step_order(first)
+    chance = np.ascontiguousarray(scores.T)[:, words]
+    chance = np.exp(chance - chance.max(axis=0))
+    moves = np.exp(changes - changes.max())
+    before, after = stretch_ends(chance, moves, steps, text) if pairs is None else np.ones((2, len(text), len(moves)))
+    ahead = walk(chance, moves, active, before[order].T.copy())
+    behind = np.empty_like(chance)
+    end, after = after[order].T, np.ones((len(moves), 0))
+    done = chance.shape[1]
+    for n in active[::-1]:
+        more = after.shape[1]  # texts with a word after this one
+        later = after * chance[:, done:done + more]
+        done -= n
+        after = end[:, :n].copy()
+        after[:, :more] = moves @ later
+        if pairs is not None:
+            here = ahead[:, done:done + more]
+            pairs += moves * ((here / (here * after[:, :more]).sum(axis=0)) @ later.T)
+        after /= after.sum(axis=0)
+        behind[:, done:done + n] = after
+    behind *= ahead
+    behind /= behind.sum(axis=0)
+    result = np.empty_like(behind)
+    result[:, words] = behind
+    return result.T
 
 
 def fit_field(texts: list[str], names: list[str], steps: int = 40, ridge: float = 1e-3, seed: int = 5) -> Model:
