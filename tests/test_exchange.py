@@ -6,13 +6,14 @@ import csv
 import datetime as dt
 import glob
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from reference_check import data_dir
 from workpulse.operators import assistant, attendance
-from workpulse.plans.dashboards import publish_dashboards, read_dashboard
+from workpulse.plans.dashboards import publish_dashboards, read_dashboard, rebuild_search_index
 from workpulse.plans.exports import export_attendance
 from workpulse.plans.repairs import remove_double_submissions
 from workpulse.sources import Tables, clean_tasks, schemas
@@ -130,3 +131,28 @@ def test_half_written_dashboards_are_ignored(spark, scratch):
     broken = os.path.join(scratch, "run-999999999999999-broken")
     spark.range(1).select(F.lit("Cy").alias("name")).write.parquet(os.path.join(broken, "summary"))
     assert sorted(r.name for r in read_dashboard(spark, scratch, "summary").collect()) == ["Ann", "Bo"]
+
+
+def test_search_index_of_profiles_and_digests(spark, scratch):
+    roster = _roster(spark, ("E1", "Ann Lee"), ("E2", "Bob"), ("E3", "Cy"), ("E4", "Di"))
+    tasks = _tasks(spark, {}, {"performance": 20.0, "status": "Pending"})
+    checkins = _checkins(spark, ("E2", "WFO", NINE, ""), ("E1", "WFO", NINE, ""), ("X9", "On Leave", NINE, ""))
+    out = os.path.join(scratch, "index")
+    for _ in range(2):
+        rows = rebuild_search_index(roster, tasks, checkins, "2024-03-15", out).collect()
+    texts = {
+        "E1": "employee Ann Lee E1 performance 50.0 rating Fair availability Fully Busy tasks 2 completed 1 in_progress 0 "
+              "pending 1 attendance weekly 1/1 monthly 1/1 status WFO checkin 09:00 AM",
+        "E3": "employee Cy E3 performance 0.0 rating Needs Improvement availability Unknown tasks 0 completed 0 in_progress 0 "
+              "pending 0 attendance weekly 0/0 monthly 0/0 status Unknown checkin",
+        "agg_checked_in_today": "checked in today 3 employees: Ann Lee; Bob; X9",
+        "agg_on_leave_today": "on leave today 1 employees: X9 (X9)",
+        "agg_wfo_today": "in office WFO today 2 employees: Bob (E2); Ann Lee (E1)",
+        "agg_wfh_today": "working from home WFH today 0 employees:",
+        "agg_attendance_ratio_today": "attendance ratio today 75.0% present 3 absent 1 total 4"}
+    assert {r.doc_id for r in rows} == {*texts, "E2", "E4"}
+    for doc, text in texts.items():
+        want = Counter(text.lower().split())
+        length = sum(n * n for n in want.values()) ** 0.5
+        assert {r.term: r["count"] for r in rows if r.doc_id == doc} == want
+        assert {r.term: r.weight for r in rows if r.doc_id == doc} == pytest.approx({t: n / length for t, n in want.items()})

@@ -1,4 +1,4 @@
-"""Publishing the dashboard tables from the task store in one run."""
+"""Publishing the dashboard tables and the search index, each as a whole."""
 
 from __future__ import annotations
 
@@ -8,29 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import tasks as task_ops
+from ..operators.search_index import search_index
 from ..session import run_dir
 
 LISTING = "table string, path string, rows bigint"
 
 
-def publish_dashboards(tasks: DataFrame, as_of, out_dir: str) -> DataFrame:
-    """Write summary, ranking, weekly, weekly-total and per-employee history
-    tables into a new run folder below ``out_dir``, and their listing last.
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write ``tables`` into a new run folder below ``out_dir``, and their listing last.
+
     :func:`read_dashboard` takes the newest run that has its listing, so a
     half-written run never replaces the one before.
     Returns that listing: (table, path, rows)."""
-    spark = tasks.sparkSession
     run = run_dir(out_dir)
-    # The five tables read the same few columns; keep them once for the run.
-    tasks = tasks.select("seq", "report_date", "name", "status", "performance", "effort_hours",
-                         "availability").persist()
-    tables = {
-        "summary": task_ops.employee_summary(tasks),
-        "ranking": task_ops.leaderboard(tasks),
-        "weekly": task_ops.weekly_summary(tasks, as_of),
-        "weekly_totals": task_ops.weekly_totals(tasks, as_of),
-        "history": task_ops.task_history(tasks),
-    }
     listing = None
     for name, df in tables.items():
         path = os.path.join(run, name)
@@ -38,11 +28,33 @@ def publish_dashboards(tasks: DataFrame, as_of, out_dir: str) -> DataFrame:
         counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), F.lit(path).alias("path"), "rows")
         listing = counted if listing is None else listing.unionByName(counted)
-    tasks.unpersist()
     listing.write.parquet(os.path.join(run, "listing"))
     return spark.read.schema(LISTING).parquet(os.path.join(run, "listing"))
 
 
+def publish_dashboards(tasks: DataFrame, as_of, out_dir: str) -> DataFrame:
+    """Publish summary, ranking, weekly, weekly-total and per-employee history tables together."""
+    # The five tables read the same few columns; keep them once for the run.
+    tasks = tasks.select("seq", "report_date", "name", "status", "performance", "effort_hours",
+                         "availability").persist()
+    listing = publish_tables(tasks.sparkSession, {
+        "summary": task_ops.employee_summary(tasks),
+        "ranking": task_ops.leaderboard(tasks),
+        "weekly": task_ops.weekly_summary(tasks, as_of),
+        "weekly_totals": task_ops.weekly_totals(tasks, as_of),
+        "history": task_ops.task_history(tasks),
+    }, out_dir)
+    tasks.unpersist()
+    return listing
+
+
+def rebuild_search_index(roster: DataFrame, tasks: DataFrame, checkins: DataFrame, as_of, out_dir: str) -> DataFrame:
+    """Replace the search index below ``out_dir`` as a whole; returns the new one."""
+    spark = roster.sparkSession
+    publish_tables(spark, {"search_index": search_index(roster, tasks, checkins, as_of)}, out_dir)
+    return read_dashboard(spark, out_dir, "search_index")
+
+
 def read_dashboard(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """``table`` as the newest complete run below ``out_dir`` wrote it."""
     listings = spark.read.schema(LISTING).parquet(os.path.join(out_dir, "run-*", "listing"))

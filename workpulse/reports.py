@@ -428,6 +428,14 @@ def work_context(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataF
     return assistant_ops.work_context(t.tasks(), t.checkins(), t.roster(), as_of)
 
 
+def rebuild_search_index(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The terms of all staff profiles and daily digests, stored in place of the earlier index."""
+    from .plans.dashboards import rebuild_search_index as run
+    from .session import job_dir
+    t = _t(spark, folder)
+    return run(t.roster(), t.tasks(), t.checkins(), as_of, job_dir(spark, "search_index", _folder_id(folder)))
+
+
 def answer_chat_questions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Answers to the logged questions; each question and answer also goes to the chat history."""
     from .session import fresh_dir
