@@ -204,9 +204,13 @@ def fit_languages(docs: DataFrame, per_language: int = 500, max_words: int = 400
     drawn place on.  One task fits the model to them.  Rows with a null in one of these
     columns teach nothing.
     """
-    drawn = (docs.where("doc_id is not null and text is not null and lang is not null").select("doc_id", "lang")
-             .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")))
-             .where(F.col("n") <= per_language).select("doc_id", "lang").distinct())
+    drawn = (docs.where("doc_id is not null and text is not null and lang is not null")
+             .select("doc_id", "lang", F.xxhash64("doc_id").alias("draw")))
+    # First within 256 parts of a language, so that no task meets a common language whole.
+    for keys in (["lang", F.pmod("draw", F.lit(256))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("draw", "doc_id"))
+        drawn = drawn.withColumn("place", place).where(F.col("place") <= per_language)
+    drawn = drawn.select("doc_id", "lang").distinct()
     sample = docs.select("doc_id", "lang", "text").join(F.broadcast(drawn), ["doc_id", "lang"])
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
