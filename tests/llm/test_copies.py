@@ -55,12 +55,22 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, odd_texts, monkeypat
 def test_one_of_each_group_stays(odd_docs, odd_texts):
     kept = near_duplicates.keep_one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns
-    ids = Counter(r.doc_id for r in kept.select("doc_id").collect())
+    rows = [(r.doc_id, r.text) for r in kept.select("doc_id", "text").collect()]
+    ids = Counter(i for i, _ in rows)
+    assert sorted(t for i, t in rows if i == 6) == sorted([prose(3, 60), prose(4, 50)])
     assert ids[4] == 1 and ids[5] == 0 and ids[7] == 1 and ids[8] == 0
     assert ids[1] == ids[2] == ids[3] == 1 and ids[None] == 2
     assert near_duplicates.keep_one_of_each(odd_docs.limit(0)).count() == 0
 
 
+def test_shared_ids_lose_no_text(spark):
+    copied, near = prose(1, 60), prose(2, 200)
+    rows = [(1, copied), (6, copied), (6, prose(3, 60)), (6, prose(4, 60)), (7, near), (7, near + " more")]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    ids = Counter(r.doc_id for r in kept)
+    assert ids == {1: 1, 6: 2, 7: 1} and {r.text for r in kept} >= {copied, prose(3, 60), prose(4, 60)}
+
+
 def test_bands_reach_the_recall():
     bands, rows = near_duplicates.choose_bands(0.8, 0.999, 160)
     assert bands * rows <= 160 and 1 - (1 - 0.8**rows)**bands >= 0.999

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
@@ -125,17 +125,13 @@ def link_sets(keys: np.ndarray, copies: np.ndarray, texts: list[str], left: np.n
     return links, keys[root]
 
 
-def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, recall: float = 0.9995,
+def duplicate_texts(docs: DataFrame, similarity: float = 0.8, words: int = 5, recall: float = 0.9995,
                     max_hashes: int = 160, block_texts: int = 1000) -> DataFrame:
-    """Classes of near-duplicate documents: (doc_id, class_id, n_links) for each row of ``docs`` (doc_id, text).
+    """Each row of ``docs`` with its class: doc_id, text_key, class_id, n_links and first.
 
-    Words are runs of letters and digits, ASCII letters in any case.  Two
-    documents are linked if the sets of their runs of ``words`` words have a
-    Jaccard similarity of at least ``similarity``; a shorter text is one run.
-    A class holds what links connect; class_id is its least doc_id, n_links
-    counts the documents that a document is linked to.  Null texts and texts
-    without a word have no links and are classes of their own.  Rows that
-    repeat a doc_id are linked like others.  Other columns are not read.
+    text_key is a hash of the text.  ``first`` marks the text that stands for its
+    class, the one with the least doc_id.  The
+    rest is as in near_duplicates.
 
     ``recall`` is the share of the pairs just at the limit that the bands must
     find.  Candidate groups of more than ``block_texts`` different texts are
@@ -143,10 +139,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, re
     """
     bands, rows = choose_bands(similarity, recall, max_hashes)
     signed = stored(signatures(docs, words, bands, rows), "signatures")
+    place = F.struct("doc_id", "text_key")
     sets = stored(signed.where("set_key is not null").groupBy("set_key").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("sample"), F.count(F.lit(1)).alias("copies")), "sets")
+        F.min(place).alias("sample"), F.count(F.lit(1)).alias("copies")), "sets")
     sampled = signed.join(sets.select(F.col("set_key"), "sample"), "set_key").where(
-        F.struct("doc_id", "text_key").eqNullSafe(F.col("sample")))
+        place.eqNullSafe(F.col("sample")))
     placed = sampled.select("set_key", F.explode("bands").alias("band"))
     buckets = placed.groupBy("band").agg(F.min("set_key").alias("least"), F.max("set_key").alias("most")).where("least <> most")
     candidates = components(placed.join(buckets, "band").select(F.col("set_key").alias("a"), F.col("least").alias("b")))
@@ -174,24 +171,40 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, re
                       "verified")
     roots = components(verified.select(F.col("set_key").alias("a"), F.col("part").alias("b")))
     links = verified.groupBy("set_key").agg(F.sum("links").alias("links"))
-    known = (sets.select("set_key", "copies", "sample.doc_id").join(links, "set_key", "left")
-             .join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
+    known = (sets.join(links, "set_key", "left").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
              .withColumn("root", F.coalesce("root", "set_key")))
-    least = known.groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    least = known.groupBy("root").agg(F.min("sample").alias("least"))
     classes = known.join(least, "root").select(
-        "set_key", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    return signed.select("doc_id", "set_key").join(classes, "set_key", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        "set_key", "least", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    return signed.select("doc_id", "text_key", "set_key").join(classes, "set_key", "left").select(
+        "doc_id", "text_key", F.coalesce("least.doc_id", "doc_id").alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), place.eqNullSafe(F.col("least")).alias("first"))
+
+
+def near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """Classes of near-duplicate documents: (doc_id, class_id, n_links) for each row of ``docs`` (doc_id, text).
+
+    Words are runs of letters and digits, ASCII letters in any case.  Two
+    documents are linked if the sets of their runs of ``words`` words have a
+    Jaccard similarity of at least ``similarity``; a shorter text is one run.
+    A class holds what links connect; class_id is its least doc_id, n_links
+    counts the documents that a document is linked to.  Null texts and texts
+    without a word have no links and are classes of their own.  Rows that
+    repeat a doc_id are linked like others.  Other columns are not read.
+    ``options`` are those of duplicate_texts.
+    """
+    return duplicate_texts(docs, **options).select("doc_id", "class_id", "n_links")
 
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` without the near duplicates: the row with the least doc_id of each class stays.
+    """``docs`` without the near duplicates: one row of each class stays, that of the text with the least doc_id.
 
-    Of rows that repeat this doc_id one stays, the one with the least text.
-    Rows without a word or without a doc_id all stay.
+    Texts are told apart by doc_id and content, so rows that share a doc_id
+    are no duplicates for that.  Texts without links all stay.
     """
-    first = near_duplicates(docs, **options).where("n_links > 0").groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.max(F.col("doc_id") == F.col("class_id")).alias("_first"))
-    marked = docs.join(first, docs["doc_id"] == first["_doc"], "left").withColumn(
-        "_copy", F.row_number().over(Window.partitionBy(docs["doc_id"]).orderBy(docs["text"])))
-    return marked.where("_first is null or (_first and _copy = 1)").select(*[docs[c] for c in docs.columns])
+    linked = duplicate_texts(docs, **options).where("n_links > 0").groupBy(
+        F.col("doc_id").alias("_doc"), F.col("text_key").alias("_text")).agg(F.max("first").alias("_first"))
+    on = docs["doc_id"].eqNullSafe(linked["_doc"]) & (F.xxhash64(docs["text"]) == linked["_text"])
+    marked = docs.join(linked, on, "left")
+    once = marked.where("_first").dropDuplicates(["_doc", "_text"])
+    return marked.where("_first is null").unionByName(once).drop("_doc", "_text", "_first")
