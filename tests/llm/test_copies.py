@@ -65,7 +65,7 @@ def test_one_of_each_group_stays(odd_docs, odd_texts):
 
 def test_shared_ids_lose_no_text(spark):
     copied, near = prose(1, 60), prose(2, 200)
-    rows = [(1, copied), (6, copied), (6, prose(3, 60)), (6, prose(4, 60)), (7, near), (7, near + " more")]
+    rows = [(1, copied), (6, copied), (6, prose(3, 60)), (6, prose(4, 60)), (7, near), (7, near + " more"), (None, near)]
     kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     ids = Counter(r.doc_id for r in kept)
     assert ids == {1: 1, 6: 2, 7: 1} and {r.text for r in kept} >= {copied, prose(3, 60), prose(4, 60)}

@@ -130,7 +130,7 @@ def duplicate_texts(docs: DataFrame, similarity: float = 0.8, words: int = 5, re
     """Each row of ``docs`` with its class: doc_id, text_key, class_id, n_links and first.
 
     text_key is a hash of the text.  ``first`` marks the text that stands for its
-    class, the one with the least doc_id.  The
+    class, the one with the least doc_id; texts without a doc_id come last.  The
     rest is as in near_duplicates.
 
     ``recall`` is the share of the pairs just at the limit that the bands must
@@ -139,7 +139,7 @@ def duplicate_texts(docs: DataFrame, similarity: float = 0.8, words: int = 5, re
     """
     bands, rows = choose_bands(similarity, recall, max_hashes)
     signed = stored(signatures(docs, words, bands, rows), "signatures")
-    place = F.struct("doc_id", "text_key")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     sets = stored(signed.where("set_key is not null").groupBy("set_key").agg(
         F.min(place).alias("sample"), F.count(F.lit(1)).alias("copies")), "sets")
     sampled = signed.join(sets.select(F.col("set_key"), "sample"), "set_key").where(
