@@ -97,6 +97,21 @@ def test_contexts_reveal_other_identifiers(spark, odd_docs):
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count()
 
 
+def test_contexts_reveal_identifiers_with_few_digits(spark):
+    # Made-up addresses and names.
+    seeds = [(f"write to p{k}@mail.example.com now", f"logged from 10.0.0.{k} now") for k in range(12)]
+    rows = [(k, f"{prose(k, 5)} {a} {b}") for k, (a, b) in enumerate(seeds)]
+    others = {"write to": ["anna@intranet", "jane[at]mail.example", "jane_doe", "jsmith7"], "logged from": ["fe80::1", "dead::beef"]}
+    kinds = {"write to": "[EMAIL]", "logged from": "[IP]"}
+    cases = [(c, w) for c, found in others.items() for w in found]
+    rows += [(100 + k, f"please {c} {w} today") for k, (c, w) in enumerate(cases)]
+    rows += [(200, "please write to them today"), (201, "see part_2 of jane.doe today")]
+    text = {r.doc_id: r.text for r in identifiers.redact_identifiers(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [text[100 + k] for k in range(len(cases))] == [f"please {c} {kinds[c]} today" for c, _ in cases]
+    assert [text[200], text[201]] == [rows[-2][1], rows[-1][1]]
+
+
 def test_rules_and_link_trust(spark):
     def link(*names):
         return "".join(f'<a href="http://{n}/x">x</a>' for n in names)

@@ -4,7 +4,8 @@ Everything runs as column expressions.  E-mail and IP addresses, card and phone
 numbers are found by pattern.  They are the seeds: the words before them make
 context patterns, Spark scores each pattern by how many of its instances are
 known identifiers, and instances of reliable patterns become known in turn.
-What stands in a reliable context is then an identifier too, whatever its form.
+A word in a reliable context is then an identifier too if its form allows it: a
+user name or an address without a domain after words that e-mail addresses follow.
 """
 
 from __future__ import annotations
@@ -27,8 +28,14 @@ PATTERNS = {
 #: What a text must hold for its pattern to be tried.
 HINTS = {"email": "@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){11}",
          "phone": r"\+[0-9]"}
-#: A word with four digits or more may be an identifier of some other form.
-CANDIDATE = r"(?<!\S)(?=(?:[^\s0-9]*+[0-9]){4})\S++"
+#: Words that may be identifiers of some other form: with a digit, @ or _, a dot inside, [at], or two colons.
+CANDIDATE = (r"(?<!\S)(?=[^\s0-9@_]*+[0-9@_]|[^\s.]++\.[^\s.]|[^\s\[(]++[\[(][Aa][Tt][\])]|[0-9A-Fa-f]*+:[0-9A-Fa-f]*+:)\S++")
+CANDIDATE_HINT = r"[0-9@_]|[^\s.]\.[^\s.]|[\[(][Aa][Tt][\])]|:[0-9A-Fa-f]*+:"
+#: What such a word must look like to be of a kind; four digits or more do for each.
+MANY_DIGITS = "^(?:[^0-9]*+[0-9]){4}"
+FORMS = {"email": r"^(?=\P{L}*+\p{L})(?:[^0-9@_]*+[0-9@_]|[^.]++\.[^.]|[^\[(]++[\[(][Aa][Tt][\])])",
+         "ip": r"^\[?[0-9A-Fa-f]*+:[0-9A-Fa-f]*+:|^[0-9]++\.[0-9]++\.[0-9]", "card": MANY_DIGITS,
+         "phone": "^(?:[^0-9]*+[0-9]){3}"}
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -82,6 +89,12 @@ def _before(text: Column, start: Column) -> Column:
     return F.when(words != "", F.regexp_replace(words, r"\s+", " "))
 
 
+def _forms(word: Column) -> Column:
+    """The kinds that a word may be of by its form, a bit for each."""
+    return let(word, lambda w: F.when(w.rlike(MANY_DIGITS), 2**len(KINDS) - 1).otherwise(
+        sum((F.when(w.rlike(FORMS[kind]), 2**k).otherwise(0) for k, kind in enumerate(KINDS)), F.lit(0))))
+
+
 def _instances(found: DataFrame) -> DataFrame:
     """One row for each identifier or candidate with its context: key columns, context, value, span."""
     return found.select("doc_id", "text_key", F.explode("seen").alias("seen")).select("doc_id", "text_key", "seen.*")
@@ -90,20 +103,24 @@ def _instances(found: DataFrame) -> DataFrame:
 def reliable_contexts(pairs: DataFrame, rounds: int, reliability: float, least_known: int) -> DataFrame:
     """Contexts whose instances are mostly known identifiers: (context, kind).
 
-    ``pairs``: distinct (context, value, kind), with a null kind for values not
-    known yet.  In each round, a context's score is the share of known values
-    among its own, and values in a context that scores at least
-    ``reliability`` with ``least_known`` known values become known.
+    ``pairs``: distinct (context, value, kind, forms), with a null kind for values
+    not known yet and the kinds that their form allows.  In each round, a
+    context's kind is the most frequent one, its score the share of known values
+    among those that are known or may be of this kind, and such values in a
+    context that scores at least ``reliability`` with ``least_known`` known
+    values become known.
     """
+    of_kind = F.array(*[F.count_if(F.col("kind").isNotNull() | (F.getbit("forms", F.lit(k)) == 1)) for k in range(len(KINDS))])
     for number in range(rounds):
         scored = pairs.groupBy("context").agg(
-            F.count("kind").alias("known"), F.count(F.lit(1)).alias("values"), F.mode("kind", True).alias("learned"))
+            F.count("kind").alias("known"), of_kind.alias("of_kind"), F.mode("kind", True).alias("learned"))
+        scored = scored.withColumn("values", F.get("of_kind", F.col("learned")))
         reliable = stored(scored.where((F.col("known") >= least_known) & (F.col("known") >= reliability * F.col("values")))
                           .select("context", "learned"), "contexts")
         if number < rounds - 1:
-            gained = pairs.join(reliable, "context").groupBy("value").agg(F.min("learned").alias("gained"))
+            gained = pairs.join(reliable, "context").where(F.getbit("forms", F.col("learned")) == 1).groupBy("value").agg(F.min("learned").alias("gained"))
             pairs = stored(pairs.join(gained, "value", "left").select(
-                "context", "value", F.coalesce("kind", "gained").alias("kind")), "pairs")
+                "context", "value", F.coalesce("kind", "gained").alias("kind"), "forms"), "pairs")
     return reliable.select("context", F.col("learned").alias("kind"))
 
 
@@ -112,24 +129,26 @@ def find_identifiers(docs: DataFrame, rounds: int = 3, reliability: float = 0.6,
 
     Both are arrays of (start, kind, end) in code points, the end excluded, by
     start and kind; kinds are numbered as in KINDS.  ``base`` comes from the
-    fixed patterns; ``spans`` adds words with four digits or more that stand in
-    a context learned from all texts.  text_key is a hash of the text.  Null
+    fixed patterns; ``spans`` adds words that stand in a context learned from
+    all texts and have a form that its kind allows; a name of letters alone is
+    not told from other words.  text_key is a hash of the text.  Null
     and empty texts have none.  Other columns are not read.
     """
     text = F.col("text")
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text", base_spans(text).alias("base"))
-    other = F.when(text.rlike(r"[0-9]"), _places(text, CANDIDATE, -1)).otherwise(F.array().cast(SPANS))
+    other = F.when(text.rlike(CANDIDATE_HINT), _places(text, CANDIDATE, -1)).otherwise(F.array().cast(SPANS))
     rows = rows.withColumn("other", F.filter(other, lambda c: ~F.exists(
         "base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))))
-    seen = F.transform(F.concat("base", "other"), lambda s: F.struct(
-        _before(text, s["start"]).alias("context"),
-        F.xxhash64(F.substring(text, s["start"] + 1, s["end"] - s["start"])).alias("value"), s.alias("span")))
+    seen = F.transform(F.concat("base", "other"), lambda s: let(
+        F.substring(text, s["start"] + 1, s["end"] - s["start"]), lambda word: F.struct(
+            _before(text, s["start"]).alias("context"), F.xxhash64(word).alias("value"),
+            F.when(s["kind"] < 0, _forms(word)).otherwise(0).alias("forms"), s.alias("span"))))
     found = stored(rows.select("doc_id", "text_key", F.coalesce("base", F.array().cast(SPANS)).alias("base"),
                                F.filter(seen, lambda x: x["context"].isNotNull()).alias("seen")), "identifiers")
     known = F.when(F.col("span.kind") >= 0, F.col("span.kind"))
-    pairs = _instances(found).groupBy("context", "value").agg(F.max(known).alias("kind"))
+    pairs = _instances(found).groupBy("context", "value").agg(F.max(known).alias("kind"), F.max("forms").alias("forms"))
     contexts = reliable_contexts(stored(pairs, "pairs"), rounds, reliability, least_known)
-    gained = (_instances(found).where("span.kind < 0").join(contexts, "context")
+    gained = (_instances(found).where("span.kind < 0").join(contexts, "context").where(F.getbit("forms", F.col("kind")) == 1)
               .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("span.start", "kind", "span.end")).alias("gained"))
               .withColumnsRenamed({"doc_id": "_doc", "text_key": "_text"}))
     on = F.col("doc_id").eqNullSafe(F.col("_doc")) & F.col("text_key").eqNullSafe(F.col("_text"))
