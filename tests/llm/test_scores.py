@@ -112,6 +112,14 @@ def test_contexts_reveal_identifiers_with_few_digits(spark):
     assert [text[200], text[201]] == [rows[-2][1], rows[-1][1]]
 
 
+def test_distrust_reaches_far_hosts(spark):
+    rows = [(k, f"http://h{k}.net/", f'<a href="//h{k + 1}.net/x">x</a>') for k in range(12)]
+    rows += [(12, "http://h12.net/bad", ""), (13, "http://other.net/", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = hosts.judge_urls(pages, [hosts.Rule("block", "h12.net", "/bad")])
+    assert {r.page_id for r in got.where("verdict = 'block'").collect()} == set(range(13))
+
+
 def test_rules_and_link_trust(spark):
     def link(*names):
         return "".join(f'<a href="http://{n}/x">x</a>' for n in names)

@@ -7,6 +7,7 @@ against them: a host is suspect if it links to suspect ones.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from .storage import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?[a-z][a-z0-9+.-]*://([^/?#"'\s>]+)"""
+LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
 
 class Rule(NamedTuple):
@@ -42,12 +43,14 @@ def match_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return F.array_max(F.array(*fits))
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = 8, damping: float = 0.85) -> DataFrame:
+def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, settled: float = 1e-4) -> DataFrame:
     """(host, trust, distrust) for every host that a seed reaches.
 
     ``links``: (source, target, n) between different hosts; ``seeds``: (host,
     trust, distrust).  A host shares its trust among the hosts it links to, and
-    its distrust among those that link to it, by the number of links.
+    its distrust among those that link to it, by the number of links.  This goes
+    on until no host's trust or distrust changes by more than the share
+    ``settled`` of itself, so it reaches hosts at any distance.
     """
     both = (links.select(F.col("source").alias("giver"), F.col("target").alias("host"), "n", F.lit(True).alias("forward"))
             .unionByName(links.select(F.col("target").alias("giver"), F.col("source").alias("host"), "n",
@@ -59,13 +62,20 @@ def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = 8, damping: f
     ranks, start = seeds, seeds.select("host", *[((1 - damping) * F.col(c)).alias(c) for c in ("trust", "distrust")])
     if shares.isEmpty():
         return start
-    for _ in range(rounds):
+    none = F.lit(0.0)
+    moving = reduce(lambda a, b: a | b, [F.abs(F.col(c) - F.col(f"old_{c}")) > settled * F.col(c) for c in ("trust", "distrust")])
+    while True:
         given = shares.join(ranks.withColumnRenamed("host", "giver"), "giver").select(
             "host", F.when(F.col("forward"), F.col("share") * F.col("trust")).otherwise(0.0).alias("trust"),
             F.when(F.col("forward"), 0.0).otherwise(F.col("share") * F.col("distrust")).alias("distrust"))
-        ranks = stored(given.unionByName(start).groupBy("host").agg(
-            F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")), "ranks")
-    return ranks
+        new = given.unionByName(start).withColumns({"old_trust": none, "old_distrust": none})
+        old = ranks.select("host", none.alias("trust"), none.alias("distrust"), F.col("trust").alias("old_trust"),
+                           F.col("distrust").alias("old_distrust"))
+        both = stored(new.unionByName(old).groupBy("host").agg(
+            *[F.sum(c).alias(c) for c in ("trust", "distrust", "old_trust", "old_distrust")]), "ranks")
+        ranks = both.select("host", "trust", "distrust")
+        if both.where(moving).isEmpty():
+            return ranks
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], tolerance: float = 1.0) -> DataFrame:
