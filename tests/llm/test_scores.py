@@ -66,6 +66,18 @@ def test_quality_statistics_and_outliers(spark, odd_docs):
     assert quality.judge_quality(odd_docs.limit(0)).count() == 0
 
 
+def test_quality_of_small_sources_in_a_language_with_few_spaces(spark):
+    def few_spaces(k):
+        return re.sub("((?:[a-z]+ ){7}[a-z]+) ", lambda m: m[1].replace(" ", "") + " ", prose(k, 320) + " ")
+
+    rows = [(k, prose(k, 60), "en", "s") for k in range(400)]
+    rows += [(1000 + k, few_spaces(k), "ja", "large" if k < 100 else "small") for k in range(115)]
+    rows += [(2000 + k, few_spaces(200 + k), "th", "small") for k in range(8)]
+    rows += [(3000, re.sub(" ", "### ", few_spaces(1)), "ja", "small"), (3001, re.sub(" ", "### ", few_spaces(2)), "th", "small")]
+    got = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r.doc_id for r in got.where("not kept").collect()} == {3000, 3001}
+
+
 def test_fixed_patterns_equal_plain_ones(spark):
     # Made-up identifiers and noise from their characters.
     draw = random.Random(1)

@@ -118,7 +118,8 @@ def minimum_covariance(rows: DataFrame, by: list[str], share: float = 0.75, roun
     for _ in range(rounds):
         near = _measured(rows, estimates, by, floor)
         limits = near.groupBy(*by).agg(F.percentile_approx("distance", share, 1000).alias("limit"))
-        limits = limits.select(*[F.col(c).alias(f"_{c}") for c in by], "limit")
+        # Stored, its size is known: a small table is broadcast, so a large group stays spread over the tasks.
+        limits = stored(limits.select(*[F.col(c).alias(f"_{c}") for c in by], "limit"), "limits")
         on = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by], F.lit(True))
         core = near.join(limits, on).where("distance <= limit").select(*rows.columns)
         estimates = stored(_estimates(core, by), "estimates")
@@ -134,7 +135,9 @@ def judge_quality(docs: DataFrame, least_words: int = 20, most_repeated: float =
     each language and source give robust estimates of their usual shape; kept
     is false for those whose squared Mahalanobis distance is above ``limit``.
     Groups with fewer than ``least_members`` texts near their centre are judged
-    by the estimates of all texts.  A null lang or source is a group like
+    by the estimates of their language over all sources, and languages with
+    fewer by those of all texts, save for the usual letters per word: these
+    depend on the writing system and stay the language's own.  A null lang or source is a group like
     others; a null text is an empty one and fails.  Other columns are not read.
     """
     found = text_statistics(F.col("text"))
@@ -145,11 +148,15 @@ def judge_quality(docs: DataFrame, least_words: int = 20, most_repeated: float =
     rows = stored(rows.withColumns(_shape()), "statistics")
     sound = rows.where("not base_failed")
     by_group = minimum_covariance(sound, ["lang", "source"]).where(F.col("members") >= least_members)
-    overall = minimum_covariance(sound, []).select(*[F.col(c).alias(f"all_{c}") for c in by_group.columns[2:]])
-    keys = by_group.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *by_group.columns[2:])
+    names = by_group.columns[2:]
+    enough = F.col("members") >= least_members
+    by_lang = minimum_covariance(sound, ["lang"]).select(F.col("lang").alias("_of_lang"), *[
+        (F.col(c) if c == "mean_0" else F.when(enough, F.col(c))).alias(f"lang_{c}") for c in names])
+    overall = minimum_covariance(sound, []).select(*[F.col(c).alias(f"all_{c}") for c in names])
+    keys = by_group.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *names)
     judged = (rows.join(keys, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
-              .crossJoin(F.broadcast(overall)))
-    judged = judged.withColumns({c: F.coalesce(c, f"all_{c}") for c in by_group.columns[2:]})
+              .join(by_lang, F.col("lang").eqNullSafe(F.col("_of_lang")), "left").crossJoin(F.broadcast(overall)))
+    judged = judged.withColumns({c: F.coalesce(c, f"lang_{c}", f"all_{c}") for c in names})
     return _with_distance(judged, 0.01).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))).alias("kept"), "distance")
