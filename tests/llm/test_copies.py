@@ -91,6 +91,16 @@ def test_shared_passages_are_found_and_others_are_not(spark, odd_docs):
     assert repeats.repeated_passages(odd_docs.limit(0)).count() == 0
 
 
+def test_row_order_changes_no_passage(spark):
+    shared = [prose(600 + k, 18) for k in range(60)]
+    rows = [(2 * k + side, p + " " + prose(800 + 2 * k + side, 20)) for k, p in enumerate(shared) for side in (0, 1)]
+    found = []
+    for order in (rows, rows[::-1], sorted(rows, key=lambda r: r[1])):
+        docs = spark.createDataFrame(order, "doc_id long, text string").coalesce(1)
+        found.append(sorted(map(tuple, repeats.repeated_passages(docs).collect())))
+    assert found[0] and found[0] == found[1] == found[2]
+
+
 def test_contamination_equals_brute_force(spark, odd_docs, odd_texts):
     items = [(1, prose(40, 25)), (2, "word"), (3, None), (4, ""), (5, odd_texts[3][1][500:900]), (6, prose(40, 25)), (None, "sola")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")

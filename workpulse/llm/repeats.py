@@ -22,18 +22,24 @@ from .words import BYTE_CODES, Block, Spans, Words, find_words, text_blocks
 GEAR_STEPS = 4
 
 
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """At each byte the sum of the last bytes' random numbers, each shifted by its distance."""
+def gear_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """At each byte the sum of the last bytes' random numbers, each shifted by its distance.
+
+    Bytes before the text's start, one of ``starts``, don't count.
+    """
     rolled = (BYTE_CODES[data] >> np.uint64(32)).astype(np.uint32)
     for k in range(GEAR_STEPS):
         width = 1 << k
-        rolled[width:] = rolled[width:] + (rolled[:-width] << np.uint32(width))
+        earlier = rolled[:-width] << np.uint32(width)
+        first = (starts[:, None] + np.arange(width)).ravel() - width
+        earlier[first[(first >= 0) & (first < len(earlier))]] = 0
+        rolled[width:] += earlier
     return rolled
 
 
 def chunk_starts(block: Block, words: Words, reach: int) -> np.ndarray:
     """The words at which chunks begin: each text's first, and those whose hash is least within ``reach`` words."""
-    hashes = gear_hashes(block.data)[words.end - 1]
+    hashes = gear_hashes(block.data, block.offsets)[words.end - 1]
     cut = np.ones(len(hashes), bool)
     for k in range(1, reach + 1):
         near = words.row[k:] == words.row[:-k]
