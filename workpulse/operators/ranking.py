@@ -31,8 +31,8 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
 
 
 def positions(df: DataFrame, by: list[str], order: list[Column], name: str = "position",
-              partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the 1-based place of each row in ``order`` within ``by``.
+              partitions: int | None = None, kind: str = "int") -> DataFrame:
+    """Add ``name``: the 1-based place of each row in ``order`` within ``by``, an int or a ``kind``.
 
     ``order`` should be total (end it with a unique column) for a
     deterministic result; ties otherwise get distinct, arbitrary places.
@@ -57,7 +57,7 @@ def positions(df: DataFrame, by: list[str], order: list[Column], name: str = "po
     out_cols = [staged[c] for c in df.columns]
     return joined.select(
         *out_cols,
-        (staged["_mid"] - offsets["_first"] + offsets["_before"] + F.lit(1)).cast("int").alias(name))
+        (staged["_mid"] - offsets["_first"] + offsets["_before"] + F.lit(1)).cast(kind).alias(name))
 
 
 def bounded_positions(df: DataFrame, by: list[str], order: list[Column],
