@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
-from . import decontamination, hosts, identifiers, language, near_duplicates, packing, quality, repeats, token_shards, toxicity
+from . import decontamination, hosts, identifiers, interleave, language, near_duplicates, packing, quality, repeats, token_shards, toxicity
 from .tokens import default_tokenizer
 
 #: Which pages of which hosts to take, with those of their subdomains.
@@ -94,3 +94,12 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's url is allowed."""
     return hosts.judge_urls(_table(spark, folder, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def mixed_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of every document, each of 16 shards with the same mixture of sources."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return interleave.interleave(docs).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                                              F.lit(None).cast("int").alias("grown_shard"))
