@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reference_check import data_dir
 from workpulse.operators import assistant, attendance
 from workpulse.plans.dashboards import publish_dashboards, read_dashboard, rebuild_search_index
-from workpulse.plans.exports import export_attendance
+from workpulse.plans.exports import export_csv
 from workpulse.plans.repairs import remove_double_submissions
 from workpulse.sources import Tables, clean_tasks, schemas
 from workpulse.sources.csv_text import land_csv_uploads, parse_checkin_logs
@@ -73,7 +73,7 @@ def test_attendance_csv_round_trip(spark, scratch):
     odd = ['say "hi", then\nleave', "C:\\logs\\", "  spaces  ", "", '"']
     sheet = attendance.attendance_sheet(_checkins(spark, *[("E1", "WFO", NINE, n) for n in odd]),
                                         _roster(spark, ("E1", "Ann")), "2024-03-15", "2024-03-15")
-    rows = export_attendance(sheet, os.path.join(scratch, "csv")).collect()
+    rows = export_csv(sheet, os.path.join(scratch, "csv")).collect()
     back = []
     for path in glob.glob(os.path.join(scratch, "csv", "*.csv")):
         with open(path, newline="", encoding="utf-8") as file:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from workpulse.functions import (availability_label, issue_priority, issue_status, r2, seconds_of_day, shown_time,
-                                 status_class, title_words)
+from workpulse.functions import (availability_label, exact_mean, issue_priority, issue_status, r2, seconds_of_day, shown_time,
+                                 status_class, title_words, work_mode_code)
 from workpulse.operators.labels import file_label
 
 
@@ -68,3 +68,18 @@ def test_impossible_dates_are_no_times(spark):
     df = spark.createDataFrame([("2024-02-30T09:00:00",), ("2024-02-29T09:00:00",)], "t string")
     rows = df.select(seconds_of_day("t").alias("s"), shown_time("t").alias("shown")).collect()
     assert [tuple(r) for r in rows] == [(None, "2024-02-30T09:00:00"), (32400.0, "09:00 AM")]
+
+
+def test_mean_of_any_scores_in_any_order(spark):
+    cases = {(50.01499999,): 50.01499999, (1e17, 3.0): 5e16, (float("nan"), None, 2.0): 2.0, (0.1, 0.2, 0.6): 0.3, (None,): None,
+             (85.125, 85.135): 85.13, (-4.5, 9999.99999): 4997.749995, (1e300,): 1e300}
+    for values, mean in cases.items():
+        for ordered in (values, values[::-1]):
+            got = spark.createDataFrame([(v,) for v in ordered], "v double").repartition(3).agg(exact_mean("v").alias("m")).first().m
+            assert got == mean, values
+
+
+def test_form_choices(spark):
+    choices = ["Work from Home", "Work in Office", "On Leave", "work from home", "", None]
+    rows = spark.createDataFrame([(c,) for c in choices], "c string").select(work_mode_code("c").alias("s")).collect()
+    assert [r.s for r in rows] == ["WFH", "WFO", "On Leave", "No Status", "No Status", "No Status"]

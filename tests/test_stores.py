@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import glob
 import os
 
@@ -12,7 +13,7 @@ from reference_check import data_dir
 from workpulse.operators import tasks as task_ops
 from workpulse.plans import exports, ingest, tracker
 from workpulse.plans.imports import import_uploaded_reports
-from workpulse.sources import clean_tasks, read_raw
+from workpulse.sources import clean_tasks, read_raw, schemas
 
 
 def test_task_ingestion_is_idempotent(spark, scratch):
@@ -49,6 +50,20 @@ def test_employee_files_round_trip(spark, scratch):
                                                        "⚪ Unknown"}
 
 
+def test_employee_files_keep_every_cell(spark, scratch):
+    # Texts made up for the test, with all that a CSV reader can trip over.
+    odd = ['say "hi", now', "C:\\logs\\", "  spaces  ", "two\nlines", '"', "\\\"", "", None]
+    rows = [{f.name: None for f in schemas.TASKS.fields} | {"seq": k, "name": "Ann", "title": text, "next_plan": text}
+            for k, text in enumerate(odd)]
+    out = os.path.join(scratch, "files")
+    exports.export_employee_files(spark.createDataFrame(rows, schemas.TASKS), out)
+    (file,) = glob.glob(os.path.join(out, "file_label=Ann", "*.csv"))
+    with open(file, newline="", encoding="utf-8") as text:
+        back = list(csv.DictReader(text))
+    assert [r["title"] for r in back] == [r["next_plan"] for r in back] == [text or "" for text in odd]
+    assert [r["seq"] for r in back] == [str(k) for k in range(len(odd))]
+
+
 def test_version_union_drops_empty_rows_and_extra_columns(spark):
     raw = read_raw(spark, data_dir("sf0.001"), "tasks")
     old = raw.drop("availability").withColumn("comments", F.lit("old note").cast("string"))

@@ -6,17 +6,19 @@ Check-in rows are made up for the test and arrive as several files.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
 import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from reference_check import data_dir
 from workpulse.operators import attendance as att
 from workpulse.operators import tasks as task_ops
-from workpulse.sources import clean_checkins, clean_tasks, read_raw
+from workpulse.sources import clean_checkins, clean_tasks, read_raw, schemas
 from workpulse.streaming import checkins as stream_checkins
 from workpulse.streaming import tasks as stream_tasks
 from workpulse.streaming.common import read_stream
@@ -40,10 +42,12 @@ FILES = [
 ]
 
 
-def write_file(folder, i, rows):
+def write_file(folder, i, rows, arrives=None):
     cols = list(zip(*rows))
     table = pa.table({f.name: pa.array(c, type=f.type) for f, c in zip(CHECKIN_TYPE, cols)}, schema=CHECKIN_TYPE)
-    pq.write_table(table, os.path.join(folder, f"checkins-{i:03d}.parquet"))
+    path = os.path.join(folder, f"checkins-{i:03d}.parquet")
+    pq.write_table(table, path)
+    os.utime(path, (1_700_000_000 + (i if arrives is None else arrives),) * 2)  # streams take files by their time
 
 
 def run_admission(spark, folder, base, delay):
@@ -69,10 +73,11 @@ def test_admission_restart_and_late_rows(spark):
     assert second == {**first, ("E2", "2024-01-06"): 11}
 
 
-def test_admission_with_long_allowance_equals_batch(spark):
+@pytest.mark.parametrize("order", [*itertools.permutations(range(3)), (0, 0, 0)])
+def test_admission_with_long_allowance_equals_batch(spark, order):
     folder, base = tempfile.mkdtemp(), tempfile.mkdtemp()
     for i, rows in enumerate(FILES):
-        write_file(folder, i, rows)
+        write_file(folder, i, rows, order[i])
     got = sorted(tuple(r) for r in run_admission(spark, folder, base, 1000)
                  .select("emp_id", "day", "line_no").collect())
     want = sorted(tuple(r) for r in att.dedupe_checkins(all_rows(spark), "first")
@@ -132,3 +137,27 @@ def test_rows_within_the_allowance_are_admitted_and_others_dropped(spark):
     for i, rows in enumerate(files):
         write_file(folder, i, rows)
     assert {r.emp_id for r in run_admission(spark, folder, base, 2).collect()} == {"E1", "E2"}
+
+
+def test_reading_state_takes_the_snapshot_and_newer_updates(spark):
+    folder, base = tempfile.mkdtemp(), tempfile.mkdtemp()
+
+    def run():
+        return stream_checkins.stream_attendance_counts(read_stream(spark, folder, "checkins", 1), base + "/state",
+                                                        base + "/cp", 1000)
+
+    for i, rows in enumerate(FILES):
+        write_file(folder, i, rows)
+        read = run().inputFiles()
+        assert len({os.path.dirname(f) for f in read}) == 1  # one snapshot, none of the earlier batches
+    assert run().inputFiles() == read  # nothing new, nothing written
+
+
+def test_a_mean_keeps_all_decimals(spark):
+    folder, base = tempfile.mkdtemp(), tempfile.mkdtemp()
+    row = {f.name: None for f in schemas.RAW_TASKS.fields} | {"seq": 1, "name": "Ann", "performance": 50.01499999}
+    raw = spark.createDataFrame([row], schemas.RAW_TASKS)
+    pq.write_table(raw.toArrow(), os.path.join(folder, "tasks-0.parquet"))
+    (want,) = task_ops.employee_summary(clean_tasks(raw)).collect()
+    (got,) = stream_tasks.stream_employee_summary(read_stream(spark, folder, "tasks", 1), base + "/state", base + "/cp").collect()
+    assert got.mean_performance == want.mean_performance == 50.01

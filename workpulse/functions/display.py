@@ -23,8 +23,9 @@ WORK_MODE_BADGES = {
 }
 NO_STATUS_BADGE = "⚫ No Status"
 
-# Form labels for the work mode and the status code they store.
-WORK_MODE_CODES = {"Work From Home": "WFH", "Work From Office": "WFO", "On Leave": "On Leave"}
+# Choices on the check-in form and the status code they store; anything else is no status.
+WORK_MODE_CODES = {"Work from Home": "WFH", "Work in Office": "WFO", "On Leave": "On Leave"}
+NO_STATUS = "No Status"
 
 # Tracker status by exact task status; other values pass through unchanged.
 ISSUE_STATUS = {
@@ -61,7 +62,7 @@ def work_mode_badge(col: Column | str) -> Column:
 
 
 def work_mode_code(col: Column | str) -> Column:
-    return map_lookup(_c(col), WORK_MODE_CODES)
+    return F.coalesce(map_lookup(_c(col), WORK_MODE_CODES), F.lit(NO_STATUS))
 
 
 def issue_status(col: Column | str, overrides: dict | None = None) -> Column:

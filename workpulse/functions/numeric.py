@@ -38,16 +38,35 @@ def positive_zero(col: Column) -> Column:
     return col + F.lit(0.0)
 
 
-def exact_mean(col: Column | str, scale: int = 4) -> Column:
-    """Mean from an exact sum at ``scale`` decimals, divided once in double.
-
-    A double ``avg`` depends on summation order, which differs between
-    partitionings and engines; near rounding ties that flips the rounded
-    result.  Values are scaled to whole numbers of 10^-scale and summed as
-    longs: exact, order-free and as fast as any long sum (a wide decimal sum
-    would fall back to BigDecimal).  Aggregate expression; NULLs ignored.
+#: Scores from this on are summed as doubles; smaller ones exactly, billions of them.
+LARGE = 10_000.0
+
+
+def mean_parts(col: Column | str) -> Column:
+    """What a mean is made of: a struct aggregate whose fields add up between parts of a table.
+
+    A double sum depends on its order, which differs between partitionings;
+    near rounding ties that flips a rounded mean.  So ``whole`` counts units of
+    10^-4 and ``rest`` what is left of each value in units of 10^-12, both as
+    longs: order-free, and as fast as any long sum.  NULL and NaN are ignored.
     """
-    col = F.col(col) if isinstance(col, str) else col
-    factor = float(10 ** scale)
-    scaled = F.round(col * F.lit(factor)).try_cast("long")
-    return F.try_divide(F.sum(scaled).cast("double") / F.lit(factor), F.count(scaled).cast("double"))
+    value = (F.col(col) if isinstance(col, str) else col).cast("double")
+    value = F.when(~F.isnan(value), value)
+    small = F.when(F.abs(value) < LARGE, value)
+    whole = F.rint(small * F.lit(1e4))
+    return F.struct(
+        F.coalesce(F.sum(whole.cast("long")), F.lit(0)).cast("long").alias("whole"),
+        F.coalesce(F.sum(F.rint((small - whole / F.lit(1e4)) * F.lit(1e12)).cast("long")), F.lit(0)).cast("long").alias("rest"),
+        F.coalesce(F.sum(F.when(F.abs(value) >= LARGE, value)), F.lit(0.0)).alias("large"),
+        F.count(value).alias("scored"))
+
+
+def mean_of_parts(parts: Column) -> Column:
+    """The mean that :func:`mean_parts`, or sums of its fields, stand for; NULL without values."""
+    total = parts["whole"] / F.lit(1e4) + parts["rest"] / F.lit(1e12) + parts["large"]
+    return F.try_divide(total, parts["scored"].cast("double"))
+
+
+def exact_mean(col: Column | str) -> Column:
+    """Mean that doesn't depend on the order of rows.  Aggregate expression."""
+    return mean_of_parts(mean_parts(col))

@@ -4,7 +4,7 @@ WITH k AS (
 g AS (
   SELECT name_key, count(*) AS total,
          count(*) FILTER (WHERE lower(status) LIKE '%complet%') AS completed,
-         round_even((CAST(sum(CAST(performance AS DECIMAL(38,4))) AS DOUBLE) / count(performance)) * 100, 0) / 100 AS mean,
+         round_even((CAST(sum(CAST(performance AS DECIMAL(38,12))) AS DOUBLE) / count(performance)) * 100, 0) / 100 AS mean,
          arg_max(performance, (report_date IS NOT NULL, report_date, seq)) AS latest,
          max(report_date) AS last_date,
          arg_max(availability, seq) FILTER (WHERE availability IS NOT NULL) AS availability

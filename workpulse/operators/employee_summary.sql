@@ -3,7 +3,7 @@ WITH named AS (
 ), g AS (
   SELECT tname AS name, count(*) AS total,
          count(*) FILTER (WHERE status = 'Completed') AS completed,
-         (CAST(sum(CAST(performance AS DECIMAL(38,4))) AS DOUBLE) / count(performance)) AS mean, max(report_date) AS last_date
+         (CAST(sum(CAST(performance AS DECIMAL(38,12))) AS DOUBLE) / count(performance)) AS mean, max(report_date) AS last_date
   FROM named WHERE tname <> '' GROUP BY tname
 )
 SELECT name, total, completed, total - completed AS pending,

@@ -14,11 +14,11 @@ WITH people AS (
          count(*) FILTER (WHERE status = 'Completed') AS completed,
          count(*) FILTER (WHERE status = 'In Progress') AS in_progress,
          count(*) FILTER (WHERE status = 'Pending') AS pending,
-         round_even((CAST(sum(CAST(performance AS DECIMAL(38,4))) AS DOUBLE) / count(performance)) * 100, 0) / 100 AS mean,
+         round_even((CAST(sum(CAST(performance AS DECIMAL(38,12))) AS DOUBLE) / count(performance)) * 100, 0) / 100 AS mean,
          arg_max(performance, (report_date IS NOT NULL, report_date, seq)) AS latest_performance,
          arg_max_null(project, (report_date IS NOT NULL, report_date, seq)) AS latest_project,
          min(report_date) AS first_date, max(report_date) AS last_date,
-         round_even((CAST(sum(CAST(performance AS DECIMAL(38,4))) FILTER (WHERE report_date BETWEEN DATE '2024-03-15' - 7 AND DATE '2024-03-15') AS DOUBLE) / count(performance) FILTER (WHERE report_date BETWEEN DATE '2024-03-15' - 7 AND DATE '2024-03-15')) * 100, 0) / 100 AS weekly_mean,
+         round_even((CAST(sum(CAST(performance AS DECIMAL(38,12))) FILTER (WHERE report_date BETWEEN DATE '2024-03-15' - 7 AND DATE '2024-03-15') AS DOUBLE) / count(performance) FILTER (WHERE report_date BETWEEN DATE '2024-03-15' - 7 AND DATE '2024-03-15')) * 100, 0) / 100 AS weekly_mean,
          arg_max(availability, seq) FILTER (WHERE availability IS NOT NULL) AS availability
   FROM m GROUP BY emp_id
 ), prof AS (

@@ -156,8 +156,10 @@ def _completed(col: str = "status") -> Column:
 
 
 def overall_metrics(imports: DataFrame) -> DataFrame:
-    """Per accepted file: employees, rows, score statistics, completions, dates."""
-    zero = F.lit(0.0)
+    """Per accepted file: employees, rows, score statistics, completions, dates.
+
+    A file without any score has NULL statistics.
+    """
     agg = imports.groupBy("file_id").agg(
         F.count_distinct("name").alias("employees"), F.count(F.lit(1)).alias("rows"),
         exact_mean("performance").alias("mean"), F.min("performance").alias("min"),
@@ -166,7 +168,7 @@ def overall_metrics(imports: DataFrame) -> DataFrame:
         F.min("report_date").alias("first_date"), F.max("report_date").alias("last_date"))
     return agg.select(
         "file_id", "employees", "rows",
-        *[F.coalesce(r2(F.col(c)), zero).alias(c) for c in ("mean", "min", "max", "median")],
+        *[r2(F.col(c)).alias(c) for c in ("mean", "min", "max", "median")],
         "completed", percent(F.col("completed"), F.col("rows"), 2).alias("completion_rate"),
         "first_date", "last_date")
 

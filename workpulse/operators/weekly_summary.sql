@@ -7,7 +7,7 @@ g AS (
   SELECT tname AS name,
          count(*) FILTER (WHERE in_week) AS tasks,
          count(*) FILTER (WHERE in_week AND status = 'Completed') AS completed,
-         (CAST(sum(CAST(CASE WHEN in_week THEN performance END AS DECIMAL(38,4))) AS DOUBLE) / count(CASE WHEN in_week THEN performance END)) AS mean,
+         (CAST(sum(CAST(CASE WHEN in_week THEN performance END AS DECIMAL(38,12))) AS DOUBLE) / count(CASE WHEN in_week THEN performance END)) AS mean,
          sum(CASE WHEN in_week THEN effort_hours END) AS effort
   FROM base GROUP BY tname
 ), av AS (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from ..functions import availability_label
@@ -10,24 +10,21 @@ from ..operators.labels import employee_file_labels
 from ..session import shared_dir
 
 
-def export_csv(df: DataFrame, path: str, label_availability: bool = False) -> None:
-    """Write ``df`` as CSV with a header to the new folder ``path``,
-    optionally with availability labels."""
-    if label_availability and "availability" in df.columns:
-        df = df.withColumn("availability", availability_label("availability"))
-    df.write.option("header", True).csv(path)
+def csv_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer of CSV with a header that any CSV reader takes back to the same texts.
 
+    Every cell is quoted, quotes are doubled, outer spaces stay and times keep
+    their microseconds.
+    """
+    return (df.write.format("csv").option("header", True).option("quoteAll", True).option("escape", '"')
+            .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
 
-def export_attendance(sheet: DataFrame, path: str) -> DataFrame:
-    """Write an attendance sheet as CSV with a header to the new folder ``path``; return its rows.
 
-    Every cell is quoted, quotes are doubled and times keep their microseconds,
-    so any CSV reader gets the same texts back.
-    """
-    (sheet.write.option("header", True).option("quoteAll", True).option("escape", '"').option("emptyValue", "")
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
-    return sheet
+def export_csv(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as CSV to the new folder ``path``; return its rows."""
+    csv_writer(df).save(path)
+    return df
 
 
 def export_employee_files(tasks: DataFrame, out_dir: str) -> DataFrame:
@@ -41,6 +38,5 @@ def export_employee_files(tasks: DataFrame, out_dir: str) -> DataFrame:
     rows = (tasks.where(F.col("name").isNotNull())
             .join(labels.select("name", "file_label"), "name")
             .withColumn("availability", availability_label("availability")))
-    (rows.repartition("file_label").sortWithinPartitions("file_label", "seq")
-     .write.option("header", True).partitionBy("file_label").csv(out_dir))
+    csv_writer(rows.repartition("file_label").sortWithinPartitions("file_label", "seq")).partitionBy("file_label").save(out_dir)
     return labels.select("name", "file_label", "rows")

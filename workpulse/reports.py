@@ -488,11 +488,11 @@ def export_employee_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def attendance_export(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, name: str | None = None) -> DataFrame:
     """The enriched check-ins of the last 14 days, also written as CSV."""
-    from .plans.exports import export_attendance
+    from .plans.exports import export_csv
     from .session import fresh_dir
     t = _t(spark, folder)
     sheet = att_ops.attendance_sheet(t.checkins(), t.roster(), *_range(as_of), name)
-    return export_attendance(sheet, fresh_dir(spark, "attendance_export", _folder_id(folder)))
+    return export_csv(sheet, fresh_dir(spark, "attendance_export", _folder_id(folder)))
 
 
 def reconcile_reports_with_attendance(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -543,8 +543,8 @@ def stream_attendance_counts(spark: SparkSession, folder: str, delay_days: int =
     from .streaming import checkins as stream_ops
     from .streaming.common import read_stream
     base = job_dir(spark, "streams", "attendance_counts", _folder_id(folder), f"delay={delay_days}")
-    return stream_ops.stream_attendance_counts(read_stream(spark, folder, "checkins", 1), base + "/updates",
-                                               base + "/progress", delay_days)
+    return stream_ops.stream_attendance_counts(read_stream(spark, folder, "checkins", 1), base + "/state",
+                                               base + "/state-progress", delay_days)
 
 
 def stream_employee_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -552,8 +552,8 @@ def stream_employee_summary(spark: SparkSession, folder: str) -> DataFrame:
     from .streaming import tasks as stream_ops
     from .streaming.common import read_stream
     base = job_dir(spark, "streams", "employee_summary", _folder_id(folder))
-    return stream_ops.stream_employee_summary(read_stream(spark, folder, "tasks", 1), base + "/updates",
-                                              base + "/progress")
+    return stream_ops.stream_employee_summary(read_stream(spark, folder, "tasks", 1), base + "/state",
+                                              base + "/state-progress")
 
 
 # ------------------------------------------------------------------ added reports

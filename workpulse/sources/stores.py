@@ -24,6 +24,18 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
         return None
 
 
+def latest_run(spark: SparkSession, base: str, table: str) -> str | None:
+    """The newest run folder below ``base`` that holds a completely written ``table``.
+
+    Run folders come from :func:`workpulse.session.run_dir`, so their names sort by time.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(base).getFileSystem(spark._jsc.hadoopConfiguration())
+    done = files.globStatus(path(f"{base}/run-*/{table}/_SUCCESS")) or []
+    names = sorted(str(found.getPath().getParent().getParent().getName()) for found in done)
+    return f"{base}/{names[-1]}" if names else None
+
+
 def touched_partitions(rows: DataFrame, partition: str, existing: DataFrame) -> DataFrame:
     """``existing`` restricted to the partition values present in ``rows``."""
     values = [r[0] for r in rows.select(partition).distinct().collect()]

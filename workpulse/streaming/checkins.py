@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ..sources import clean_checkins
 from ..sources.stores import read_store, touched_partitions
-from .common import latest_values, run_available, write_updates
+from .common import keep_current, run_available
 
 ADMITTED = T.StructType([
     T.StructField("emp_id", T.StringType()), T.StructField("day", T.DateType()),
@@ -42,25 +42,40 @@ def admission_updates(raw_stream: DataFrame, delay_days: int = 2) -> DataFrame:
     return best.select("emp_id", "r.day", "r.line_no", "r.status", "r.ts")
 
 
+def _first(rows: DataFrame) -> DataFrame:
+    """One row per (emp_id, day): the one with the smallest line_no."""
+    first = rows.groupBy("emp_id", "day").agg(F.min_by(F.struct("line_no", "status", "ts"), "line_no").alias("r"))
+    return first.select("emp_id", "day", "r.line_no", "r.status", "r.ts")
+
+
 def _admit(batch: DataFrame, store: str) -> None:
-    """Append pairs not admitted before; a replayed batch adds nothing."""
+    """Append pairs that are new or come earlier in the log than the stored row.
+
+    A replayed batch adds nothing.
+    """
     spark = batch.sparkSession
+    batch = batch.persist()
     existing = read_store(spark, store, ADMITTED)
     new = batch
     if existing is not None:
-        stored = touched_partitions(batch, "day", existing).select("emp_id", "day")
-        new = batch.join(stored, ["emp_id", "day"], "left_anti")
+        stored = _first(touched_partitions(batch, "day", existing)).select("emp_id", "day", F.col("line_no").alias("stored"))
+        new = batch.join(stored, ["emp_id", "day"], "left").where("stored is null or line_no < stored")
     new.select(*[f.name for f in ADMITTED.fields]).write.mode("append").partitionBy("day").parquet(store)
+    batch.unpersist()
 
 
 def stream_checkin_admission(raw_stream: DataFrame, store: str, checkpoint: str, delay_days: int = 2) -> DataFrame:
-    """Run admission over everything available and return the admitted store."""
+    """Run admission over everything available and return the admitted check-ins.
+
+    Files can arrive in any order: the store only grows, and of the rows it has
+    for an employee and day the one with the smallest line_no counts.
+    """
     spark = raw_stream.sparkSession
     updates = admission_updates(raw_stream, delay_days)
     run_available(updates.writeStream.outputMode("update").foreachBatch(lambda df, _: _admit(df, store)),
                   checkpoint)
     stored = read_store(spark, store, ADMITTED)
-    return stored if stored is not None else spark.createDataFrame([], ADMITTED)
+    return _first(stored) if stored is not None else spark.createDataFrame([], ADMITTED)
 
 
 def attendance_count_updates(raw_stream: DataFrame, delay_days: int = 2) -> DataFrame:
@@ -69,9 +84,6 @@ def attendance_count_updates(raw_stream: DataFrame, delay_days: int = 2) -> Data
             .select(F.to_date("day_start").alias("day"), "status", "events"))
 
 
-def stream_attendance_counts(raw_stream: DataFrame, log_path: str, checkpoint: str, delay_days: int = 2) -> DataFrame:
+def stream_attendance_counts(raw_stream: DataFrame, state: str, checkpoint: str, delay_days: int = 2) -> DataFrame:
     """Keep counts per (day, status) current; returns the latest counts."""
-    updates = attendance_count_updates(raw_stream, delay_days)
-    run_available(updates.writeStream.outputMode("update")
-                  .foreachBatch(lambda df, bid: write_updates(df, bid, log_path)), checkpoint)
-    return latest_values(raw_stream.sparkSession, log_path, ["day", "status"], COUNTS)
+    return keep_current(attendance_count_updates(raw_stream, delay_days), state, checkpoint, ["day", "status"], COUNTS)
