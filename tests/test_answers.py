@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from workpulse.operators import assistant, compliance, uploads
+from workpulse.operators import assistant, compliance, retrieval, uploads
+from workpulse.operators.search_index import digest_answers
+from workpulse.plans.dashboards import read_search_index, rebuild_search_index
 from workpulse.sources import clean_tasks, schemas
 
 DAY = "2024-03-15"
@@ -32,7 +34,7 @@ def test_names_count_only_where_no_id_matches(spark):
     assert sorted(r.emp_id for r in missing.collect()) == ["E2", "E4"]
 
 
-def test_fact_lines_and_daily_answers(spark):
+def test_fact_lines_and_daily_answers(spark, scratch):
     roster = _roster(spark, ("E1", "Ann Lee"), ("E2", "Bob Ray"), ("E3", "Cy Fox"), ("E4", "Di Orr"))
     checkins = _checkins(spark, ("E2", "WFO"), ("E1", "WFH"), ("E3", "On Leave"))
     blank = {f.name: None for f in schemas.RAW_TASKS.fields}
@@ -47,13 +49,38 @@ def test_fact_lines_and_daily_answers(spark):
     assert lines[6] == "Attendance: 3 of 4 employees present, 1 absent, ratio 75.0%."
     assert lines[7] == "Work modes today: 1 office, 1 home, 1 on leave."
 
-    asked = {"Who is on leave?": "Employees on leave on 2024-03-15 (1): Cy Fox (E3)",
-             "who checked-in today": "Checked in on 2024-03-15 (3): Bob Ray (E2), Ann Lee (E1), Cy Fox (E3)",
-             "attendance ratio": "Attendance on 2024-03-15: 3 of 4 present, 1 absent, ratio 75.0%.",
-             "list wfh": "Employees working from home on 2024-03-15 (1): Ann Lee (E1)",
-             "list wfo": "Employees working from office on 2024-03-15 (1): Bob Ray (E2)",
-             "who was absent": "Employees absent on 2024-03-15 (1): Di Orr (E4)"}
-    chat = spark.createDataFrame([(1, i, "user", q) for i, q in enumerate(asked)],
+    asked = {"Who is on leave?": ("agg_on_leave_today", "Employees on leave today (1):\nCy Fox (E3)"),
+             "who checked-in today": ("agg_checked_in_today", "Checked-in today (3):\nAnn Lee\nBob Ray\nCy Fox"),
+             "attendance ratio": ("agg_attendance_ratio_today", "Attendance ratio today: 75.0% (3/4 present)"),
+             "list wfh": ("agg_wfh_today", "Working from home (WFH) today (1):\nAnn Lee (E1)"),
+             "list wfo": ("agg_wfo_today", "In office (WFO) today (1):\nBob Ray (E2)"),
+             "who was absent": (None, "Absent today: 1\nDi Orr (E4)")}
+    chat = spark.createDataFrame([(1, i, "user", q) for i, q in enumerate([*asked, "employee dashboard orr", "tell me a joke"])],
                                  "session_id long, turn long, role string, content string")
-    answers = assistant.answer_questions(chat, roster, tasks, checkins, DAY).collect()
-    assert {r.question: r.answer for r in answers} == asked
+    rebuild_search_index(roster, tasks, checkins, DAY, scratch)
+    index = read_search_index(spark, scratch)
+    answers = {r.question: r for r in assistant.answer_questions(chat, roster, tasks, checkins, DAY, index).collect()}
+    assert {q: answers[q].answer for q in asked} == {q: answer for q, (_, answer) in asked.items()}
+    assert answers["employee dashboard orr"].emp_id == "E4" and answers["tell me a joke"].answer == retrieval.CLARIFY_ANSWER
+    intents = retrieval.classify_questions(retrieval.user_questions(chat), roster)
+    daily = assistant.answer_daily_questions(intents, index.answers)
+    assert {r.question: (r.doc_id, r.answer) for r in daily.collect()} == asked
+
+
+def test_a_day_without_checkins(spark):
+    roster = _roster(spark, ("E1", "Ann Lee"), ("E2", " "))
+    answers = {r.intent: r.answer for r in digest_answers(roster, _checkins(spark, ("E1", "WFO")), "2024-03-16").collect()}
+    nothing = "No matching information found."
+    assert answers == {"leave": nothing, "checked_in": nothing, "wfh": nothing, "wfo": nothing,
+                       "ratio": "Attendance ratio today: 0.0% (0/2 present)", "absent": "Absent today: 2\nAnn Lee (E1)\n  (E2)"}
+
+
+def test_only_the_words_of_the_questions_are_read(spark, scratch):
+    roster = _roster(spark, *[(f"E{i}", f"Ann{i} Lee") for i in range(50)])
+    blank = {f.name: None for f in schemas.RAW_TASKS.fields} | dict(seq=1, name="Bo")
+    rebuild_search_index(roster, clean_tasks(spark.createDataFrame([blank], schemas.RAW_TASKS)), _checkins(spark, ("E1", "WFO")), DAY, scratch)
+    index = read_search_index(spark, scratch)
+    asked = spark.createDataFrame([("ann7",)], "question string")
+    found = retrieval.search_postings(asked, index.postings, index.documents, 1)
+    assert [r.doc_id for r in found.collect()] == ["E7"]
+    assert "dynamicpruning" in found._jdf.queryExecution().toString()

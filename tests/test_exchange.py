@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reference_check import data_dir
 from workpulse.operators import assistant, attendance
-from workpulse.plans.dashboards import publish_dashboards, read_dashboard, rebuild_search_index
+from workpulse.plans.dashboards import publish_dashboards, read_dashboard, read_search_index, rebuild_search_index
 from workpulse.plans.exports import export_csv
 from workpulse.plans.repairs import remove_double_submissions
 from workpulse.sources import Tables, clean_tasks, schemas
@@ -117,8 +117,9 @@ def test_company_answers(spark, question, answer):
 
 def test_employee_answer_is_logged(spark, scratch):
     chat = spark.createDataFrame([("user", "How is employee Ann Lee doing?")], "role string, content string")
-    answers = assistant.answer_questions(chat, _roster(spark, ("E1", "Ann Lee")), _tasks(spark, {"name": "Ann Lee"}),
-                                         _checkins(spark, ("E1", "WFO", NINE, "")), "2024-03-15")
+    tables = _roster(spark, ("E1", "Ann Lee")), _tasks(spark, {"name": "Ann Lee"}), _checkins(spark, ("E1", "WFO", NINE, ""))
+    rebuild_search_index(*tables, "2024-03-15", os.path.join(scratch, "index"))
+    answers = assistant.answer_questions(chat, *tables, "2024-03-15", read_search_index(spark, os.path.join(scratch, "index")))
     (row,) = assistant.log_answers(answers, os.path.join(scratch, "history")).collect()
     assert row.emp_id == "E1" and "Today: WFO." in row.answer and "Tasks: 1 total, 1 completed" in row.answer
     turns = spark.read.parquet(os.path.join(scratch, "history")).orderBy("part").collect()

@@ -2,8 +2,8 @@
 
 These build on the table operators: the dossier and profile documents are
 roster rows left-joined to rolling attendance and the performance profile;
-daily answers come from the attendance digest; open questions search the
-profile documents.  Each intent is one join, and the answers are unioned.
+answers about the day and open questions both come from the
+stored search index.  Each intent is one join, and the answers are unioned.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from . import attendance as att
 from . import profiles
 from . import retrieval
 from . import tasks as task_ops
+from .postings import SEARCH_DEPTH, SearchIndex
 
 
 def _date(value) -> Column:
@@ -148,66 +149,38 @@ def work_context(tasks: DataFrame, checkins: DataFrame, roster: DataFrame, as_of
         (F.col("line_no") + 1).cast("int").alias("line_no"), "text")
 
 
-def _digest_answers(roster: DataFrame, checkins: DataFrame, as_of) -> DataFrame:
-    """(intent, answer) for the six daily intents, from the first-check-in digest."""
-    g = att.attendance_digest(checkins, roster, as_of)
-    d = F.date_format(_date(as_of), "yyyy-MM-dd")
+def answer_daily_questions(intents: DataFrame, answers: DataFrame) -> DataFrame:
+    """(question, intent, doc_id, answer) for the questions about the day.
 
-    def listing(title: str, col: str) -> Column:
-        return F.when(F.size(col) == 0, F.format_string("No employees %s on %s.", F.lit(title), d)).otherwise(
-            F.format_string("Employees %s on %s (%d): %s", F.lit(title), d, F.size(col), F.array_join(col, ", ")))
-
-    everyone = F.concat(F.col("wfo"), F.col("wfh"), F.col("on_leave"))
-    return g.select(F.inline(F.array(
-        F.struct(F.lit("leave").alias("intent"), listing("on leave", "on_leave").alias("answer")),
-        F.struct(F.lit("checked_in").alias("intent"),
-                 F.when(F.size(everyone) == 0, F.format_string("Nobody has checked in on %s.", d))
-                 .otherwise(F.format_string("Checked in on %s (%d): %s", d, F.col("present"),
-                                            F.array_join(everyone, ", "))).alias("answer")),
-        F.struct(F.lit("ratio").alias("intent"),
-                 F.format_string("Attendance on %s: %d of %d present, %d absent, ratio %s%%.", d,
-                                 F.col("present"), F.col("total"), F.col("absent"),
-                                 F.col("ratio").cast("string")).alias("answer")),
-        F.struct(F.lit("wfh").alias("intent"), listing("working from home", "wfh").alias("answer")),
-        F.struct(F.lit("wfo").alias("intent"), listing("working from office", "wfo").alias("answer")),
-        F.struct(F.lit("absent").alias("intent"), listing("absent", "absent_list").alias("answer")))))
+    ``intents`` comes from classify_questions, ``answers`` from the search index.
+    """
+    return intents.join(answers, "intent").select("question", "intent", "doc_id", "answer")
 
 
 def answer_questions(chat_log: DataFrame, roster: DataFrame, tasks: DataFrame, checkins: DataFrame, as_of,
-                     search_depth: int = 10) -> DataFrame:
+                     index: SearchIndex) -> DataFrame:
     """Answer each distinct user question by intent.
 
-    employee: the linked employee's dossier.  Daily intents: the digest line.
-    search: the dossier of the best-scoring employee document among the top
-    ``search_depth``.  clarify: a request to rephrase.  Blank lines are
-    removed from answers.  The answer's plan reads the roster-sized employee
-    facts twice, so they are written to the checkpoint folder first.
+    employee: the linked employee's dossier.  Questions about the day: the answer
+    that the search index has for all who ask.  search: the dossier of the first
+    employee among the best documents of the index.  clarify: a request to
+    rephrase.  Blank lines are removed from answers.
     """
     questions = retrieval.user_questions(chat_log)
-    # Roster-sized facts feed both the dossiers and the searchable documents.
     shared_dir(roster.sparkSession)
-    facts = employee_facts(roster, tasks, checkins, as_of).checkpoint()
-    found = retrieval.link_employees(questions, roster)
-    intents = retrieval.classify_questions(questions, roster, found)
-    dossier = employee_dossier(roster, tasks, checkins, as_of, facts).select(
-        "emp_id", F.col("answer").alias("dossier"))
-    links = found.select("question", F.col("emp_id").alias("linked"))
-    docs = employee_documents(roster, tasks, checkins, as_of, facts).select("doc_id", "text", "ord")
-    searched = intents.where(F.col("intent") == "search").select("question")
-    hits = (retrieval.search_documents(searched, docs, search_depth).where(F.col("rank") == 1)
-            .select("question", F.col("doc_id").alias("found")))
-    daily = _digest_answers(roster, checkins, as_of)
-    joined = (intents.join(links, "question", "left").join(hits, "question", "left")
-              .join(daily, "intent", "left"))
-    who = F.when(F.col("intent") == "employee", F.col("linked")).when(F.col("intent") == "search", F.col("found"))
-    with_who = joined.withColumn("emp_id", who)
-    answered = with_who.join(dossier, "emp_id", "left")
-    answer = (F.when(F.col("intent").isin(*retrieval.DAILY_INTENTS), F.col("answer"))
-              .when(F.col("intent").isin("employee", "search"),
-                    F.coalesce(F.col("dossier"), F.lit("I could not find a matching employee.")))
-              .otherwise(F.lit(retrieval.CLARIFY_ANSWER)))
-    cleaned = F.regexp_replace(answer, r"\n\s*\n+", "\n")
-    return answered.select("question", "intent", "emp_id", cleaned.alias("answer"))
+    found = retrieval.link_employees(questions, roster).checkpoint()
+    intents = retrieval.classify_questions(questions, roster, found).checkpoint()
+    asked = intents.where(F.col("intent") == "search").select("question")
+    hits = retrieval.search_postings(asked, index.postings, index.documents, SEARCH_DEPTH).join(
+        roster.select(F.col("emp_id").alias("doc_id")), "doc_id", "left_semi")
+    who = found.join(intents.where(F.col("intent") == "employee"), "question", "left_semi").select("question", "emp_id").unionByName(
+        hits.groupBy("question").agg(F.min_by("doc_id", "rank").alias("emp_id")))
+    dossier = employee_dossier(roster, tasks, checkins, as_of).select("emp_id", F.col("answer").alias("dossier"))
+    daily = answer_daily_questions(intents, index.answers).select("question", F.col("answer").alias("daily"))
+    answered = intents.join(who.join(dossier, "emp_id"), "question", "left").join(daily, "question", "left")
+    answer = F.coalesce("daily", "dossier", F.when(F.col("intent") == "clarify", F.lit(retrieval.CLARIFY_ANSWER)),
+                        F.lit("I could not find a matching employee."))
+    return answered.select("question", "intent", "emp_id", F.regexp_replace(answer, r"\n\s*\n+", "\n").alias("answer"))
 
 
 #: Phrases that choose a company-wide answer; the first rule with one in the question counts.

@@ -2,9 +2,8 @@
 
 Documents are ``(doc_id, text)`` rows.  Tokens are lower-cased runs of
 non-white-space, punctuation kept.  Vectors are L2-normalized term counts
-(no IDF).  Search joins question terms with document terms, so only
-documents sharing a term are scored; ``row_number() <= k`` lets Spark apply a
-per-partition top-k before the shuffle.  Employee links and intent rules
+(no IDF).  Search goes through postings with a bound per block, see
+:mod:`workpulse.operators.postings`.  Employee links and intent rules
 are substring tests run through the n-gram containment join.
 """
 
@@ -16,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import name_key, strip_ws
+from ..session import shared_dir
+from .postings import Postings, best_documents, build_postings
 from .ranking import positions
 from .textmatch import containment_pairs
 
@@ -61,11 +62,9 @@ def _normalized(counts: DataFrame, key: str) -> DataFrame:
     return counts.withColumn("weight", F.col("count") / norm)
 
 
-def term_vectors(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """(doc_id, term, count, weight) with unit length per document; terms
-    outside the vocabulary are dropped before normalizing."""
-    known = tokens(docs).join(vocabulary.select("term"), "term", "left_semi")
-    counts = known.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("count"))
+def term_vectors(docs: DataFrame) -> DataFrame:
+    """(doc_id, term, count, weight) with unit length per document."""
+    counts = tokens(docs).groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("count"))
     return _normalized(counts, "doc_id").select("doc_id", "term", "count", "weight")
 
 
@@ -84,21 +83,24 @@ def search_documents(questions: DataFrame, docs: DataFrame, k: int = 5) -> DataF
     places: the k first documents in order are the only zero-score
     candidates any question can need, so they are the padding.
     """
-    vocabulary = tokens(docs).select("term").distinct()
-    vectors = term_vectors(docs, vocabulary)
-    qv = question_vectors(questions, vocabulary)
-    # Products summed at a fixed decimal scale: exact and order-free, so
-    # equal scores stay equal and ties fall to document order.
-    scored = (qv.join(vectors, "term").groupBy("question", "doc_id")
-              .agg(F.sum((F.col("qw") * F.col("weight")).cast("decimal(38,18)")).cast("double").alias("score")))
+    # The postings are read in several steps; what they are made of is computed once.
+    shared_dir(docs.sparkSession)
+    vectors = term_vectors(docs).checkpoint()
+    postings = build_postings(vectors, docs, k)
+    return search_postings(questions, postings, docs, k)
+
+
+def search_postings(questions: DataFrame, postings: Postings, docs: DataFrame, k: int) -> DataFrame:
+    """:func:`search_documents` over postings that are there already."""
+    asked = question_vectors(questions, postings.blocks.select("term").distinct())
+    found = best_documents(asked, postings, k).select("question", "doc_id", "ord", F.col("score").cast("double").alias("score"))
     # Bounded padding: at most k documents per question.
     first_docs = docs.select("doc_id", "ord").orderBy("ord").limit(int(k))
-    padding = questions.select("question").distinct().crossJoin(first_docs.select("doc_id")) \
-        .withColumn("score", F.lit(0.0))
-    best = scored.unionByName(padding).groupBy("question", "doc_id").agg(F.max("score").alias("score"))
-    ranked = best.join(docs.select("doc_id", "ord"), "doc_id").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("question").orderBy(F.col("score").desc(), F.col("ord"))))
-    return ranked.where(F.col("rank") <= int(k)).select("question", "rank", "doc_id", "score")
+    padding = questions.select("question").distinct().crossJoin(first_docs).withColumn("score", F.lit(0.0))
+    best = found.unionByName(padding).groupBy("question", "doc_id", "ord").agg(F.max("score").alias("score"))
+    order = Window.partitionBy("question").orderBy(F.col("score").desc(), F.col("ord"))
+    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= int(k)).select(
+        "question", "rank", "doc_id", "score")
 
 
 def user_questions(chat_log: DataFrame) -> DataFrame:

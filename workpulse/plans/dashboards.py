@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import tasks as task_ops
-from ..operators.search_index import search_index
-from ..session import run_dir
+from ..operators.postings import Postings, SearchIndex
+from ..operators.search_index import build_index, search_index
+from ..session import run_dir, shared_dir
 
 LISTING = "table string, path string, rows bigint"
 
 
-def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, part: str = "") -> DataFrame:
     """Write ``tables`` into a new run folder below ``out_dir``, and their listing last.
 
+    Tables with a column ``part`` are partitioned by it.
+
     :func:`read_dashboard` takes the newest run that has its listing, so a
     half-written run never replaces the one before.
     Returns that listing: (table, path, rows)."""
@@ -24,7 +27,10 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
     listing = None
     for name, df in tables.items():
         path = os.path.join(run, name)
-        df.write.parquet(path)
+        if part in df.columns:
+            df.hint("rebalance", part).write.partitionBy(part).parquet(path)
+        else:
+            df.write.parquet(path)
         counted = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), F.lit(path).alias("path"), "rows")
         listing = counted if listing is None else listing.unionByName(counted)
@@ -49,12 +55,22 @@ def publish_dashboards(tasks: DataFrame, as_of, out_dir: str) -> DataFrame:
 
 
 def rebuild_search_index(roster: DataFrame, tasks: DataFrame, checkins: DataFrame, as_of, out_dir: str) -> DataFrame:
-    """Replace the search index below ``out_dir`` as a whole; returns the new one."""
+    """Replace the search index below ``out_dir`` as a whole; returns the terms of the new one."""
     spark = roster.sparkSession
-    publish_tables(spark, {"search_index": search_index(roster, tasks, checkins, as_of)}, out_dir)
+    shared_dir(spark)
+    terms = search_index(roster, tasks, checkins, as_of).checkpoint()
+    index = build_index(terms, roster, checkins, as_of)
+    publish_tables(spark, {"search_index": terms, **index.postings._asdict(), "documents": index.documents,
+                           "answers": index.answers}, out_dir, "bucket")
     return read_dashboard(spark, out_dir, "search_index")
 
 
+def read_search_index(spark: SparkSession, out_dir: str) -> SearchIndex:
+    """The index that :func:`rebuild_search_index` wrote last; its postings are partitioned by term."""
+    tables = {name: read_dashboard(spark, out_dir, name) for name in (*Postings._fields, "documents", "answers")}
+    return SearchIndex(Postings(*[tables[name] for name in Postings._fields]), tables["documents"], tables["answers"])
+
+
 def read_dashboard(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """``table`` as the newest complete run below ``out_dir`` wrote it."""
     listings = spark.read.schema(LISTING).parquet(os.path.join(out_dir, "run-*", "listing"))

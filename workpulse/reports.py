@@ -428,19 +428,44 @@ def work_context(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataF
     return assistant_ops.work_context(t.tasks(), t.checkins(), t.roster(), as_of)
 
 
+def _index_dir(spark: SparkSession, folder: str, as_of) -> str:
+    """Where the search index of a day over the present tables is stored."""
+    from .session import job_dir
+    from .sources.tables import files_version
+    return job_dir(spark, "search_index", _folder_id(folder), f"as_of={as_of}",
+                   files_version(spark, folder, "staff", "tasks", "checkins"))
+
+
+def _search_index(spark: SparkSession, folder: str, as_of):
+    """The stored search index of a day; built only if the tables have changed since."""
+    from .plans.dashboards import read_search_index
+    from .sources.stores import latest_run
+    path = _index_dir(spark, folder, as_of)
+    if latest_run(spark, path, "listing") is None:
+        rebuild_search_index(spark, folder, as_of)
+    return read_search_index(spark, path)
+
+
 def rebuild_search_index(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The terms of all staff profiles and daily digests, stored in place of the earlier index."""
     from .plans.dashboards import rebuild_search_index as run
-    from .session import job_dir
     t = _t(spark, folder)
-    return run(t.roster(), t.tasks(), t.checkins(), as_of, job_dir(spark, "search_index", _folder_id(folder)))
+    return run(t.roster(), t.tasks(), t.checkins(), as_of, _index_dir(spark, folder, as_of))
+
+
+def answer_daily_questions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Answers to the logged questions about the day, from the digests in the search index."""
+    t = _t(spark, folder)
+    intents = retrieval_ops.classify_questions(retrieval_ops.user_questions(t.raw("chat_log")), t.roster())
+    return assistant_ops.answer_daily_questions(intents, _search_index(spark, folder, as_of).answers)
 
 
 def answer_chat_questions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Answers to the logged questions; each question and answer also goes to the chat history."""
     from .session import fresh_dir
     t = _t(spark, folder)
-    answers = assistant_ops.answer_questions(t.raw("chat_log"), t.roster(), t.tasks(), t.checkins(), as_of)
+    answers = assistant_ops.answer_questions(t.raw("chat_log"), t.roster(), t.tasks(), t.checkins(), as_of,
+                                             _search_index(spark, folder, as_of))
     return assistant_ops.log_answers(answers, fresh_dir(spark, "chat_history", _folder_id(folder)))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import schemas
 
@@ -17,6 +18,16 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def files_version(spark: SparkSession, folder: str, *names: str) -> str:
+    """A short text that changes whenever a file of the given tables is added, removed or rewritten.
+
+    Only the files' paths, sizes and times are read.
+    """
+    files = spark.read.format("binaryFile").load([table_path(folder, name) for name in names])
+    seen = files.agg(F.count("*"), F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0))).first()
+    return f"{seen[0]}-{seen[1] & 2**64 - 1:016x}"
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin a scan that has fewer partitions than the cluster has cores.
 
@@ -25,14 +36,8 @@ def spread(df: DataFrame) -> DataFrame:
     is checked (file metadata, no job); large tables already have enough
     splits and are left untouched.
     """
-    spark = df.sparkSession
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            return df.repartition(cores)
-    except Exception:
-        pass
-    return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def read_raw(spark: SparkSession, folder: str, name: str, spread_scan: bool = True) -> DataFrame:
