@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import contextlib
+import glob
 import io
+import os
+import re
 
 import pytest
 
 from reference_check import data_dir
 from workpulse import reports
+from workpulse.operators.issues import issue_payloads
+from workpulse.plans.ingest import current_task_store
 
 READ_ONLY = ["leaderboard", "employee_summary", "weekly_summary", "employee_scorecard", "performance_profile",
              "daily_attendance_stats", "attendance_board", "attendance_digest", "rolling_attendance",
@@ -43,3 +48,26 @@ def test_password_hash_is_never_read(spark):
 def test_column_pruning(spark):
     text = plan_text(reports.daily_submissions(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<report_date:string>" in text
+
+
+@pytest.mark.parametrize("name", ["filter_tasks", "weekly_totals", "missing_reporters", "missing_by_email", "submission_rate",
+                                  "reminder_outbox"])
+def test_dated_reports_read_their_days_only(spark, name):
+    text = plan_text(getattr(reports, name)(spark, data_dir("sf0.001")))
+    assert re.search(r"PartitionFilters: \[isnotnull\(report_date", text)
+
+
+def test_payloads_of_a_week_read_that_week(spark):
+    tasks = reports._dated_tasks(spark, data_dir("sf0.001"))
+    assert re.search(r"PartitionFilters: \[isnotnull\(report_date", plan_text(issue_payloads(tasks, "2024-03-08", "2024-03-15", "OPS")))
+
+
+def test_the_store_takes_in_new_files_only(spark, scratch):
+    folder, store = os.path.join(scratch, "tables"), os.path.join(scratch, "store")
+    raw = spark.read.parquet(data_dir("sf0.001") + "/tasks.parquet")
+    raw.where("seq < 100").write.parquet(folder + "/tasks.parquet")
+    assert current_task_store(spark, folder, store).count() == 100
+    written = set(glob.glob(store + "/*/*.parquet"))
+    assert current_task_store(spark, folder, store).count() == 100 and set(glob.glob(store + "/*/*.parquet")) == written
+    raw.where("seq between 100 and 149").write.mode("append").parquet(folder + "/tasks.parquet")
+    assert current_task_store(spark, folder, store).count() == 150 and set(glob.glob(store + "/*/*.parquet")) > written

@@ -62,40 +62,6 @@ def employee_documents(roster: DataFrame, tasks: DataFrame, checkins: DataFrame,
                     meta.alias("meta"), F.col("position").alias("ord"))
 
 
-def aggregate_documents(roster: DataFrame, checkins: DataFrame, as_of) -> DataFrame:
-    """Five daily digest texts for as_of: checked in (names sorted), on leave,
-    office and home (every event in arrival order) and the ratio."""
-    day = checkins.where(F.col("day") == _date(as_of))
-    look = att.roster_lookup(roster)
-    named = day.join(look, day["emp_id"] == look["rkey"], "left").select(
-        "line_no", "status", "emp_id", F.coalesce(F.col("r_name"), F.col("emp_id")).alias("who"))
-
-    def events(status: str) -> Column:
-        items = F.collect_list(F.when(F.col("status") == status, F.struct("line_no", "who")))
-        return F.array_join(F.transform(F.array_sort(items), lambda x: x["who"]), ", ")
-
-    lists = named.agg(F.array_join(F.array_sort(F.collect_set("who")), ", ").alias("checked_in"),
-                      events(att.LEAVE).alias("on_leave"), events(att.WFO).alias("wfo"),
-                      events(att.WFH).alias("wfh"), F.count_distinct("emp_id").alias("present"))
-    total = roster.agg(F.count(F.lit(1)).alias("total"))
-    d = F.date_format(_date(as_of), "yyyy-MM-dd")
-    from ..functions import percent
-    docs = lists.crossJoin(total).select(F.inline(F.array(
-        F.struct(F.lit("checked_in").alias("doc_id"),
-                 F.format_string("Employees checked in on %s: %s", d, F.col("checked_in")).alias("text")),
-        F.struct(F.lit("on_leave").alias("doc_id"),
-                 F.format_string("Employees on leave on %s: %s", d, F.col("on_leave")).alias("text")),
-        F.struct(F.lit("wfo").alias("doc_id"),
-                 F.format_string("Employees working from office on %s: %s", d, F.col("wfo")).alias("text")),
-        F.struct(F.lit("wfh").alias("doc_id"),
-                 F.format_string("Employees working from home on %s: %s", d, F.col("wfh")).alias("text")),
-        F.struct(F.lit("ratio").alias("doc_id"), F.format_string(
-            "Attendance ratio on %s: %d of %d employees checked in (%s%%).", d, F.col("present"), F.col("total"),
-            percent(F.col("present"), F.col("total"), 1).cast("string")).alias("text")))))
-    return docs.select(F.concat(F.lit("digest:"), F.col("doc_id")).alias("doc_id"), F.lit("digest").alias("kind"),
-                       "text")
-
-
 def employee_dossier(roster: DataFrame, tasks: DataFrame, checkins: DataFrame, as_of,
                      facts: DataFrame | None = None) -> DataFrame:
     """Per employee: details, today, 7- and 30-day attendance and performance,

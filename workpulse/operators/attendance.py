@@ -35,17 +35,21 @@ def _ts(value) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
+def _between(start: Column, end: Column) -> Column:
+    return ((F.col("ts") >= start.cast("timestamp_ntz"))
+            & (F.col("ts") < F.date_add(end, 1).cast("timestamp_ntz")))
+
+
 def _days(start, end) -> Column:
     """Days start..end, stated on ``day`` and again as a ``ts`` range: the
     range reaches the Parquet scan as pushed filters (row-group skipping),
     which a predicate on the derived day cannot."""
     start_c, end_c = _date(start), _date(end)
-    ts_range = ((F.col("ts") >= start_c.cast("timestamp_ntz"))
-                & (F.col("ts") < F.date_add(end_c, 1).cast("timestamp_ntz")))
-    return ts_range & F.col("day").between(start_c, end_c)
+    return _between(start_c, end_c) & F.col("day").between(start_c, end_c)
 
 
-def _on(as_of) -> Column:
+def on_day(as_of) -> Column:
+    """Check-ins of one day, see :func:`_days`."""
     return _days(as_of, as_of)
 
 
@@ -89,14 +93,14 @@ def current_status(roster: DataFrame, checkins: DataFrame) -> DataFrame:
 
 def absentees(roster: DataFrame, checkins: DataFrame, as_of) -> DataFrame:
     """Roster members (admins included) with no check-in on as_of."""
-    present = checkins.where(_on(as_of)).select(F.col("emp_id").alias("cid"))
+    present = checkins.where(on_day(as_of)).select(F.col("emp_id").alias("cid"))
     people = roster.select("emp_id", "name")
     return people.join(present, F.upper(people["emp_id"]) == present["cid"], "left_anti")
 
 
 def already_checked_in(roster: DataFrame, raw_checkins: DataFrame, as_of) -> DataFrame:
     """Roster IDs equal, exactly as typed, to a raw check-in ID on as_of."""
-    today = raw_checkins.where(F.to_date("ts") == _date(as_of)).select(F.col("emp_id").alias("cid"))
+    today = raw_checkins.where(_between(_date(as_of), _date(as_of))).select(F.col("emp_id").alias("cid"))
     ids = roster.select("emp_id")
     return ids.join(today, ids["emp_id"] == today["cid"], "left_semi")
 
@@ -188,7 +192,7 @@ def attendance_history(checkins: DataFrame, now, days: int = 30, emp_id: str | N
 
 def first_checkins(checkins: DataFrame, as_of) -> DataFrame:
     """Each employee's first check-in of as_of (smallest line_no)."""
-    return (checkins.where(_on(as_of)).groupBy("emp_id")
+    return (checkins.where(on_day(as_of)).groupBy("emp_id")
             .agg(F.min_by(F.struct("line_no", "status", "check_in_time"), "line_no").alias("r"))
             .select("emp_id", "r.line_no", "r.status", "r.check_in_time"))
 
@@ -222,7 +226,7 @@ def checkin_display(checkins: DataFrame) -> DataFrame:
 
 def daily_attendance_stats(checkins: DataFrame, roster: DataFrame, as_of) -> DataFrame:
     """One row of headline attendance for as_of; events per mode, people present."""
-    day = checkins.where(_on(as_of)).agg(
+    day = checkins.where(on_day(as_of)).agg(
         F.count_distinct("emp_id").alias("present"),
         F.count_if(F.col("status") == WFO).alias("wfo"),
         F.count_if(F.col("status") == WFH).alias("wfh"),
@@ -237,7 +241,7 @@ def daily_attendance_stats(checkins: DataFrame, roster: DataFrame, as_of) -> Dat
 
 def attendance_board(checkins: DataFrame, roster: DataFrame, as_of) -> DataFrame:
     """Each employee's latest check-in of as_of, with the share of known statuses."""
-    latest = (checkins.where(_on(as_of)).groupBy("emp_id")
+    latest = (checkins.where(on_day(as_of)).groupBy("emp_id")
               .agg(F.max_by(F.struct("status", "notes", "check_in_time"),
                             F.struct(F.col("ts"), -F.col("line_no"))).alias("r"))
               .select("emp_id", "r.status", "r.notes", "r.check_in_time"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import performance_rating
 from . import attendance as att
-from .assistant import _date, employee_facts
+from .assistant import employee_facts
 from .postings import SEARCH_DEPTH, SearchIndex, build_postings
 from .retrieval import tokens
 
@@ -32,7 +32,7 @@ NOTHING = "No matching information found."
 
 def profile_texts(roster: DataFrame, tasks: DataFrame, checkins: DataFrame, as_of) -> DataFrame:
     """(doc_id, text): one profile per roster employee, with figures of ``as_of``."""
-    last = (checkins.where(F.col("day") == _date(as_of)).groupBy(F.col("emp_id").alias("cid"))
+    last = (checkins.where(att.on_day(as_of)).groupBy(F.col("emp_id").alias("cid"))
             .agg(F.max_by("check_in_time", "line_no").alias("check_in_time")))
     facts = employee_facts(roster, tasks, checkins, as_of)
     facts = facts.join(last, F.upper(facts["emp_id"]) == last["cid"], "left")
@@ -50,7 +50,7 @@ def profile_texts(roster: DataFrame, tasks: DataFrame, checkins: DataFrame, as_o
 
 def digest_entries(roster: DataFrame, checkins: DataFrame, as_of) -> DataFrame:
     """(doc_id, place, entry): what the digests of ``as_of`` list, with a place to sort by."""
-    today = att.enrich_attendance(checkins.where(F.col("day") == _date(as_of)), roster).withColumn(
+    today = att.enrich_attendance(checkins.where(att.on_day(as_of)), roster).withColumn(
         "name", F.coalesce("name", "emp_id"))
     everyone = today.groupBy("emp_id").agg(F.min("name").alias("name")).select(
         F.lit(EVERYONE[0]).alias("doc_id"), F.struct(F.col("name").alias("by_name"), F.lit(0).cast("long").alias("line_no"),

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import run_dir
 from ..sources import clean_checkins, clean_tasks, load_roster, schemas
-from ..sources.stores import append_new
+from ..sources.stores import append_new, latest_run
+from ..sources.tables import files_version, read_raw
 
 
 def ingest_task_workbooks(raw_tasks: DataFrame, store: str) -> DataFrame:
@@ -16,6 +18,20 @@ def ingest_task_workbooks(raw_tasks: DataFrame, store: str) -> DataFrame:
     return append_new(clean_tasks(raw_tasks), store, schemas.TASKS, "seq", "report_date")
 
 
+def current_task_store(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """The task store at ``store``, after taking in what is new in ``folder``.
+
+    Whoever needs a few days of tasks reads only their partitions, where the raw
+    table would have to be read and cleaned as a whole.  As long as the table's
+    files stay as they were at the last ingestion, nothing is ingested.
+    """
+    seen = f"{store}-taken/{files_version(spark, folder, 'tasks')}"
+    if latest_run(spark, seen, "done") is None:
+        ingest_task_workbooks(read_raw(spark, folder, "tasks"), store)
+        spark.range(1).write.parquet(f"{run_dir(seen)}/done")
+    return spark.read.schema(schemas.TASKS).parquet(store).select(*schemas.TASKS.names)
+
+
 def ingest_checkin_log(raw_checkins: DataFrame, store: str) -> DataFrame:
     """Clean the check-in log and append it to the attendance store
     (partitioned by day); line numbers already stored are skipped."""
@@ -25,7 +41,6 @@ def ingest_checkin_log(raw_checkins: DataFrame, store: str) -> DataFrame:
 def load_staff_roster(raw_staff: DataFrame, out_dir: str) -> DataFrame:
     """Write the roster dimension (no password hashes, no demo accounts) into
     a new run folder below ``out_dir`` and return it as written."""
-    from ..session import run_dir
     path = run_dir(out_dir)
     load_roster(raw_staff).write.parquet(path)
     return raw_staff.sparkSession.read.schema(schemas.ROSTER).parquet(path)

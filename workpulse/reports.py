@@ -36,6 +36,13 @@ def _t(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
 
+def _dated_tasks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tasks from the store by report date, for reports that need a few days only."""
+    from .plans.ingest import current_task_store
+    from .session import job_dir
+    return current_task_store(spark, folder, job_dir(spark, "task_store", _folder_id(folder)))
+
+
 # ------------------------------------------------------------------ task dashboards
 
 def employee_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +62,7 @@ def weekly_summary(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Dat
 
 
 def weekly_totals(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return task_ops.weekly_totals(_t(spark, folder).tasks(), as_of)
+    return task_ops.weekly_totals(_dated_tasks(spark, folder), as_of)
 
 
 def task_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +122,7 @@ def flag_support_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_tasks(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, **filters) -> DataFrame:
-    return task_ops.filter_tasks(_t(spark, folder).tasks(), as_of, **filters)
+    return task_ops.filter_tasks(_dated_tasks(spark, folder), as_of, **filters)
 
 
 def search_rows(spark: SparkSession, folder: str, pattern: str = DEFAULT_SEARCH) -> DataFrame:
@@ -235,7 +242,7 @@ def reporting_roster(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_reporters(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _t(spark, folder)
-    return comp_ops.missing_reporters(t.roster(), t.tasks(), as_of)
+    return comp_ops.missing_reporters(t.roster(), _dated_tasks(spark, folder), as_of)
 
 
 def contact_directory(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,20 +251,20 @@ def contact_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_by_email(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _t(spark, folder)
-    return comp_ops.missing_by_email(comp_ops.contact_directory(t.raw("contact_lists")), t.tasks(), as_of)
+    return comp_ops.missing_by_email(comp_ops.contact_directory(t.raw("contact_lists")), _dated_tasks(spark, folder), as_of)
 
 
 def submission_rate(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _t(spark, folder)
     directory = comp_ops.contact_directory(t.raw("contact_lists"))
-    return comp_ops.submission_rate(directory, comp_ops.missing_by_email(directory, t.tasks(), as_of))
+    return comp_ops.submission_rate(directory, comp_ops.missing_by_email(directory, _dated_tasks(spark, folder), as_of))
 
 
 def reminder_outbox(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, channels=("email",),
                     admin_address: str = "admin@corp.example") -> DataFrame:
     t = _t(spark, folder)
     directory = comp_ops.contact_directory(t.raw("contact_lists"))
-    missing = comp_ops.missing_by_email(directory, t.tasks(), as_of)
+    missing = comp_ops.missing_by_email(directory, _dated_tasks(spark, folder), as_of)
     return comp_ops.reminder_outbox(missing, directory, as_of, channels, admin_address)
 
 
@@ -266,7 +273,7 @@ def daily_reminder_run(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, **
     from .session import job_dir
     t = _t(spark, folder)
     out = job_dir(spark, "outbox", _folder_id(folder), f"report_date={as_of}")
-    return run(t.tasks(), t.raw("contact_lists"), as_of, out_dir=out, **kw)
+    return run(_dated_tasks(spark, folder), t.raw("contact_lists"), as_of, out_dir=out, **kw)
 
 
 # ------------------------------------------------------------------ tracker exchange
@@ -312,7 +319,7 @@ def export_issue_payloads(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
     from .session import job_dir
     start, end = _range(as_of, 7)
     out = job_dir(spark, "payloads", _folder_id(folder), f"{start}_{end}_{template}")
-    return export(_t(spark, folder).tasks(), out, start=start, end=end, project_key=project_key,
+    return export(_dated_tasks(spark, folder), out, start=start, end=end, project_key=project_key,
                   issue_type=issue_type, app_label=app_label, template=template)
 
 
@@ -414,8 +421,10 @@ def employee_documents(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) ->
 
 
 def aggregate_documents(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The day's digests as the search index takes them in: for each its heading, then a row per entry."""
+    from .operators.search_index import digest_texts
     t = _t(spark, folder)
-    return assistant_ops.aggregate_documents(t.roster(), t.checkins(), as_of)
+    return digest_texts(t.roster(), t.checkins(), as_of)
 
 
 def employee_dossier(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
