@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["tasks", "checkins", "staff", "contact_lists", "upload_files", "upload_rows",
-          "tracker_issues", "issue_transitions", "transition_requests", "chat_log", "sync_results"]
+          "tracker_issues", "issue_transitions", "transition_requests", "chat_log", "sync_results", "checkin_forms"]
 
 
 def data_dir(scale: str) -> str:

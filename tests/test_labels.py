@@ -39,3 +39,23 @@ def test_labels_stay_unique_when_a_name_looks_numbered(spark):
     long = ["Alexandria Montgomery-Smith", "Alexandria Montgomerz", "Alexandria Montgome 2"]
     labels = [r.label for r in unique_export_labels(_tasks(spark, long)).collect()]
     assert len(set(labels)) == len(labels) and all(len(x) <= 31 for x in labels)
+
+
+def test_many_rivals_get_the_labels_of_one_by_one_assignment(spark):
+    # Names made up for the test: most share 19 characters, some look numbered already.
+    names = [f"Alexandria Montgome{a}{b}-{i}" for i, (a, b) in enumerate((a, b) for a in "abcdefgh " for b in "xyz 234567890" * 9)]
+    names[5:5] = ["Alexandria Montgome 2", "Alexandria Montgom 12", "Alexandria Montgom 103", "Alexandria Mont"]
+    taken = {}
+    for name in names:
+        label, k = name[:21] + " Dashboard", 1
+        while label in taken.values():
+            k += 1
+            label = f"{name[:31][:21 - len(f' {k}')]} {k} Dashboard"
+        taken[name] = label
+    assert {r.name: r.label for r in unique_export_labels(_tasks(spark, names)).collect()} == taken
+    files = {}
+    for name in names:
+        base = name.strip()
+        label = next(x for x in [base, *(f"{base} {k}" for k in range(2, 2000))] if x not in files.values())
+        files[name] = label
+    assert {r.name: r.file_label for r in employee_file_labels(_tasks(spark, names)).collect()} == files

@@ -40,7 +40,7 @@ def _between(start: Column, end: Column) -> Column:
             & (F.col("ts") < F.date_add(end, 1).cast("timestamp_ntz")))
 
 
-def _days(start, end) -> Column:
+def days_between(start, end) -> Column:
     """Days start..end, stated on ``day`` and again as a ``ts`` range: the
     range reaches the Parquet scan as pushed filters (row-group skipping),
     which a predicate on the derived day cannot."""
@@ -49,8 +49,8 @@ def _days(start, end) -> Column:
 
 
 def on_day(as_of) -> Column:
-    """Check-ins of one day, see :func:`_days`."""
-    return _days(as_of, as_of)
+    """Check-ins of one day, see :func:`days_between`."""
+    return days_between(as_of, as_of)
 
 
 def roster_lookup(roster: DataFrame) -> DataFrame:
@@ -146,13 +146,13 @@ def filter_attendance(checkins: DataFrame, roster: DataFrame, as_of=None, start=
         cond = cond & (F.col("name") == F.lit(name))
     if status is not None:
         cond = cond & (F.col("status") == F.lit(status))
-    return enrich_attendance(checkins.where(_days(start_d, end_d)), roster).where(cond).select(
+    return enrich_attendance(checkins.where(days_between(start_d, end_d)), roster).where(cond).select(
         "line_no", "emp_id", "name", "status", "ts", "day")
 
 
 def attendance_sheet(checkins: DataFrame, roster: DataFrame, start, end, name: str | None = None) -> DataFrame:
     """Enriched check-ins of the days ``start`` to ``end`` with badges and board times, optionally of one name."""
-    rows = _attach_roster(checkins.where(_days(start, end)), roster)
+    rows = _attach_roster(checkins.where(days_between(start, end)), roster)
     if name is not None:
         rows = rows.where(F.col("name") == F.lit(name))
     return rows.select("line_no", "day", "emp_id", "name", "department", "role", "status",
@@ -167,7 +167,7 @@ def reconcile_reports(checkins: DataFrame, tasks: DataFrame, start, end) -> Data
     counts the tasks that state another work mode.  Tasks are counted per
     stated mode before the join, so a busy employee is a few rows there.
     """
-    seen = (checkins.where(_days(start, end) & (F.col("emp_id") != "")).groupBy("emp_id", "day")
+    seen = (checkins.where(days_between(start, end) & (F.col("emp_id") != "")).groupBy("emp_id", "day")
             .agg(F.count(F.lit(1)).alias("checkins"), F.max_by("status", "line_no").alias("status")))
     filed = (tasks.where(F.col("report_date").between(_date(start), _date(end)) & (F.col("emp_id") != ""))
              .groupBy("emp_id", F.col("report_date").alias("day"), strip_ws("work_mode").alias("mode"))
@@ -299,7 +299,7 @@ def attendance_digest(checkins: DataFrame, roster: DataFrame, as_of, threshold:
 
 def attendance_trend(checkins: DataFrame, start, end) -> DataFrame:
     """Events per day and work mode in start..end; days without events are absent."""
-    return (checkins.where(_days(start, end)).groupBy("day").agg(
+    return (checkins.where(days_between(start, end)).groupBy("day").agg(
         F.count_if(F.col("status") == WFO).alias("wfo"),
         F.count_if(F.col("status") == WFH).alias("wfh"),
         F.count_if(F.col("status") == LEAVE).alias("on_leave"),
@@ -312,7 +312,7 @@ def attendance_by_employee(checkins: DataFrame, roster: DataFrame, start, end,
 
     ``legacy`` divides by total + present, the earlier table's rule.
     """
-    rows = enrich_attendance(checkins.where(_days(start, end)), roster)
+    rows = enrich_attendance(checkins.where(days_between(start, end)), roster)
     agg = rows.groupBy("emp_id", "name").agg(
         F.count_if(F.col("status") == WFO).alias("wfo"),
         F.count_if(F.col("status") == WFH).alias("wfh"),
@@ -354,3 +354,10 @@ def rolling_attendance(checkins: DataFrame, as_of) -> DataFrame:
         ]
     cols.append(F.max(F.when(F.col("day") == as_of_c, F.col("last_status"))).alias("today_status"))
     return per_day.groupBy("emp_id").agg(*cols)
+
+
+def attendance_of_hours(checkins: DataFrame, now, hours: int = 168) -> DataFrame:
+    """Check-ins per day and status from ``hours`` before ``now`` up to ``now``; the first day may count in part."""
+    end = _ts(now)
+    recent = checkins.where(F.col("ts").between(end - F.expr(f"interval {int(hours)} hours"), end))
+    return recent.groupBy("day", "status").agg(F.count(F.lit(1)).alias("events"))

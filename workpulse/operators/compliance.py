@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import email_local, is_blank, strip_ws
+from .attendance import days_between
 from .textmatch import containment_pairs
 
 CHANNEL_FIELDS = {"email": "email", "whatsapp": "phone", "telegram": "chat_id"}
@@ -140,3 +141,33 @@ def with_message_bodies(outbox: DataFrame, missing_count: DataFrame) -> DataFram
     subject = F.when(F.col("kind") == "reminder", F.lit("Daily report reminder")).otherwise(
         F.lit("Daily report summary"))
     return outbox.crossJoin(missing_count).select(*outbox.columns, subject.alias("subject"), body.alias("body"))
+
+
+def reporting_gaps(roster: DataFrame, tasks: DataFrame, checkins: DataFrame, start, end, weekdays=(0, 1, 2, 3, 4, 5)) -> DataFrame:
+    """How many of the days due from ``start`` to ``end`` each expected reporter missed.
+
+    A day is due on the given ``weekdays`` (Monday = 0).  Gaps count due days
+    only; ``open_gap`` is the one that still lasts.  Missed days on leave count
+    as missed and are also given apart.
+    """
+    start, end = (dt.date.fromisoformat(str(d)) for d in (start, end))
+    days = [start + dt.timedelta(n) for n in range((end - start).days + 1)]
+    due = [d for d in days if d.weekday() in set(weekdays)]
+    place = F.try_element_at(F.create_map(*[x for n, d in enumerate(due) for x in (F.lit(d), F.lit(n))]), F.col("day")) \
+        if due else F.lit(None).cast("int")
+    filed = tasks.where(F.col("report_date").between(F.lit(start), F.lit(end))).select("emp_id", F.col("report_date").alias("day"))
+    reported = filed.groupBy("emp_id").agg(F.sort_array(F.collect_set(place)).alias("reported"), F.max("day").alias("last_report"))
+    leave = checkins.where(days_between(start, end) & (F.col("status") == "On Leave")).groupBy("emp_id").agg(
+        F.collect_set(place).alias("leave"))
+    people = reporting_roster(roster).select(F.upper("emp_id").alias("id"), F.col("emp_id").alias("as_typed"), "name")
+    joined = (people.join(reported.withColumnRenamed("emp_id", "id"), "id", "left")
+              .join(leave.withColumnRenamed("emp_id", "id"), "id", "left"))
+    none = F.array().cast("array<int>")
+    seen = F.coalesce("reported", none)
+    ends = F.concat(seen, F.array(F.lit(len(due))))
+    gaps = F.zip_with(ends, F.concat(F.array(F.lit(-1)), seen), lambda later, earlier: later - earlier - 1)
+    count = F.lit(len(due)).cast("long")
+    return joined.select(
+        F.col("as_typed").alias("emp_id"), "name", count.alias("due"), F.size(seen).cast("long").alias("reported"),
+        (count - F.size(seen)).alias("missed"), F.size(F.array_except(F.coalesce("leave", none), seen)).cast("long").alias("on_leave"),
+        F.array_max(gaps).cast("long").alias("longest_gap"), F.element_at(gaps, -1).cast("long").alias("open_gap"), "last_report")

@@ -147,3 +147,23 @@ def issue_payloads(tasks: DataFrame, start, end, project_key: str, issue_type: s
     return rows.select("seq", F.lit(project_key).alias("project"), F.lit(issue_type).alias("issue_type"),
                        F.coalesce(F.col("title"), F.lit("Untitled Task")).alias("summary"),
                        description.alias("description"), priority.alias("priority"), labels.alias("labels"))
+
+
+def issue_history(raw: DataFrame) -> DataFrame:
+    """Periods in which an issue kept its status and assignee, from its exported versions.
+
+    (key, period from 1, status, assignee, valid_from, valid_to, versions); the
+    last period has no end.  Of several versions of one instant the one exported
+    last counts.
+    """
+    f = F.col("fields")
+    versions = raw.select("key", tracker_instant(f["updated"]).alias("at"), "exported_at", f["status"]["name"].alias("status"),
+                          F.coalesce(f["assignee"]["displayName"], F.lit("Unassigned")).alias("assignee")).where("at is not null")
+    state = (versions.groupBy("key", "at").agg(F.max(F.struct("exported_at", "status", "assignee")).alias("v"))
+             .select("key", "at", F.struct("v.status", "v.assignee").alias("state")))
+    in_time = Window.partitionBy("key").orderBy("at")
+    changed = F.coalesce(~F.lag("state").over(in_time).eqNullSafe(F.col("state")), F.lit(True)).cast("int")
+    periods = (state.withColumn("changed", changed).withColumn("period", F.sum("changed").over(in_time).cast("int"))
+               .groupBy("key", "period", "state").agg(F.min("at").alias("valid_from"), F.count(F.lit(1)).alias("versions")))
+    return periods.select("key", "period", "state.status", "state.assignee", "valid_from",
+                          F.lead("valid_from").over(Window.partitionBy("key").orderBy("period")).alias("valid_to"), "versions")

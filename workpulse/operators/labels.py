@@ -2,38 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import strip_ws
-from ..session import shared_dir
-from .ranking import positions
 from .tasks import summary_with_first_seq
 
 SHEET_LIMIT = 31
 SHEET_SUFFIX = " Dashboard"
 
 
-def settle_labels(names: DataFrame, label_of, order: str = "first_seq", key: str = "name") -> DataFrame:
-    """Make labels unique: while two names share a label, the one earliest in
-    ``order`` keeps it and every other moves to its next candidate (k + 1).
+def give_labels(names: DataFrame, rivals: Column, first: Callable[[str], str], numbered: Callable[[str, int], str]) -> DataFrame:
+    """``names`` with a unique ``label``, given out in the order of ``first_seq``.
 
-    ``names`` carries the candidate number ``k``; ``label_of`` maps the
-    columns to a label.  Each round is one small job over the names; usually
-    there is nothing to settle and the only cost is the check.
+    A name gets ``first(base)`` or, if an earlier name has that, the first free
+    ``numbered(base, k)`` from k = 2 on.  Only names with equal ``rivals`` can
+    compete for a label.  They meet in one task, which goes over them once and
+    keeps nothing but their labels.
     """
-    current = names
-    while True:
-        labeled = current.withColumn("label", label_of())
-        keepers = labeled.groupBy("label").agg(F.min(order).alias("_keeper"))
-        losers = (labeled.join(keepers, "label").where(F.col(order) > F.col("_keeper"))
-                  .select(key, F.lit(1).alias("_bump")))
-        if losers.limit(1).count() == 0:
-            return labeled
-        shared_dir(names.sparkSession)
-        current = (current.join(losers, key, "left")
-                   .withColumn("k", F.col("k") + F.coalesce(F.col("_bump"), F.lit(0))).drop("_bump")
-                   .checkpoint())
+    columns = names.columns
+
+    def give(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, taken, full = None, set(), {}
+        for frame in frames:
+            labels = []
+            for group, base in zip(frame["rivals"], frame["base"], strict=True):
+                if group != current:
+                    current, taken, full = group, set(), {}
+                label, digits = first(base), 1
+                while label in taken:
+                    # Names whose numbered labels start alike share the count, so no number is tried twice.
+                    start = numbered(base, 10 ** (digits - 1))
+                    k = full.get(start, max(2, 10 ** (digits - 1)))
+                    while k < 10**digits and numbered(base, k) in taken:
+                        k += 1
+                    full[start] = k
+                    label, digits = numbered(base, k), digits + 1
+                taken.add(label)
+                labels.append(label)
+            yield frame[columns].assign(label=labels)
+
+    schema = ", ".join(f"{c} {t}" for c, t in names.dtypes)
+    return (names.withColumn("rivals", rivals).repartition("rivals").sortWithinPartitions("rivals", "first_seq")
+            .mapInPandas(give, f"{schema}, label string"))
 
 
 def file_label(name: Column) -> Column:
@@ -49,14 +63,9 @@ def employee_file_labels(tasks: DataFrame) -> DataFrame:
     per_name = (tasks.where(F.col("name").isNotNull()).groupBy("name")
                 .agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("rows"))
                 .withColumn("base", file_label(F.col("name"))))
-    ranked = positions(per_name, ["base"], [F.col("first_seq").asc()], name="k")
-
-    def label_of() -> Column:
-        return F.when(F.col("k") == 1, F.col("base")).otherwise(
-            F.concat(F.col("base"), F.lit(" "), F.col("k").cast("string")))
-
-    settled = settle_labels(ranked, label_of)
-    return settled.select("name", F.col("label").alias("file_label"), "rows")
+    rivals = F.regexp_replace("base", r"( [0-9]+)+$", "")
+    labels = give_labels(per_name, rivals, lambda base: base, lambda base, k: f"{base} {k}")
+    return labels.select("name", F.col("label").alias("file_label"), "rows")
 
 
 def sheet_base(name: Column) -> Column:
@@ -70,21 +79,12 @@ def unique_export_labels(tasks: DataFrame) -> DataFrame:
     """A unique label of at most 31 characters ending in ' Dashboard' for
     every employee_summary name.
 
-    Names are taken in order of their first seq.  Names whose first 21
-    base characters agree form a group; the group's first name gets
-    base[:21] + ' Dashboard' and its k-th name base[:31 - 10 - len(' k')]
-    + ' k' + ' Dashboard'.  A label that still collides with another
-    group's goes to the earlier name; the later one takes its next k.
+    Names are taken in order of their first seq.  A name gets its base cut to
+    21 characters and ' Dashboard' or, if that is taken, the first free of its
+    numbered labels, which cut the base further to make room for ' 2', ' 3', ...
     """
     names = summary_with_first_seq(tasks).select("name", "first_seq").withColumn("base", sheet_base(F.col("name")))
     room = SHEET_LIMIT - len(SHEET_SUFFIX)
-    grouped = names.withColumn("stem", F.substring("base", 1, room))
-    ranked = positions(grouped, ["stem"], [F.col("first_seq").asc()], name="k")
-
-    def label_of() -> Column:
-        suffix = F.concat(F.lit(" "), F.col("k").cast("string"))
-        numbered = F.concat(F.expr(f"substring(base, 1, {room} - length(' ' || cast(k as string)))"), suffix,
-                            F.lit(SHEET_SUFFIX))
-        return F.when(F.col("k") == 1, F.concat(F.col("stem"), F.lit(SHEET_SUFFIX))).otherwise(numbered)
-
-    return settle_labels(ranked, label_of).select("name", "label")
+    rivals = F.substring("base", 1, room - len(" 99999999"))
+    return give_labels(names, rivals, lambda base: base[:room] + SHEET_SUFFIX,
+                       lambda base, k: f"{base[:room - len(f' {k}')]} {k}{SHEET_SUFFIX}").select("name", "label")

@@ -340,3 +340,23 @@ def employee_tasks(tasks: DataFrame, name: str) -> DataFrame:
     return tasks.where(match).select(
         "seq", F.coalesce(F.date_format("report_date", "yyyy-MM-dd"), F.lit("N/A")).alias("date_text"),
         "project", "title", "priority", "status", "performance")
+
+
+def project_hours(tasks: DataFrame) -> DataFrame:
+    """Tasks, employees and hours per project, month and employee, with subtotals.
+
+    ``level`` tells the rows apart: 'employee', 'month' (of a project) and
+    'project'.  Tasks that agree in all but ``seq`` were submitted twice and
+    count once; they are compared by a digest, so long texts are not shuffled.
+    """
+    content = F.to_json(F.struct(*[c for c in tasks.columns if c not in ("seq", "effort_hours")]))
+    once = tasks.select(
+        F.coalesce(F.lower(strip_ws("project")), F.lit("")).alias("project"), F.trunc("report_date", "month").alias("month"), "emp_id",
+        F.col("effort_hours").alias("hours"), F.sha2(content, 256).alias("content")).dropDuplicates(["content", "hours"])
+    people = once.groupBy("project", "month", "emp_id").agg(F.count(F.lit(1)).alias("tasks"), F.sum("hours").alias("hours"))
+    figures = [F.sum("tasks").alias("tasks"), F.count_distinct("emp_id").alias("employees"), F.sum("hours").alias("hours")]
+    nobody, undated = F.lit(None).cast("string").alias("emp_id"), F.lit(None).cast("date").alias("month")
+    order = ["project", "month", "emp_id", "tasks", "employees", "hours"]
+    return (people.withColumn("employees", F.col("emp_id").isNotNull().cast("long")).select(F.lit("employee").alias("level"), *order)
+            .unionByName(people.groupBy("project", "month").agg(*figures).select(F.lit("month").alias("level"), "*", nobody))
+            .unionByName(people.groupBy("project").agg(*figures).select(F.lit("project").alias("level"), "*", undated, nobody)))

@@ -600,3 +600,53 @@ def attendance_digest_entries(spark: SparkSession, folder: str, as_of=DEFAULT_AS
     t = _t(spark, folder)
     return att_ops.digest_entries(t.checkins(), t.roster(), as_of).select(
         F.col("list").alias("list_name"), F.col("ord").alias("list_order"), "entry")
+
+
+def attendance_last_week(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> DataFrame:
+    """Check-ins per day and status of the last 168 hours."""
+    return att_ops.attendance_of_hours(_t(spark, folder).checkins(), now)
+
+
+def record_checkins(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of each check-in form; accepted ones go to the attendance store."""
+    from .plans.checkins import record_checkins as run
+    from .session import job_dir
+    t = _t(spark, folder)
+    return run(t.raw("checkin_forms"), t.checkins(), job_dir(spark, "form_checkins", _folder_id(folder)))
+
+
+def merge_branch_checkins(spark: SparkSession, folder: str) -> DataFrame:
+    """The check-ins that the branch offices' logs add to the attendance store."""
+    from .plans.checkins import merge_branch_checkins as run
+    from .session import fresh_dir, job_dir
+    t = _t(spark, folder)
+    return run(t.raw("checkin_logs"), t.checkins(), job_dir(spark, "branch_checkins", _folder_id(folder)),
+               fresh_dir(spark, "branch_checkins_set_aside", _folder_id(folder)))
+
+
+def match_uploads_to_staff(spark: SparkSession, folder: str) -> DataFrame:
+    """Whose report each uploaded row is; rows that nobody or several could have filed are also written for review."""
+    from .operators.staff_match import match_uploads_to_staff as match
+    from .session import fresh_dir
+    path = fresh_dir(spark, "matched_uploads", _folder_id(folder))
+    match(land_csv_uploads(spark, folder), _t(spark, folder).roster()).write.partitionBy("via").parquet(path)
+    matched = spark.read.schema("upload_id long, row_no long, emp_id string, via string").parquet(path)
+    matched.where("via in ('ambiguous', 'unknown')").write.parquet(fresh_dir(spark, "uploads_to_review", _folder_id(folder)))
+    return matched
+
+
+def issue_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which each tracker issue kept its status and assignee."""
+    return issue_ops.issue_history(_t(spark, folder).raw("tracker_issues")).select(
+        "key", "period", "status", "assignee", "valid_from", "valid_to", "versions")
+
+
+def reporting_gaps(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, days: int = 29) -> DataFrame:
+    """Days without a report, per expected reporter, from ``days`` before ``as_of`` on."""
+    t = _t(spark, folder)
+    return comp_ops.reporting_gaps(t.roster(), _dated_tasks(spark, folder), t.checkins(), *_range(as_of, days))
+
+
+def project_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported hours per project, month and employee, with subtotals."""
+    return task_ops.project_hours(_t(spark, folder).tasks())

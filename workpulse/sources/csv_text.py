@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import strip_ws
+from ..session import shared_dir
 
 QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 CELL = rf"(?:{QUOTED}[^,\n]*+|[^,\n]*+)"
@@ -65,8 +66,10 @@ def land_csv_uploads(uploads: DataFrame, out_dir: str) -> DataFrame:
     rejected whole.  Missing and empty cells are NULL.
     """
     spark = uploads.sparkSession
-    records = csv_records(decoded(F.col("content")))
-    files = uploads.select("upload_id", records.alias("records")).select(
+    shared_dir(spark)
+    # Rows and rejects both read the parsed records many times over.
+    parsed = uploads.select("upload_id", csv_records(decoded(F.col("content"))).alias("records")).checkpoint()
+    files = parsed.select(
         "upload_id", F.get("records", F.lit(0)).alias("headers"), F.slice("records", 2, F.greatest(F.size("records"), F.lit(1))).alias("data"))
     reason = (F.when(F.coalesce(F.size("data"), F.lit(0)) < 1, "no data records")
               .when(F.exists("data", lambda r: F.size(r) > F.size("headers")), "a record is longer than the header"))

@@ -71,6 +71,9 @@ RAW_SYNC_RESULTS = _struct(
 
 RAW_CHECKIN_LOGS = _struct(("log_id", L), ("office", S), ("content", S))
 
+RAW_CHECKIN_FORMS = _struct(
+    ("form_id", L), ("emp_id", S), ("choice", S), ("device_time", S), ("notes", S), ("submitted_at", TS_NTZ))
+
 RAW_CSV_UPLOADS = _struct(("upload_id", L), ("file_name", S), ("content", T.BinaryType()))
 
 RAW = {
@@ -87,4 +90,5 @@ RAW = {
     "sync_results": RAW_SYNC_RESULTS,
     "checkin_logs": RAW_CHECKIN_LOGS,
     "csv_uploads": RAW_CSV_UPLOADS,
+    "checkin_forms": RAW_CHECKIN_FORMS,
 }
