@@ -91,6 +91,16 @@ def test_shared_passages_are_found_and_others_are_not(spark, odd_docs):
     assert repeats.repeated_passages(odd_docs.limit(0)).count() == 0
 
 
+def test_recall_from_the_least_length_on(spark):
+    found = {}
+    for n in (34, 44):
+        rows = [(2 * k + side, f"{prose(10**6 + 2 * k + side, 60)} {prose(n * 10**5 + k, n)} {prose(10**7 + 2 * k + side, 60)}")
+                for k in range(600) for side in (0, 1)]
+        passages = repeats.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+        found[n] = passages.select("doc_id").distinct().count() / len(rows)
+    assert found[34] >= 0.9 and found[44] >= 0.98
+
+
 def test_row_order_changes_no_passage(spark):
     shared = [prose(600 + k, 18) for k in range(60)]
     rows = [(2 * k + side, p + " " + prose(800 + 2 * k + side, 20)) for k, p in enumerate(shared) for side in (0, 1)]

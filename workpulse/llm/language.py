@@ -196,13 +196,12 @@ def fit_field(texts: list[str], names: list[str], steps: int = 40, ridge: float
     return Model(languages, weights.astype(np.float32), changes)
 
 
-def fit_languages(docs: DataFrame, per_language: int = 500, max_words: int = 400) -> Model:
+def fit_languages(docs: DataFrame, per_language: int = 300) -> Model:
     """Fit a model to ``docs`` (doc_id, text, lang).
 
-    It learns from at most ``per_language`` texts of each language, drawn by a
-    hash of doc_id; of a longer text from ``max_words`` words in a row, from a
-    drawn place on.  One task fits the model to them.  Rows with a null in one of these
-    columns teach nothing.
+    It learns from at most ``per_language`` whole texts of each language, drawn by
+    a hash of doc_id.  One task fits the model to them.  Rows with a null in one
+    of these columns teach nothing.
     """
     drawn = (docs.where("doc_id is not null and text is not null and lang is not null")
              .select("doc_id", "lang", F.xxhash64("doc_id").alias("draw")))
@@ -215,12 +214,7 @@ def fit_languages(docs: DataFrame, per_language: int = 500, max_words: int = 400
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc_id", "text"])
-        texts, draw = [], np.random.default_rng(3)
-        for text in group["text"]:
-            words = text.split()
-            start = draw.integers(0, max(1, len(words) - max_words + 1))
-            texts.append(" ".join(words[start:start + max_words]))
-        model = fit_field(texts, group["lang"].tolist())
+        model = fit_field(group["text"].tolist(), group["lang"].tolist())
         return pd.DataFrame({"languages": [model.languages], "weights": [model.weights.tobytes()],
                              "changes": [model.changes.ravel()]})
 

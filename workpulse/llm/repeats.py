@@ -76,15 +76,17 @@ def chunks(docs: DataFrame, reach: int) -> DataFrame:
         cut, "digest long, doc_id long, n int, start int, end int, words int")
 
 
-def repeated_passages(docs: DataFrame, least_words: int = 16, reach: int = 3) -> DataFrame:
+def repeated_passages(docs: DataFrame, least_words: int = 34, reach: int = 3) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that stand in other documents too.
 
     One row per passage: doc_id, start and end (code points, the end excluded),
     n_words, first_doc_id (the least doc_id that has the passage) and removed
-    (false in that document).  Neighbouring copied chunks make one stretch; a
-    stretch counts from ``least_words`` words.  The words at a passage's ends
-    that lie in chunks with other text are not part of it: with ``reach``
-    words between cuts at least, about eight at either end.  ASCII letters count
+    (false in that document).  Neighbouring copied chunks make one stretch.  The
+    words at a passage's ends that lie in chunks with other text are not part of
+    it: with ``reach`` words between cuts at least, up to three times as many at
+    either end.  So a stretch counts if a passage of ``least_words`` words can be
+    behind it; of such passages nine in ten are found, of those with ten words
+    more nearly all.  ASCII letters count
     in any case.  Rows without a doc_id or a word have no passages, and rows that
     share a doc_id are one document.  Other columns are not read.
     """
@@ -95,7 +97,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 16, reach: int = 3) ->
     doc = Window.partitionBy("doc_id")
     copied = copied.withColumn("stretch", F.col("n") - F.dense_rank().over(doc.orderBy("n")))
     copied = copied.withColumn("total", F.sum("words").over(Window.partitionBy("doc_id", "stretch")))
-    copied = copied.where(F.col("total") >= least_words).withColumn("part", F.col("n") - F.dense_rank().over(
+    copied = copied.where(F.col("total") >= least_words - 6 * reach).withColumn("part", F.col("n") - F.dense_rank().over(
         Window.partitionBy("doc_id", "stretch", "removed").orderBy("n")))
     return copied.groupBy("doc_id", "stretch", "removed", "part").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
