@@ -10,6 +10,8 @@ user name or an address without a domain after words that e-mail addresses follo
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,34 @@ FORMS = {"email": r"^(?=\P{L}*+\p{L})(?:[^0-9@_]*+[0-9@_]|[^.]++\.[^.]|[^\[(]++[
          "ip": r"^\[?[0-9A-Fa-f]*+:[0-9A-Fa-f]*+:|^[0-9]++\.[0-9]++\.[0-9]", "card": MANY_DIGITS,
          "phone": "^(?:[^0-9]*+[0-9]){3}"}
 SPANS = "array<struct<start:int,kind:int,end:int>>"
+#: Pieces of a text, of some 2000 characters each, that can be searched one by one.
+#: No fixed pattern reaches across a cut before white space, if a character that
+#: none of them can have before a space stands there, if it is no plain space, or
+#: if a plus sign follows.  Single words are parted by any white space.
+PIECES = r"(?s).{2000}.*?(?:(?<![0-9\x20().+-])(?=\s)|(?=[^\S\x20])|(?=\x20\+))|.+"
+WORD_PIECES = r"(?s).{2000}\S*+|.+"
+#: Characters before an identifier that can hold its context.
+NEAR = 60
+
+
+def in_pieces(text: Column, pieces: str, body: Callable[[Column, Column, Column], Column]) -> Column:
+    """The arrays that ``body`` gives for each piece of ``text``, one after the other.
+
+    ``body`` takes the piece, its place in the text and the characters before it.
+    Places within a piece are cheap to reach, so the time grows with the text and
+    not with its square.
+    """
+    def each(cut: Column) -> Column:
+        ends = F.aggregate(cut, F.array().cast("array<int>"), lambda a, x: F.concat(
+            a, F.array(F.coalesce(F.get(a, F.size(a) - 1), F.lit(0)) + F.length(x))))
+        return let(ends, lambda e: F.flatten(F.transform(cut, lambda x, i: body(
+            x, F.coalesce(F.get(e, i - 1), F.lit(0)), F.coalesce(F.substring(F.get(cut, i - 1), F.lit(-NEAR), F.lit(NEAR)), F.lit(""))))))
+
+    return let(F.regexp_extract_all(text, F.lit(pieces), F.lit(0)), each)
+
+
+def _moved(spans: Column, by: Column) -> Column:
+    return F.transform(spans, lambda s: F.struct((s["start"] + by).alias("start"), s["kind"].alias("kind"), (s["end"] + by).alias("end")))
 
 
 def _places(text: Column, pattern: str, kind: int, valid=lambda match: F.lit(True)) -> Column:
@@ -76,6 +106,10 @@ VALID = {
 
 def base_spans(text: Column) -> Column:
     """The identifiers that the fixed patterns find, by start and kind; a null text has none."""
+    return F.coalesce(in_pieces(text, PIECES, lambda piece, at, _: _moved(_piece_spans(piece), at)), F.array().cast(SPANS))
+
+
+def _piece_spans(text: Column) -> Column:
     none = F.array().cast(SPANS)
     return F.array_sort(F.concat(*[
         F.when(text.rlike(HINTS[kind]), _places(text, PATTERNS[kind], k, VALID[kind])).otherwise(none)
@@ -83,8 +117,8 @@ def base_spans(text: Column) -> Column:
 
 
 def _before(text: Column, start: Column) -> Column:
-    """The last two words in the 60 characters before a place, in lower case; null if there are fewer."""
-    near = F.substring(text, F.greatest(start - 59, F.lit(1)), F.least(start, F.lit(60)))
+    """The last two words in the characters near before a place, in lower case; null if there are fewer."""
+    near = F.substring(text, F.greatest(start - NEAR + 1, F.lit(1)), F.least(start, F.lit(NEAR)))
     words = F.regexp_extract(F.lower(near), r"(\S+\s+\S+)\s*$", 1)
     return F.when(words != "", F.regexp_replace(words, r"\s+", " "))
 
@@ -95,6 +129,26 @@ def _forms(word: Column) -> Column:
         sum((F.when(w.rlike(FORMS[kind]), 2**k).otherwise(0) for k, kind in enumerate(KINDS)), F.lit(0))))
 
 
+def _seen(piece: Column, at: Column, before: Column, spans: Column) -> Column:
+    """What is learned from: each span in a piece with its context, value and possible kinds."""
+    return F.transform(spans, lambda s: let(
+        F.substring(piece, s["start"] + 1, s["end"] - s["start"]), lambda word: F.struct(
+            _before(F.concat(before, piece), s["start"] + F.length(before)).alias("context"), F.xxhash64(word).alias("value"),
+            F.when(s["kind"] < 0, _forms(word)).otherwise(0).alias("forms"),
+            F.struct((s["start"] + at).alias("start"), s["kind"].alias("kind"), (s["end"] + at).alias("end")).alias("span"))))
+
+
+def _other_words(piece: Column, at: Column, before: Column) -> Column:
+    """Candidates in a piece that no span in column base overlaps."""
+    def apart(near: Column) -> Column:
+        free = F.filter(_places(piece, CANDIDATE, -1), lambda c: ~F.exists(
+            near, lambda b: (b["span"]["start"] < c["end"] + at) & (c["start"] + at < b["span"]["end"])))
+        return _seen(piece, at, before, free)
+
+    near = F.filter("known", lambda b: (b["span"]["start"] < at + F.length(piece)) & (at < b["span"]["end"]))
+    return let(near, apart)
+
+
 def _instances(found: DataFrame) -> DataFrame:
     """One row for each identifier or candidate with its context: key columns, context, value, span."""
     return found.select("doc_id", "text_key", F.explode("seen").alias("seen")).select("doc_id", "text_key", "seen.*")
@@ -135,16 +189,13 @@ def find_identifiers(docs: DataFrame, rounds: int = 3, reliability: float = 0.6,
     and empty texts have none.  Other columns are not read.
     """
     text = F.col("text")
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text", base_spans(text).alias("base"))
-    other = F.when(text.rlike(CANDIDATE_HINT), _places(text, CANDIDATE, -1)).otherwise(F.array().cast(SPANS))
-    rows = rows.withColumn("other", F.filter(other, lambda c: ~F.exists(
-        "base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))))
-    seen = F.transform(F.concat("base", "other"), lambda s: let(
-        F.substring(text, s["start"] + 1, s["end"] - s["start"]), lambda word: F.struct(
-            _before(text, s["start"]).alias("context"), F.xxhash64(word).alias("value"),
-            F.when(s["kind"] < 0, _forms(word)).otherwise(0).alias("forms"), s.alias("span"))))
-    found = stored(rows.select("doc_id", "text_key", F.coalesce("base", F.array().cast(SPANS)).alias("base"),
-                               F.filter(seen, lambda x: x["context"].isNotNull()).alias("seen")), "identifiers")
+    seen = "array<struct<context:string,value:bigint,forms:int,span:struct<start:int,kind:int,end:int>>>"
+    known = in_pieces(text, PIECES, lambda piece, at, before: _seen(piece, at, before, _piece_spans(piece)))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text", F.coalesce(known, F.array().cast(seen)).alias("known"))
+    other = F.when(text.rlike(CANDIDATE_HINT), in_pieces(text, WORD_PIECES, _other_words))
+    rows = rows.withColumn("seen", F.concat("known", F.coalesce(other, F.array().cast(seen))))
+    found = stored(rows.select("doc_id", "text_key", F.transform("known", lambda x: x["span"]).alias("base"),
+                               F.filter("seen", lambda x: x["context"].isNotNull()).alias("seen")), "identifiers")
     known = F.when(F.col("span.kind") >= 0, F.col("span.kind"))
     pairs = _instances(found).groupBy("context", "value").agg(F.max(known).alias("kind"), F.max("forms").alias("forms"))
     contexts = reliable_contexts(stored(pairs, "pairs"), rounds, reliability, least_known)
@@ -165,6 +216,14 @@ def describe(spans: Column) -> Column:
 
 def redact(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind, such as [EMAIL]; of overlapping spans by that of the first."""
+    def in_piece(piece: Column, at: Column, _: Column) -> Column:
+        inside = F.filter(spans, lambda s: (s["start"] >= at) & (s["start"] < at + F.length(piece)))
+        return F.array(_redact_piece(piece, _moved(inside, -at)))
+
+    return F.when(F.size(spans) > 0, F.array_join(in_pieces(text, PIECES, in_piece), "")).otherwise(text)
+
+
+def _redact_piece(text: Column, spans: Column) -> Column:
     names = F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS])
     state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
