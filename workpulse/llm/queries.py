@@ -80,8 +80,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def personal_identifiers(spark: SparkSession, folder: str) -> DataFrame:
     """The personal identifiers in every document: numbers by kind and places."""
     found = identifiers.find_identifiers(_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(identifiers.KINDS)]
+
+    def count(k: int) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long")
+
+    counts = [count(k).alias(f"n_{kind}") for k, kind in enumerate(identifiers.KINDS)]
     return found.select("doc_id", *counts, F.sha2(identifiers.describe(F.col("base")), 256).alias("base_sha256"),
                         identifiers.describe(F.col("spans")).alias("spans"))
 
