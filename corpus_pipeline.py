@@ -7,7 +7,7 @@ kinds, and what is left is tokenized and packed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workpulse.llm import decontamination, identifiers, near_duplicates, packing, toxicity
@@ -17,36 +17,52 @@ from workpulse.llm.tokens import default_tokenizer
 MOST_TOXIC = 0.7
 
 
-def _with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
-    """``docs`` with a new text and its length, and the given columns."""
-    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*columns)
+def _carried(docs: DataFrame) -> DataFrame:
+    """doc_id and text with the whole row in one column, so that no column of ``docs`` meets one that a stage adds."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(c) for c in docs.columns]).alias("row"))
+
+
+def _restored(docs: DataFrame, columns: list[str], text: Column | None = None) -> DataFrame:
+    """The rows that :func:`_carried` took along, with a new text and its length if ``text`` is given."""
+    new = {} if text is None else {"text": text, "n_chars": F.length(text).cast("long")}
+    return docs.select(*[new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose toxicity stays below the limit; the labels in ``folder`` teach the model."""
+    """Documents whose toxicity stays below the limit; the labels in ``folder`` teach the model.
+
+    A null or empty text has the toxicity of no words and stays.
+    """
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxicity.score_toxicity(docs, model).where(F.col("toxicity") < MOST_TOXIC).select(*docs.columns)
+    kept = toxicity.score_toxicity(_carried(docs), model).where(F.col("toxicity") < MOST_TOXIC)
+    return _restored(kept, docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates: that with the least doc_id.
+
+    Of repeated rows one stays; texts without a word are no duplicates of each other.
+    """
     return near_duplicates.keep_one_of_each(docs)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages of the benchmark in ``folder``; those with no word left go."""
-    found = decontamination.find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    """Documents without the passages of the benchmark in ``folder``; those that are nothing else go.
+
+    A null text stays null.
+    """
+    found = decontamination.find_contamination(_carried(docs), spark.read.parquet(f"{folder}/benchmark.parquet"))
     left = found.where((F.col("found.n_hit") == 0) | (F.col("found.n_hit") < F.col("found.n_words")))
-    return _with_text(left, F.coalesce("found.kept_text", "text"), docs.columns)
+    return _restored(left, docs.columns, F.coalesce("found.kept_text", "text"))
 
 
 def replace_identifiers(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with personal identifiers replaced by their kinds."""
-    return _with_text(identifiers.redact_identifiers(docs), F.col("text"), docs.columns)
+    """Documents with personal identifiers replaced by their kinds; none goes, and a null text stays null."""
+    return _restored(identifiers.redact_identifiers(_carried(docs)), docs.columns, F.col("text"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Training sequences of up to 2048 ids: a row for each piece of a document."""
+    """Training sequences of up to 2048 ids: a row for each piece of a document; a null text is an empty one."""
     return packing.pack_documents(docs, default_tokenizer())
 
 
