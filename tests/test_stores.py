@@ -10,10 +10,12 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from reference_check import data_dir
+from workpulse.operators import attendance
 from workpulse.operators import tasks as task_ops
 from workpulse.plans import exports, ingest, tracker
+from workpulse.plans.checkins import current_rolling_attendance
 from workpulse.plans.imports import import_uploaded_reports
-from workpulse.sources import clean_tasks, read_raw, schemas
+from workpulse.sources import clean_checkins, clean_tasks, read_raw, schemas
 
 
 def test_task_ingestion_is_idempotent(spark, scratch):
@@ -130,3 +132,25 @@ def test_issue_urls_follow_a_new_address(spark, scratch):
     tracker.upsert_issues(raw, store, "https://old.example.com")
     moved = tracker.upsert_issues(raw, store, "https://new.example.com/")
     assert moved.where("url <> concat('https://new.example.com/browse/', key)").count() == 0
+
+
+def test_an_export_rewrites_the_parts_of_its_issues_only(spark, scratch):
+    raw = read_raw(spark, data_dir("sf0.001"), "tracker_issues")
+    store = os.path.join(scratch, "issues")
+    before = tracker.upsert_issues(raw, store, "https://tracker.example.com")
+    files = set(before.inputFiles())
+    one = raw.where(F.col("key") == raw.first().key)
+    after = tracker.upsert_issues(one, store, "https://tracker.example.com")
+    assert len(files - set(after.inputFiles())) == 1 and len(set(after.inputFiles()) - files) == 1
+    assert sorted(r.key for r in after.collect()) == sorted(r.key for r in before.collect())
+
+
+def test_rolling_attendance_reads_new_lines_and_the_last_days(spark, scratch):
+    raw = read_raw(spark, data_dir("sf0.001"), "checkins")
+    middle = raw.approxQuantile("line_no", [0.5], 0.0)[0]
+    for part in (raw.where(F.col("line_no") <= middle), raw, raw):
+        got = current_rolling_attendance(part, scratch, "2024-03-15")
+        want = attendance.rolling_attendance(clean_checkins(part), "2024-03-15")
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    days = {f.split("day=")[1][:10] for f in glob.glob(scratch + "/parts/*/*.parquet")}
+    assert min(days) < "2024-02-14" and "PartitionFilters: [isnotnull(day" in got._jdf.queryExecution().toString()

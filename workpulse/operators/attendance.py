@@ -324,36 +324,40 @@ def attendance_by_employee(checkins: DataFrame, roster: DataFrame, start, end,
                       percent(present, denominator, 1).alias("rate"))
 
 
+def attendance_parts(checkins: DataFrame) -> DataFrame:
+    """Attendance per employee and day; parts of the same day from several sets of check-ins add up."""
+    return checkins.groupBy("emp_id", "day").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("status") == WFO).alias("wfo"),
+        F.count_if(F.col("status") == WFH).alias("wfh"), F.count_if(F.col("status") == LEAVE).alias("on_leave"),
+        F.max(F.struct("line_no", "status")).alias("last"))
+
+
 def rolling_attendance(checkins: DataFrame, as_of) -> DataFrame:
-    """Per employee: 7- and 30-day attendance to as_of and today's last status.
+    """Per employee: 7- and 30-day attendance to as_of and today's last status."""
+    until = checkins.where((F.col("ts") < F.date_add(_date(as_of), 1).cast("timestamp_ntz")) & (F.col("day") <= _date(as_of)))
+    parts = attendance_parts(until)
+    return rolling_from_parts(parts, parts.select("emp_id").distinct(), as_of)
 
-    Aggregates to (employee, day) first, then sums days per window.
-    """
+
+def rolling_from_parts(parts: DataFrame, people: DataFrame, as_of) -> DataFrame:
+    """:func:`rolling_attendance` of ``people`` (emp_id) from :func:`attendance_parts`; only the last 31 days are read."""
     as_of_c = _date(as_of)
-    before = F.col("ts") < F.date_add(as_of_c, 1).cast("timestamp_ntz")
-    per_day = (checkins.where(before & (F.col("day") <= as_of_c)).groupBy("emp_id", "day").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("status") == WFO).alias("wfo"),
-        F.count_if(F.col("status") == WFH).alias("wfh"),
-        F.bool_or(F.col("status").isin(WFO, WFH)).alias("present"),
-        F.bool_or(F.col("status") == LEAVE).alias("leave"),
-        F.max_by("status", "line_no").alias("last_status")))
+    days = parts.where(F.col("day").between(F.date_sub(as_of_c, 30), as_of_c)).groupBy("emp_id", "day").agg(
+        *[F.sum(c).alias(c) for c in ("events", "wfo", "wfh", "on_leave")], F.max("last").alias("last"))
     cols = []
-    for label, days in (("w7", 7), ("w30", 30)):
-        inside = F.col("day") >= F.date_sub(as_of_c, days)
-        n_days = F.count_if(inside)
-        present_days = F.count_if(inside & F.col("present"))
+    for label, length in (("w7", 7), ("w30", 30)):
+        inside = F.col("day") >= F.date_sub(as_of_c, length)
+        n_days, present_days = F.count_if(inside), F.count_if(inside & (F.col("wfo") + F.col("wfh") > 0))
         cols += [
             F.coalesce(F.sum(F.when(inside, F.col("events"))), F.lit(0)).alias(f"{label}_records"),
-            n_days.alias(f"{label}_days"),
-            present_days.alias(f"{label}_present_days"),
-            F.count_if(inside & F.col("leave")).alias(f"{label}_leave_days"),
+            n_days.alias(f"{label}_days"), present_days.alias(f"{label}_present_days"),
+            F.count_if(inside & (F.col("on_leave") > 0)).alias(f"{label}_leave_days"),
             percent(present_days, n_days, 1).alias(f"{label}_rate"),
             F.coalesce(F.sum(F.when(inside, F.col("wfo"))), F.lit(0)).alias(f"{label}_wfo"),
             F.coalesce(F.sum(F.when(inside, F.col("wfh"))), F.lit(0)).alias(f"{label}_wfh"),
         ]
-    cols.append(F.max(F.when(F.col("day") == as_of_c, F.col("last_status"))).alias("today_status"))
-    return per_day.groupBy("emp_id").agg(*cols)
+    cols.append(F.max(F.when(F.col("day") == as_of_c, F.col("last.status"))).alias("today_status"))
+    return people.join(days, "emp_id", "left").groupBy("emp_id").agg(*cols)
 
 
 def attendance_of_hours(checkins: DataFrame, now, hours: int = 168) -> DataFrame:

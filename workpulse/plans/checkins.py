@@ -1,15 +1,21 @@
-"""Bringing check-ins from forms and branch offices into the attendance store."""
+"""Check-ins from forms and branch offices into the attendance store, and stored daily attendance."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import strip_ws, work_mode_code
-from ..sources import schemas
+from ..operators.attendance import attendance_parts, rolling_from_parts
+from ..session import shared_dir
+from ..sources import clean_checkins, schemas
 from ..sources.csv_text import parse_checkin_logs
-from ..sources.stores import append_new
+from ..sources.stores import append_new, read_store
 
+PARTS = ("emp_id string, day date, events long, wfo long, wfh long, on_leave long, "
+         "last struct<line_no: long, status: string>")
+PEOPLE = "emp_id string, first_day date"
 #: Line numbers in the store for check-ins that are in no central log: forms
 #: from 2^40 on, branch offices from 2^61 on, with room for 2^32 lines a log.
 FORM_LINES = 2**40
@@ -17,6 +23,28 @@ BRANCH_LINES = 2**61
 BRANCH_LOG = 2**32
 
 
+def current_rolling_attendance(raw_checkins: DataFrame, store: str, as_of) -> DataFrame:
+    """rolling_attendance from stored daily parts, after adding those of new lines of the check-in log.
+
+    The log only grows, so lines up to the last one taken in are not read again,
+    and late lines add to their day.  Reading takes the parts of 31 days and one
+    row per employee and run.
+    """
+    spark = raw_checkins.sparkSession
+    parts, people = f"{store}/parts", f"{store}/people"
+    known = read_store(spark, parts, T.StructType.fromDDL(PARTS))
+    last = known.agg(F.max("last.line_no")).first()[0] if known is not None else None
+    new = attendance_parts(clean_checkins(raw_checkins if last is None else raw_checkins.where(F.col("line_no") > last)))
+    shared_dir(spark)
+    new = new.checkpoint()
+    if known is None or not new.isEmpty():
+        # Employees first: if writing the parts fails, the lines are taken again and name nobody twice.
+        new.groupBy("emp_id").agg(F.min("day").alias("first_day")).write.mode("append").parquet(people)
+        new.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(parts)
+    seen = spark.read.schema(PEOPLE).parquet(people).where(F.col("first_day") <= F.lit(str(as_of)).cast("date")).select("emp_id").distinct()
+    return rolling_from_parts(spark.read.schema(PARTS).parquet(parts), seen, as_of)
+
+
 def _written(ts: Column) -> Column:
     """yyyy-mm-ddTHH:MM:SS, and six digits of the second where it has any."""
     whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")

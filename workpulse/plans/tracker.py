@@ -2,51 +2,51 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import issues as issue_ops
+from ..session import run_dir
+from ..sources.stores import latest_run
 
-SNAPSHOT_PREFIX = "snapshot-"
+#: The issue table is split into this many parts by key; an export rewrites only those it has issues of.
+BUCKETS = 64
+LISTING = "bucket int, path string"
 
 
-def _latest_snapshot(spark, store: str) -> str | None:
-    """The newest snapshot folder of ``store`` (names sort by creation time)."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(store)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(jvm_path)
-                   if s.getPath().getName().startswith(SNAPSHOT_PREFIX)
-                   and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
-    return os.path.join(store, names[-1]) if names else None
+def _current_parts(spark: SparkSession, store: str) -> dict[int, str]:
+    """Where each part of the issue table was written last."""
+    run = latest_run(spark, store, "listing")
+    return {r.bucket: r.path for r in spark.read.schema(LISTING).parquet(f"{run}/listing").collect()} if run else {}
 
 
 def upsert_issues(raw: DataFrame, store: str, base_url: str) -> DataFrame:
-    """Merge an export into the issue table at ``store``; newer ``updated``
-    wins per key.  Each run writes a new snapshot, so readers never see a
-    half-written table and a failed run leaves the previous one intact.  URLs
-    are not stored but built from ``base_url``, so all follow a new address."""
-    import time
+    """Merge an export into the issue table at ``store``; newer ``updated`` wins per key.
+
+    The parts that the export touches are merged and written anew, the others
+    stay as they are.  A listing of all parts is written last, so readers never
+    see a half-written table and a failed run leaves the previous one intact.
+    URLs are not stored but built from ``base_url``, so all follow a new address.
+    """
     spark = raw.sparkSession
+    bucket = F.pmod(F.xxhash64("key"), F.lit(BUCKETS)).cast("int")
     incoming = issue_ops.flatten_issues(raw, base_url).drop("url")
-    previous = _latest_snapshot(spark, store)
-    if previous is not None:
-        incoming = incoming.unionByName(spark.read.parquet(previous).drop("url"))
-    merged = issue_ops.newest_versions(incoming)
-    target = os.path.join(store, f"{SNAPSHOT_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
-    merged.write.parquet(target)
-    return (spark.read.parquet(target).withColumn("url", issue_ops.issue_url(base_url))
-            .select(*issue_ops.ISSUE_COLUMNS))
+    touched = [r[0] for r in raw.select(bucket).distinct().collect()]
+    parts = _current_parts(spark, store)
+    earlier = [parts[b] for b in touched if b in parts]
+    if earlier:
+        incoming = incoming.unionByName(spark.read.schema(incoming.schema).parquet(*earlier))
+    run = run_dir(store)
+    issue_ops.newest_versions(incoming).withColumn("bucket", bucket).write.partitionBy("bucket").parquet(f"{run}/issues")
+    parts |= {b: f"{run}/issues/bucket={b}" for b in touched}
+    spark.createDataFrame(list(parts.items()), LISTING).coalesce(1).write.parquet(f"{run}/listing")
+    stored = spark.read.schema(incoming.schema).parquet(*parts.values()) if parts else spark.createDataFrame([], incoming.schema)
+    return stored.withColumn("url", issue_ops.issue_url(base_url)).select(*issue_ops.ISSUE_COLUMNS)
 
 
 def export_issue_payloads(tasks: DataFrame, out_dir: str, **params) -> DataFrame:
     """Write the payload table for delivery into a new run folder below
     ``out_dir`` and return it as written."""
-    from ..session import run_dir
     path = run_dir(out_dir)
     payloads = issue_ops.issue_payloads(tasks, **params)
     payloads.write.parquet(path)

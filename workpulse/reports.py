@@ -225,7 +225,10 @@ def attendance_by_employee(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF
 
 
 def rolling_attendance(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return att_ops.rolling_attendance(_t(spark, folder).checkins(), as_of)
+    """7- and 30-day attendance per employee, from stored daily parts and the check-ins since."""
+    from .plans.checkins import current_rolling_attendance
+    from .session import job_dir
+    return current_rolling_attendance(_t(spark, folder).raw("checkins"), job_dir(spark, "attendance_parts", _folder_id(folder)), as_of)
 
 
 # ------------------------------------------------------------------ reporting compliance
