@@ -13,15 +13,13 @@ from ..functions import strip_ws
 from .uploads import canonical_header
 
 
-@F.pandas_udf(StringType())
-def decomposed(text: pd.Series) -> pd.Series:
-    """Letters apart from their accents; Spark has no function for this."""
-    return text.map(lambda t: unicodedata.normalize("NFD", t), na_action="ignore")
-
-
 def name_words(name: Column) -> Column:
     """A name's words without case and accents, sorted: equal for all ways to type it; NULL without any."""
-    plain = F.lower(F.regexp_replace(decomposed(name), r"\p{M}+", ""))
+    def apart(text: pd.Series) -> pd.Series:
+        """Letters apart from their accents; Spark has no function for this."""
+        return text.map(lambda t: unicodedata.normalize("NFD", t), na_action="ignore")
+
+    plain = F.lower(F.regexp_replace(F.pandas_udf(apart, StringType())(name), r"\p{M}+", ""))
     words = F.filter(F.split(plain, r"[^\p{L}\p{Nd}]+"), lambda w: w != "")
     return F.nullif(F.array_join(F.array_sort(words), " "), F.lit(""))
 
