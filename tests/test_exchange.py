@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from reference_check import data_dir
 from workpulse.operators import assistant, attendance
-from workpulse.plans.dashboards import publish_dashboards, read_dashboard, read_search_index, rebuild_search_index
+from workpulse.operators import tasks as task_ops
+from workpulse.plans.dashboards import employee_history, publish_dashboards, read_dashboard, read_search_index, rebuild_search_index
 from workpulse.plans.exports import export_csv
 from workpulse.plans.repairs import remove_double_submissions
 from workpulse.sources import Tables, clean_tasks, schemas
@@ -134,6 +135,27 @@ def test_half_written_dashboards_are_ignored(spark, scratch):
     assert sorted(r.name for r in read_dashboard(spark, scratch, "summary").collect()) == ["Ann", "Bo"]
 
 
+def test_dashboards_from_stored_parts_equal_those_from_all_tasks(spark, scratch):
+    tasks = Tables(spark, data_dir("sf0.001")).tasks()
+    middle = tasks.approxQuantile("seq", [0.5], 0.0)[0]
+    rows = {}
+    for part in (tasks.where(F.col("seq") <= middle), tasks, tasks):
+        listing = publish_dashboards(part, "2024-03-15", scratch).collect()
+        rows[len(rows)] = sum(r.rows for r in listing if r.table == "history")
+        want = {"summary": task_ops.employee_summary(part), "ranking": task_ops.leaderboard(part),
+                "weekly": task_ops.weekly_summary(part, "2024-03-15"), "weekly_totals": task_ops.weekly_totals(part, "2024-03-15")}
+        for name, table in want.items():
+            got = read_dashboard(spark, scratch, name)
+            assert got.columns == table.columns
+            assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, table.collect()), key=str), name
+    # The third run had nothing to add; the second only added the later half.
+    assert rows[0] < rows[1] == rows[2] and len([r for r in listing if r.table == "history"]) == 2
+    history = task_ops.task_history(tasks)
+    busiest = history.groupBy("name").count().orderBy(F.desc("count")).first().name
+    got = employee_history(spark, scratch, busiest)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, history.where(F.col("name") == busiest).collect()))
+
+
 def test_search_index_of_profiles_and_digests(spark, scratch):
     roster = _roster(spark, ("E1", "Ann Lee"), ("E2", "Bob"), ("E3", "Cy"), ("E4", "Di"))
     tasks = _tasks(spark, {}, {"performance": 20.0, "status": "Pending"})

@@ -16,8 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import (exact_mean, availability_label, class_multiplier, derived_scores, name_key,
-                         percent, priority_base, r1, r2, report_weight, status_class,
+from ..functions import (exact_mean, availability_label, class_multiplier, derived_scores, mean_of_parts,
+                         mean_parts, name_key, percent, priority_base, r1, r2, report_weight, status_class,
                          strip_ws, task_score, trimmed_name)
 from ..functions.scoring import REPORT_CAP, WEIGHTED_FLOOR, WEIGHTED_MULTIPLIER
 from .ranking import positions
@@ -112,6 +112,10 @@ def summary_with_first_seq(tasks: DataFrame) -> DataFrame:
         exact_mean("performance").alias("mean"),
         F.max("report_date").alias("last_date"),
         F.min("seq").alias("first_seq"))
+    return _summary_figures(agg)
+
+
+def _summary_figures(agg: DataFrame) -> DataFrame:
     return agg.select(
         "name", "total", "completed", (F.col("total") - F.col("completed")).alias("pending"),
         percent(F.col("completed"), F.col("total"), 2).alias("completion_rate"),
@@ -130,7 +134,11 @@ def employee_summary(tasks: DataFrame) -> DataFrame:
 def leaderboard(tasks: DataFrame) -> DataFrame:
     """employee_summary ranked by rounded mean, then rounded rate (both
     descending), then first appearance; ranks are unique."""
-    summary = summary_with_first_seq(tasks)
+    return rank_summary(summary_with_first_seq(tasks))
+
+
+def rank_summary(summary: DataFrame) -> DataFrame:
+    """:func:`leaderboard` of a :func:`summary_with_first_seq`."""
     ranked = positions(summary, [], [F.col("mean_performance").desc(), F.col("completion_rate").desc(),
                                      F.col("first_seq").asc()], name="rank")
     return ranked.select("rank", *SUMMARY_COLUMNS)
@@ -151,7 +159,11 @@ def weekly_summary(tasks: DataFrame, as_of) -> DataFrame:
     modal = (named.where(F.col("in_week") & F.col("availability").isNotNull())
              .groupBy("name", "availability").agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("s"))
              .groupBy("name").agg(F.max_by("availability", F.struct(F.col("n"), -F.col("s"))).alias("mode")))
-    return per_name.join(modal, "name", "left").select(
+    return _week_figures(per_name.join(modal, "name", "left"))
+
+
+def _week_figures(per_name: DataFrame) -> DataFrame:
+    return per_name.select(
         "name", "tasks", "completed", (F.col("tasks") - F.col("completed")).alias("pending"),
         percent(F.col("completed"), F.col("tasks"), 2).alias("completion_rate"),
         r2(F.col("mean")).alias("mean_performance"),
@@ -164,12 +176,59 @@ def weekly_totals(tasks: DataFrame, as_of) -> DataFrame:
     week = tasks.where(_in_week(as_of))
     agg = week.agg(F.count(F.lit(1)).alias("total"), F.count_if(_exact_completed()).alias("completed"),
                    exact_mean("performance").alias("mean"), F.sum("effort_hours").alias("effort"))
+    return _total_figures(agg)
+
+
+def _total_figures(agg: DataFrame) -> DataFrame:
     return agg.select("total", "completed",
                       percent(F.col("completed"), F.col("total"), 2).alias("completion_rate"),
                       r2(F.col("mean")).alias("mean_performance"),
                       r1(F.coalesce(F.col("effort"), F.lit(0.0))).alias("total_effort"))
 
 
+# --------------------------------------------------------------------------- daily parts
+
+def task_parts(tasks: DataFrame) -> DataFrame:
+    """Task figures per trimmed name, day and availability; parts from several sets of tasks add up.
+
+    The summary, ranking and weekly tables follow from them, so they need no
+    task row again once its part is stored.  Tasks without a name have parts too.
+    """
+    return tasks.groupBy(trimmed_name("name").alias("name"), "report_date", "availability").agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(_exact_completed()).alias("completed"),
+        mean_parts("performance").alias("scores"), F.sum("effort_hours").alias("effort"),
+        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
+
+
+def _added(*more: Column) -> list[Column]:
+    scores = F.struct(*[F.sum(F.col("scores")[c]).alias(c) for c in ("whole", "rest", "large", "scored")])
+    return [F.coalesce(F.sum("total"), F.lit(0)).alias("total"), F.coalesce(F.sum("completed"), F.lit(0)).alias("completed"),
+            mean_of_parts(scores).alias("mean"), *more]
+
+
+def summary_from_parts(parts: DataFrame) -> DataFrame:
+    """:func:`summary_with_first_seq` from :func:`task_parts`."""
+    return _summary_figures(parts.where("name is not null").groupBy("name").agg(
+        *_added(F.max("report_date").alias("last_date"), F.min("first_seq").alias("first_seq"))))
+
+
+def weekly_from_parts(parts: DataFrame, names: DataFrame, as_of) -> DataFrame:
+    """:func:`weekly_summary` of ``names`` (name) from :func:`task_parts`; only the week's parts are read."""
+    week = parts.where(_in_week(as_of) & F.col("name").isNotNull())
+    figures = week.groupBy("name").agg(*_added(F.sum("effort").alias("effort")))
+    modal = (week.where("availability is not null").groupBy("name", "availability")
+             .agg(F.sum("total").alias("n"), F.min("first_seq").alias("s"))
+             .groupBy("name").agg(F.max_by("availability", F.struct(F.col("n"), -F.col("s"))).alias("mode")))
+    per_name = names.join(figures, "name", "left").join(modal, "name", "left")
+    return _week_figures(per_name.withColumns({"tasks": F.coalesce("total", F.lit(0)),
+                                               "completed": F.coalesce("completed", F.lit(0))}))
+
+
+def totals_from_parts(parts: DataFrame, as_of) -> DataFrame:
+    """:func:`weekly_totals` from :func:`task_parts`; only the week's parts are read."""
+    return _total_figures(parts.where(_in_week(as_of)).agg(*_added(F.sum("effort").alias("effort"))))
+
+
 # --------------------------------------------------------------------------- distributions
 
 def _unpivot(tasks: DataFrame, columns: dict[str, Column]) -> DataFrame:
@@ -263,10 +322,14 @@ def employee_scorecard(tasks: DataFrame) -> DataFrame:
         F.coalesce(F.col("project"), F.lit("Multiple Projects")).alias("project"))
 
 
+def named_scores(tasks: DataFrame) -> DataFrame:
+    """The rows and columns of tasks that make up histories."""
+    return _named(tasks).select("seq", "name", "report_date", "performance")
+
+
 def task_history(tasks: DataFrame) -> DataFrame:
     """Each trimmed name's rows in date order (NULL dates last, then seq)."""
-    named = _named(tasks).select("seq", "name", "report_date", "performance")
-    ranked = positions(named, ["name"], [F.col("report_date").asc_nulls_last(), F.col("seq").asc()])
+    ranked = positions(named_scores(tasks), ["name"], [F.col("report_date").asc_nulls_last(), F.col("seq").asc()])
     return ranked.select("seq", "name", "position", "report_date", "performance")
 
 

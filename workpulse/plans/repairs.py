@@ -22,12 +22,17 @@ def remove_double_submissions(tasks: DataFrame, out_dir: str) -> DataFrame:
     spark = tasks.sparkSession
     content = [c for c in TASK_COLUMNS if c != "seq"]
     store, quarantine = os.path.join(out_dir, "tasks"), os.path.join(out_dir, "quarantine")
-    groups = tasks.groupBy(*content).agg(F.min("seq").alias("seq"), F.count(F.lit(1)).alias("copies"))
-    (groups.select(*TASK_COLUMNS).hint("rebalance", "report_date")
-     .write.partitionBy("report_date").parquet(store))
-    repeated = groups.where("copies > 1").select(F.struct(*content).alias("kept"), F.col("seq").alias("kept_seq"))
+    # Only tasks that share a hash of all their columns can be repeats; few rows are compared in full.
+    hashed = tasks.select(*TASK_COLUMNS, F.xxhash64(*content).alias("hash"))
+    shared = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    alike = hashed.join(shared, "hash", "left_semi").select(*TASK_COLUMNS)
+    repeated = alike.groupBy(*content).agg(F.min("seq").alias("kept_seq"), F.count(F.lit(1)).alias("copies")).where(
+        "copies > 1").select(F.struct(*content).alias("kept"), "kept_seq")
     same = F.struct(*content).eqNullSafe(F.col("kept"))
-    tasks.join(repeated, same & (F.col("seq") != F.col("kept_seq"))).select(*TASK_COLUMNS, "kept_seq").write.parquet(quarantine)
-    removed = spark.read.parquet(quarantine).groupBy(F.col("kept_seq").alias("seq")).agg(F.count(F.lit(1)).alias("removed"))
+    alike.join(repeated, same & (F.col("seq") != F.col("kept_seq"))).select(*TASK_COLUMNS, "kept_seq").write.parquet(quarantine)
+    removed = spark.read.parquet(quarantine).select("seq", "kept_seq")
+    (tasks.select(*TASK_COLUMNS).join(removed.select("seq"), "seq", "left_anti").select(*TASK_COLUMNS)
+     .hint("rebalance", "report_date").write.partitionBy("report_date").parquet(store))
+    copies = removed.groupBy(F.col("kept_seq").alias("seq")).agg((F.count(F.lit(1)) + 1).alias("copies"))
     kept = spark.read.schema(schemas.TASKS).parquet(store).select("seq", "emp_id", "report_date", "title")
-    return kept.join(removed, "seq", "left").select(*kept.columns, (F.coalesce("removed", F.lit(0)) + 1).cast("long").alias("copies"))
+    return kept.join(copies, "seq", "left").select(*kept.columns, F.coalesce("copies", F.lit(1)).cast("long").alias("copies"))
