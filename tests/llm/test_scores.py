@@ -25,6 +25,9 @@ def test_toxicity_on_held_out_texts(spark, odd_docs):
     assert all((scores[k] >= 0.7) == (k % 4 == 0) for k in range(400, 600))
     odd = toxicity.score_toxicity(odd_docs, model, "score")
     assert odd.where("score between 0 and 1").count() == odd_docs.count()
+    confirmed = toxicity.fit_toxicity(docs, labels.where("toxic = 1"), prior=0.25)
+    scores = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(docs, confirmed).collect()}
+    assert all((scores[k] >= 0.7) == (k % 4 == 0) for k in range(400, 600))
     nothing = toxicity.fit_toxicity(docs, labels.limit(0))
     assert toxicity.score_toxicity(docs, nothing).where("toxicity > 0.5").count() == 0
 

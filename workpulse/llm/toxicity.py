@@ -91,19 +91,28 @@ def fit_positive_unlabelled(row: np.ndarray, place: np.ndarray, positive: np.nda
     return Model(places, weights, float(bias))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 4000, max_texts: int = 6000) -> Model:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 4000, max_texts: int = 6000,
+                 prior: float | None = None) -> Model:
     """Fit a model to ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic: 0, 1 or null).
 
-    At most ``max_toxic`` texts with label 1 are the confirmed ones, and at
-    most ``max_texts`` texts with a label, whatever it is, the unlabelled
-    ones; both are drawn by a hash of doc_id.  The class prior is the share of
-    label 1 among all labels.  One task fits the model to them.
+    At most ``max_toxic`` texts with label 1 are the confirmed ones.  At most
+    ``max_texts`` texts with a label, whatever it is, are the unlabelled ones:
+    the class prior, the share of label 1 among all labels, is theirs.  Where
+    only toxic texts have a label, the unlabelled ones are drawn from all
+    ``docs``; their ``prior`` should then be given, as the share of confirmed
+    texts among ``docs`` is only the least it can be.  All are drawn by a hash
+    of doc_id.  One task fits the model to them.
     """
     known = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
-    prior = known.agg(F.avg("toxic")).first()[0] or 0.0
+    seen = known.agg(F.avg("toxic").alias("share"), F.count(F.lit(1)).alias("n")).first()
+    texts = known
+    if seen.share == 1:
+        texts = docs.where("doc_id is not null").select("doc_id")
+    if prior is None:
+        prior = min(1.0, seen.n / max(1, texts.count())) if seen.share == 1 else seen.share or 0.0
     order = [F.xxhash64("doc_id"), "doc_id"]
     drawn = (known.where("toxic = 1").orderBy(*order).limit(max_toxic).select("doc_id", F.lit(True).alias("confirmed"))
-             .unionByName(known.orderBy(*order).limit(max_texts).select("doc_id", F.lit(False).alias("confirmed")))
+             .unionByName(texts.orderBy(*order).limit(max_texts).select("doc_id", F.lit(False).alias("confirmed")))
              .groupBy("doc_id").agg(F.max("confirmed").alias("confirmed"), F.min("confirmed").alias("not_drawn")))
     sample = (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
               .select("doc_id", "text", "confirmed", "not_drawn"))
