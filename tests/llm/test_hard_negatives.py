@@ -54,3 +54,11 @@ def test_no_rows_and_no_anchors(spark):
     assert mine_hard_negatives(table, F.lit(False)).count() == 0
     assert mine_hard_negatives(table.limit(0), F.lit(True)).count() == 0
     assert mine_hard_negatives(table, F.lit(True)).count() == 0  # no positives
+
+
+def test_no_table_of_vectors_is_broadcast(spark, capsys):
+    table = spark.createDataFrame([(k, [0.5, k / 40], k % 2) for k in range(40)], "vec_id long, embedding array<float>, label int")
+    mine_hard_negatives(table, F.col("vec_id") % 5 == 0).explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")
+    assert any("SortMergeJoin" in node for node in nodes)
+    assert not [node for node in nodes if "BroadcastExchange" in node and "Input" in node and "vectors" in node]

@@ -132,9 +132,14 @@ def _search(same: bool, n: int, least: int) -> Callable[[Iterator[pa.RecordBatch
 
 
 def _best(anchors: DataFrame, blocks: DataFrame, deals: int, same: bool, n: int, least: int) -> DataFrame:
-    """The ``n`` best rows of all blocks for each anchor and bound, with their rank."""
-    pairs = anchors.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(deals - 1)))).join(
-        blocks.withColumn("deal", F.pmod(F.xxhash64("block"), F.lit(deals)).cast("int")), "deal").drop("deal")
+    """The ``n`` best rows of all blocks for each anchor and bound, with their rank.
+
+    The anchors go to every deal of blocks.  Tables of whole vectors are far larger
+    than their files, so the join is a merge: none is ever collected to be broadcast.
+    """
+    dealt = anchors.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(deals - 1)))).repartition(deals, "deal")
+    pairs = dealt.hint("merge").join(
+        blocks.withColumn("deal", F.pmod(F.xxhash64("block"), F.lit(deals)).cast("int")).repartition(deals, "deal"), "deal").drop("deal")
     found = pairs.mapInArrow(_search(same, n, least),
                              "a_block long, anchor long, anchor_id long, bound long, id long, score long")
     order = Window.partitionBy("a_block", "anchor", "bound").orderBy(F.desc("score"), "id")
@@ -178,7 +183,7 @@ def mine_hard_negatives(rows: DataFrame, is_anchor: Column, positives: int = 5,
         "asked": F.transform("a_ids", lambda _, k: k.cast("long")), "bounds": F.transform("a_ids", lambda _: F.lit(0).cast("long"))})
     alike = stored(_best(everyone, blocks, deals, True, positives, least), "positives")
     bounds = alike.groupBy("a_block").agg(F.sort_array(F.collect_set(F.struct("anchor", "score"))).alias("of"))
-    bounded = anchors.join(bounds, "a_block").select(
+    bounded = anchors.hint("merge").join(bounds, "a_block").select(
         *anchors.columns, F.col("of.anchor").alias("asked"), F.col("of.score").alias("bounds"))
     unlike = _best(bounded, blocks, deals, False, negatives, least).select(
         "a_block", "anchor", F.col("bound").alias("positive_score"), "rank", F.col("id").alias("negative_id"),
