@@ -46,6 +46,21 @@ def test_branch_checkins(spark, scratch):
         assert again.count() == 0
 
 
+def test_branch_logs_with_large_numbers_are_stored_once(spark, scratch):
+    # Made up for the test: two logs that share a line, with numbers that leave no room for more digits.
+    head = "emp_id,status,timestamp,check_in_time,notes\r\n"
+    lines = [f"E0000{k},WFO,2024-03-0{k}T09:00:00,,note" for k in (1, 2, 3)]
+    logs = spark.createDataFrame([(2**63 - 1, "A", head + "\r\n".join(lines[:2])), (2**40, "B", head + "\r\n".join(lines[1:]))],
+                                 schemas.RAW_CHECKIN_LOGS)
+    none = spark.createDataFrame([], schemas.CHECKINS)
+    store = os.path.join(scratch, "store")
+    for run in range(2):
+        rows = merge_branch_checkins(logs, none, store, f"{scratch}/aside{run}").collect()
+        assert sorted((r.log_id, r.line_no, r.copies) for r in rows) == [(2**40, 1, 2), (2**40, 2, 1), (2**63 - 1, 1, 1)]
+        stored = spark.read.schema(schemas.CHECKINS).parquet(store)
+        assert stored.count() == stored.select("line_no").distinct().count() == 3
+
+
 def test_names_match_however_they_are_typed(spark):
     roster = spark.createDataFrame([("e1", "Óriel  Tamsk", None, None, None, 1), ("E1", "Ann Lee", None, None, None, 2), ("E3", "Bo Ray", None, None, None, 3),
                                     ("E4", "Ray, Bo", None, None, None, 4), ("E5", "--", None, None, None, 5)], schemas.ROSTER)

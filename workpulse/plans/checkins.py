@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import strip_ws, work_mode_code
 from ..operators.attendance import attendance_parts, rolling_from_parts
+from ..operators.ranking import positions
 from ..session import shared_dir
 from ..sources import clean_checkins, schemas
 from ..sources.csv_text import parse_checkin_logs
@@ -17,10 +21,9 @@ PARTS = ("emp_id string, day date, events long, wfo long, wfh long, on_leave lon
          "last struct<line_no: long, status: string>")
 PEOPLE = "emp_id string, first_day date"
 #: Line numbers in the store for check-ins that are in no central log: forms
-#: from 2^40 on, branch offices from 2^61 on, with room for 2^32 lines a log.
+#: from 2^40 on, branch offices after 2^61, in the order in which they are stored.
 FORM_LINES = 2**40
 BRANCH_LINES = 2**61
-BRANCH_LOG = 2**32
 
 
 def current_rolling_attendance(raw_checkins: DataFrame, store: str, as_of) -> DataFrame:
@@ -89,14 +92,26 @@ def merge_branch_checkins(logs: DataFrame, checkins: DataFrame, store: str, set_
     across logs, under the first log and line; ``copies`` says how many there
     were.  A check-in whose employee and time the store has is left out, so
     running again on the result adds nothing.
+
+    The logs are parsed once and the merged check-ins kept, as both are read again.
     """
-    rows = parse_checkin_logs(logs)
+    spark = logs.sparkSession
+    shared_dir(spark)
+    rows = parse_checkin_logs(logs).checkpoint()
     reason = F.when(F.col("emp_id") == "", "no employee").when(F.col("ts").isNull(), "no readable time")
     rows.withColumn("reason", reason).where("reason is not null").write.parquet(set_aside)
     content = ["emp_id", "status", "ts", "day", "check_in_time", "notes"]
     merged = (rows.where(reason.isNull()).groupBy(*content)
               .agg(F.min(F.struct("log_id", "line_no")).alias("at"), F.count(F.lit(1)).alias("copies"))
-              .join(checkins.select("emp_id", "ts"), ["emp_id", "ts"], "left_anti"))
-    line = F.lit(BRANCH_LINES) + F.col("at.log_id") * BRANCH_LOG + F.col("at.line_no")
-    append_new(merged.select(line.alias("line_no"), *schemas.CHECKINS.names[1:]), store, schemas.CHECKINS, "line_no", "day")
-    return merged.select("at.log_id", "at.line_no", "emp_id", "status", "ts", "day", "copies")
+              .join(checkins.select("emp_id", "ts"), ["emp_id", "ts"], "left_anti")
+              .select("at.log_id", "at.line_no", "copies", *content).checkpoint())
+    new, last = merged, BRANCH_LINES
+    stored = read_store(spark, store, schemas.CHECKINS)
+    if stored is not None:
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"stored.{c}")) for c in content]
+        new = merged.alias("new").join(stored.alias("stored"), reduce(and_, same), "left_anti")
+        last = max(last, stored.agg(F.max("line_no")).first()[0] or 0)
+    numbered = positions(new, [], [F.col("log_id"), F.col("line_no")], name="place", kind="long")
+    append_new(numbered.withColumn("line_no", F.col("place") + last).select(*schemas.CHECKINS.names),
+               store, schemas.CHECKINS, "line_no", "day")
+    return merged.select("log_id", "line_no", "emp_id", "status", "ts", "day", "copies")
