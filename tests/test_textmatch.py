@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from workpulse.operators import retrieval
 from workpulse.operators.textmatch import containment_pairs
 
 
@@ -32,3 +33,19 @@ def test_hot_gram_still_exact(spark):
     n = spark.createDataFrame(needles, "nid int, nt string")
     got = {(r.hid, r.nid) for r in containment_pairs(h, ["hid"], "ht", n, ["nid"], "nt").collect()}
     assert got == brute(hay, needles)
+
+
+def test_a_shared_name_is_looked_for_once(spark, monkeypatch):
+    sought = []
+
+    def seen(hay, hay_keys, hay_text, needles, *rest):
+        sought.append(needles)
+        return containment_pairs(hay, hay_keys, hay_text, needles, *rest)
+
+    monkeypatch.setattr(retrieval, "containment_pairs", seen)
+    roster = spark.createDataFrame([(f"E{k:03}", f"Anna {'Bo' if k % 2 else 'Cy'}", 100 - k) for k in range(60)],
+                                   "emp_id string, name string, position long")
+    asked = spark.createDataFrame([("How is Anna?",), ("And anna bo?",), ("e007",), ("Who?",)], "question string")
+    found = {tuple(r) for r in retrieval.link_employees(asked, roster).collect()}
+    assert found == {("How is Anna?", "E059", 3), ("And anna bo?", "E059", 2), ("e007", "E007", 1)}
+    assert sought[0].count() == 60 + 2 + 1  # IDs, names and the one word longer than two letters

@@ -121,8 +121,12 @@ def employee_aliases(roster: DataFrame) -> DataFrame:
 
 
 def link_employees(questions: DataFrame, roster: DataFrame) -> DataFrame:
-    """The employee each question names: best tier, then roster order."""
-    aliases = employee_aliases(roster).select(F.struct("tier", "position", "emp_id").alias("who"), "alias")
+    """The employee each question names: best tier, then roster order.
+
+    Of the employees who share an alias only the first can be the answer, so a
+    question is paired with aliases, however many employees have them.
+    """
+    aliases = employee_aliases(roster).groupBy("alias").agg(F.min(F.struct("tier", "position", "emp_id")).alias("who"))
     q = questions.select("question", F.lower("question").alias("q"))
     pairs = containment_pairs(q, ["question"], "q", aliases, ["who"], "alias")
     best = pairs.groupBy("question").agg(F.min("who").alias("who"))
