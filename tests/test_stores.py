@@ -66,6 +66,14 @@ def test_employee_files_keep_every_cell(spark, scratch):
     assert [r["seq"] for r in back] == [str(k) for k in range(len(odd))]
 
 
+def test_an_employee_folder_holds_the_file_alone(spark, scratch):
+    tasks = clean_tasks(read_raw(spark, data_dir("sf0.001"), "tasks"))
+    out = os.path.join(scratch, "files")
+    labels = exports.export_employee_files(tasks, out).collect()
+    assert sorted(os.listdir(out)) == sorted(["_SUCCESS", *[f"file_label={r.file_label}" for r in labels]])
+    assert all(os.listdir(os.path.join(out, f"file_label={r.file_label}")) == ["tasks.csv"] for r in labels)
+
+
 def test_version_union_drops_empty_rows_and_extra_columns(spark):
     raw = read_raw(spark, data_dir("sf0.001"), "tasks")
     old = raw.drop("availability").withColumn("comments", F.lit("old note").cast("string"))

@@ -36,6 +36,13 @@ def latest_run(spark: SparkSession, base: str, table: str) -> str | None:
     return f"{base}/{names[-1]}" if names else None
 
 
+def local_path(spark: SparkSession, path: str) -> str | None:
+    """``path`` as Python's file functions take it, or None if it is not on a mounted file system."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    uri = place.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(place).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def touched_partitions(rows: DataFrame, partition: str, existing: DataFrame) -> DataFrame:
     """``existing`` restricted to the partition values present in ``rows``."""
     values = [r[0] for r in rows.select(partition).distinct().collect()]
