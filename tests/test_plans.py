@@ -13,6 +13,7 @@ import pytest
 from reference_check import data_dir
 from workpulse import reports
 from workpulse.operators.issues import issue_payloads
+from workpulse.plans import ingest
 from workpulse.plans.ingest import current_task_store
 
 READ_ONLY = ["leaderboard", "employee_summary", "weekly_summary", "employee_scorecard", "performance_profile",
@@ -62,6 +63,13 @@ def test_payloads_of_a_week_read_that_week(spark):
     assert re.search(r"PartitionFilters: \[isnotnull\(report_date", plan_text(issue_payloads(tasks, "2024-03-08", "2024-03-15", "OPS")))
 
 
+def test_the_store_moves_each_row_once(spark, scratch, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ingest, "ingest_task_workbooks", lambda raw, store: (plans.append(plan_text(raw)), raw.write.parquet(store)))
+    current_task_store(spark, data_dir("sf0.001"), os.path.join(scratch, "store"))
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 def test_the_store_takes_in_new_files_only(spark, scratch):
     folder, store = os.path.join(scratch, "tables"), os.path.join(scratch, "store")
     raw = spark.read.parquet(data_dir("sf0.001") + "/tasks.parquet")

@@ -27,7 +27,7 @@ def current_task_store(spark: SparkSession, folder: str, store: str) -> DataFram
     """
     seen = f"{store}-taken/{files_version(spark, folder, 'tasks')}"
     if latest_run(spark, seen, "done") is None:
-        ingest_task_workbooks(read_raw(spark, folder, "tasks"), store)
+        ingest_task_workbooks(read_raw(spark, folder, "tasks", spread_scan=False), store)
         spark.range(1).write.parquet(f"{run_dir(seen)}/done")
     return spark.read.schema(schemas.TASKS).parquet(store).select(*schemas.TASKS.names)
 
