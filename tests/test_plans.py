@@ -15,6 +15,8 @@ from workpulse import reports
 from workpulse.operators.issues import issue_payloads
 from workpulse.plans import ingest
 from workpulse.plans.ingest import current_task_store
+from workpulse.plans.submissions import check_reports, score_accepted, split_checked
+from workpulse.sources import Tables
 
 READ_ONLY = ["leaderboard", "employee_summary", "weekly_summary", "employee_scorecard", "performance_profile",
              "daily_attendance_stats", "attendance_board", "attendance_digest", "rolling_attendance",
@@ -70,6 +72,12 @@ def test_the_store_moves_each_row_once(spark, scratch, monkeypatch):
     assert len(plans) == 1 and "Exchange" not in plans[0]
 
 
+def test_a_submitted_task_is_joined_to_its_report_and_its_checkin_only(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    accepted, _ = split_checked(check_reports(t.tasks()))
+    assert score_accepted(accepted, t.checkins())._jdf.queryExecution().analyzed().toString().count("Join ") == 3  # the check stands in both branches
+
+
 def test_the_store_takes_in_new_files_only(spark, scratch):
     folder, store = os.path.join(scratch, "tables"), os.path.join(scratch, "store")
     raw = spark.read.parquet(data_dir("sf0.001") + "/tasks.parquet")

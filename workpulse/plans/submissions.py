@@ -37,15 +37,16 @@ def _reasons() -> Column:
 
 
 def check_reports(tasks: DataFrame) -> DataFrame:
-    """Task rows with their reasons and ``bad``: whether their report fails.
+    """Task rows with their reasons, ``bad``: whether their report fails, and the ``report_score``.
 
     A report is every task with the same emp_id and report_date (NULL being
-    a value).  The report-level verdict is an aggregate joined back, so a
-    large report never has to fit one window partition.
+    a value).  Verdict and score of a report are aggregates joined back, so a
+    large report never has to fit one window partition.  One join brings both,
+    as it moves whole rows.
     """
     checked = tasks.withColumn("reasons", _reasons())
-    verdict = checked.groupBy(*REPORT_KEY).agg(F.bool_or(F.size("reasons") > 0).alias("bad"))
-    v = verdict.select(*[F.col(c).alias(f"_{c}") for c in REPORT_KEY], "bad")
+    verdict = task_ops.report_performance(checked, bad=F.bool_or(F.size("reasons") > 0))
+    v = verdict.select(*[F.col(c).alias(f"_{c}") for c in REPORT_KEY], "bad", F.col("performance").alias("report_score"))
     cond = None
     for c in REPORT_KEY:
         part = checked[c].eqNullSafe(v[f"_{c}"])
@@ -54,9 +55,9 @@ def check_reports(tasks: DataFrame) -> DataFrame:
 
 
 def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, rejected rows with reasons and 1-based positions in seq order)."""
+    """(accepted rows with their report's score, rejected rows with reasons and 1-based positions in seq order)."""
     accepted = checked.where(~F.col("bad")).drop("bad", "reasons")
-    rejected_rows = checked.where(F.col("bad")).drop("bad")
+    rejected_rows = checked.where(F.col("bad")).select("emp_id", "report_date", "seq", "reasons")
     rejected = positions(rejected_rows, REPORT_KEY, [F.col("seq").asc()]).select(
         "emp_id", "report_date", "position", "seq", "reasons")
     return accepted, rejected
@@ -64,16 +65,14 @@ def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def validate_submissions(tasks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted task rows, rejected task rows with reasons and positions)."""
-    return split_checked(check_reports(tasks))
+    accepted, rejected = split_checked(check_reports(tasks))
+    return accepted.drop("report_score"), rejected
 
 
 def score_accepted(accepted: DataFrame, checkins: DataFrame) -> DataFrame:
     """Canonical rows of accepted reports with work mode filled and the
     report's score as performance."""
-    modes = att.attach_work_mode(accepted, checkins).withColumnRenamed("work_mode", "filled_mode")
-    scores = task_ops.report_performance(accepted).select(*REPORT_KEY, F.col("performance").alias("report_score"))
-    out = (accepted.join(modes, "seq").join(scores, REPORT_KEY)
-           .withColumn("work_mode", F.col("filled_mode")).withColumn("performance", F.col("report_score")))
+    out = att.fill_work_mode(accepted, checkins).withColumn("performance", F.col("report_score"))
     return out.select(*[f.name for f in schemas.TASKS.fields])
 
 
