@@ -17,6 +17,7 @@ from workpulse.plans import ingest
 from workpulse.plans.ingest import current_task_store
 from workpulse.plans.submissions import check_reports, score_accepted, split_checked
 from workpulse.sources import Tables
+from workpulse.sources.stores import gathered
 
 READ_ONLY = ["leaderboard", "employee_summary", "weekly_summary", "employee_scorecard", "performance_profile",
              "daily_attendance_stats", "attendance_board", "attendance_digest", "rolling_attendance",
@@ -72,6 +73,13 @@ def test_the_store_moves_each_row_once(spark, scratch, monkeypatch):
     assert len(plans) == 1 and "Exchange" not in plans[0]
 
 
+def test_rows_go_to_the_store_without_being_held_in_memory(spark):
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "2000")
+    text = plan_text(gathered(Tables(other, data_dir("sf0.001"), spread_scan=False).tasks(), "report_date"))
+    assert re.search(r"hashpartitioning\(report_date#\d+, 200\), REBALANCE_PARTITIONS_BY_COL", text)
+
+
 def test_a_submitted_task_is_joined_to_its_report_and_its_checkin_only(spark):
     t = Tables(spark, data_dir("sf0.001"))
     accepted, _ = split_checked(check_reports(t.tasks()))

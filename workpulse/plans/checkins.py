@@ -15,7 +15,7 @@ from ..operators.ranking import positions
 from ..session import shared_dir
 from ..sources import clean_checkins, schemas
 from ..sources.csv_text import parse_checkin_logs
-from ..sources.stores import append_new, read_store
+from ..sources.stores import append_new, gathered, read_store
 
 PARTS = ("emp_id string, day date, events long, wfo long, wfh long, on_leave long, "
          "last struct<line_no: long, status: string>")
@@ -43,7 +43,7 @@ def current_rolling_attendance(raw_checkins: DataFrame, store: str, as_of) -> Da
     if known is None or not new.isEmpty():
         # Employees first: if writing the parts fails, the lines are taken again and name nobody twice.
         new.groupBy("emp_id").agg(F.min("day").alias("first_day")).write.mode("append").parquet(people)
-        new.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(parts)
+        gathered(new, "day").write.mode("append").partitionBy("day").parquet(parts)
     seen = spark.read.schema(PEOPLE).parquet(people).where(F.col("first_day") <= F.lit(str(as_of)).cast("date")).select("emp_id").distinct()
     return rolling_from_parts(spark.read.schema(PARTS).parquet(parts), seen, as_of)
 

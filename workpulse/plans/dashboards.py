@@ -11,7 +11,7 @@ from ..operators import tasks as task_ops
 from ..operators.postings import Postings, SearchIndex
 from ..operators.search_index import build_index, search_index
 from ..session import run_dir, shared_dir
-from ..sources.stores import latest_run
+from ..sources.stores import gathered, latest_run
 
 LISTING = "table string, path string, rows bigint"
 #: Tables to which every run adds a folder, each partitioned by day.
@@ -42,7 +42,7 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
     for name, df in tables.items():
         path = os.path.join(run, name)
         if part in df.columns:
-            df.hint("rebalance", part).write.partitionBy(part).parquet(path)
+            gathered(df, part).write.partitionBy(part).parquet(path)
         else:
             df.write.parquet(path)
         counted = _counted(spark, name, path)
@@ -70,7 +70,7 @@ def publish_dashboards(tasks: DataFrame, as_of, out_dir: str) -> DataFrame:
         run = os.path.basename(run_dir(out_dir))
         for name, rows in {"history": task_ops.named_scores(new), "task_parts": task_ops.task_parts(new)}.items():
             path = os.path.join(out_dir, name, f"added={run}")
-            (rows.hint("rebalance", "report_date").sortWithinPartitions("report_date", "name")
+            (gathered(rows, "report_date").sortWithinPartitions("report_date", "name")
              .write.partitionBy("report_date").parquet(path))
             known.append(tuple(_counted(spark, name, path).first()))
     new.unpersist()

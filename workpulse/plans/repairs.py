@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..sources import schemas
 from ..sources.clean import TASK_COLUMNS
+from ..sources.stores import gathered
 
 
 def remove_double_submissions(tasks: DataFrame, out_dir: str) -> DataFrame:
@@ -31,8 +32,8 @@ def remove_double_submissions(tasks: DataFrame, out_dir: str) -> DataFrame:
     same = F.struct(*content).eqNullSafe(F.col("kept"))
     alike.join(repeated, same & (F.col("seq") != F.col("kept_seq"))).select(*TASK_COLUMNS, "kept_seq").write.parquet(quarantine)
     removed = spark.read.parquet(quarantine).select("seq", "kept_seq")
-    (tasks.select(*TASK_COLUMNS).join(removed.select("seq"), "seq", "left_anti").select(*TASK_COLUMNS)
-     .hint("rebalance", "report_date").write.partitionBy("report_date").parquet(store))
+    once = tasks.select(*TASK_COLUMNS).join(removed.select("seq"), "seq", "left_anti").select(*TASK_COLUMNS)
+    gathered(once, "report_date").write.partitionBy("report_date").parquet(store)
     copies = removed.groupBy(F.col("kept_seq").alias("seq")).agg((F.count(F.lit(1)) + 1).alias("copies"))
     kept = spark.read.schema(schemas.TASKS).parquet(store).select("seq", "emp_id", "report_date", "title")
     return kept.join(copies, "seq", "left").select(*kept.columns, F.coalesce("copies", F.lit(1)).cast("long").alias("copies"))

@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Into so many partitions at most, a task shuffles each row straight to its file
+#: (``spark.shuffle.sort.bypassMergeThreshold``); into more, it collects them in memory first and spills.
+UNSORTED_PARTITIONS = 200
+
 
 def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The store at ``path`` with its declared schema, or None if it does not exist yet."""
@@ -53,16 +57,22 @@ def touched_partitions(rows: DataFrame, partition: str, existing: DataFrame) ->
     return existing.where(cond)
 
 
-def append_new(rows: DataFrame, path: str, schema: T.StructType, key: str, partition: str) -> DataFrame:
-    """Append rows whose ``key`` is not stored yet; return the whole store.
+def gathered(rows: DataFrame, partition: str) -> DataFrame:
+    """``rows`` with those of a partition value together, for a write by that column.
 
     Spark sizes the writers by the rows of each partition value: a large day
     is split over several, small days share one.
     """
+    number = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), UNSORTED_PARTITIONS)
+    return rows.hint("rebalance", number, partition)
+
+
+def append_new(rows: DataFrame, path: str, schema: T.StructType, key: str, partition: str) -> DataFrame:
+    """Append rows whose ``key`` is not stored yet; return the whole store."""
     spark = rows.sparkSession
     existing = read_store(spark, path, schema)
     new = rows
     if existing is not None:
         new = rows.join(existing.select(key), key, "left_anti").select(*rows.columns)
-    new.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(path)
+    gathered(new, partition).write.mode("append").partitionBy(partition).parquet(path)
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
